@@ -7,6 +7,14 @@ trains tree ensembles for rare misstatement labels, evaluates them and explains
 their scores with exact tree Shapley values. Every step is a DataFrame job.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from ledgerlens.schema import PanelSpec, SplitSpec
 
+# Functions of this package that run inside Python workers (pandas and Arrow
+# batch steps) travel by value, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["PanelSpec", "SplitSpec"]

@@ -15,9 +15,20 @@ from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
 _BROADCAST_LIMIT_ROWS = 2_000_000
+# A group with at most this many rows may be handled whole by one task (exact
+# percentile buffer or one window partition); larger groups take the bucketed path.
+SINGLE_TASK_LIMIT = 1_000_000
 _ONE = "one__"
 
 
+def largest_group(df: DataFrame, group_cols) -> int:
+    """Row count of the largest group (one small aggregate job)."""
+    g = list(group_cols)
+    sizes = df.groupBy(*g).agg(F.count(F.lit(1)).alias("n__")) if g else df.select(F.count(F.lit(1)).alias("n__"))
+    row = sizes.agg(F.max("n__").alias("m")).collect()[0]
+    return int(row["m"] or 0)
+
+
 def _with_group(df: DataFrame, group_cols):
     g = list(group_cols)
     if g:
@@ -45,10 +56,16 @@ def running_sums(vals: DataFrame, group_cols, order_col: str, sum_cols, tiebreak
     """Adds cum_<c>: inclusive running sum of each sum column in ascending order.
 
     Order is by ``order_col`` then ``tiebreak`` within each group. Rows with a
-    NULL ``order_col`` must be removed by the caller.
+    NULL ``order_col`` must be removed by the caller, and group keys must not be NULL.
     """
     vals, g = _with_group(vals, group_cols)
     sum_cols = list(sum_cols)
+    if largest_group(vals, g) <= SINGLE_TASK_LIMIT:
+        # Every group is small enough for one window partition.
+        upto = (Window.partitionBy(*g).orderBy(order_col, *tiebreak)
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        out = vals.withColumns({f"cum_{c}": F.sum(c).over(upto) for c in sum_cols})
+        return out.drop(_ONE) if _ONE in out.columns else out
     fixed, n_groups = bucket_bounds(vals, g, order_col, buckets)
     if fixed is None:
         out = vals.withColumns({f"cum_{c}": F.lit(None).cast("long") for c in sum_cols})
@@ -84,12 +101,19 @@ def exact_quantiles(df: DataFrame, group_cols, value_col: str, probs: dict[str,
     Groups without non-NULL values do not appear; callers left-join their group list.
     """
     g = list(group_cols)
+    names = list(probs)
+    present = df.filter(F.col(value_col).isNotNull())
+    if largest_group(present, g) <= SINGLE_TASK_LIMIT:
+        # Every group's values fit one task's exact percentile buffer.
+        pcts = [float(probs[k]) for k in names]
+        aggd = present.groupBy(*g).agg(F.count(F.lit(1)).alias("n"),
+                                       F.percentile(value_col, pcts).alias("p__"))
+        return aggd.select(*g, "n", *[F.col("p__")[i].alias(k) for i, k in enumerate(names)])
     vals = value_counts(df, g, value_col)
     ranked = running_sums(vals, g, value_col, ["c"], buckets=buckets)
     ranked = ranked.withColumn("first__", F.col("cum_c") - F.col("c"))
     ranked, gg = _with_group(ranked, g)
     n = ranked.groupBy(*gg).agg(F.sum("c").alias("n"))
-    names = list(probs)
     wanted = F.array(*[F.struct(F.lit(k).alias("qname__"), F.lit(float(v)).alias("q__"))
                        for k, v in probs.items()])
     targets = (n.withColumn("t__", F.explode(wanted)).select(*gg, "n", "t__.qname__", "t__.q__")

@@ -186,7 +186,9 @@ def long_values(panel: DataFrame, features, keep=()) -> DataFrame:
     """(keep..., feature, value) rows, one per row and feature."""
     structs = [F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
                for f in features]
-    return panel.select(*keep, F.explode(F.array(*structs)).alias("r__")).select(*keep, "r__.*")
+    out = panel.select(*keep, F.explode(F.array(*structs)).alias("r__"))
+    names = [c for c in out.columns if c != "r__"]
+    return out.select(*names, "r__.*")
 
 
 def describe_features(enriched: DataFrame, features=RAW_ITEMS + COMPUTED_RATIOS) -> DataFrame:

@@ -188,3 +188,124 @@ def magnitude_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.lag_coverage(current(spark, data_dir, ["misstate"]))
+
+
+# Cleaning
+
+from ledgerlens.operators import cleaning
+
+
+def feature_sets(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
+    cat = catalog(spark, data_dir)
+    return {s: catalog_features(cat, s) for s in ("A", "B")}
+
+
+def split_rows(spark: SparkSession, data_dir: str, features) -> DataFrame:
+    """temporal_split rows carrying the given model features (as the feature matrix has them)."""
+    enr = enriched(spark, data_dir, ["gvkey", "fyear", "misstate", *features])
+    return split.temporal_split(enr)
+
+
+def _cleaning_inputs(spark, data_dir):
+    sets = feature_sets(spark, data_dir)
+    feats = cleaning._all_features(sets)
+    return sets, split_rows(spark, data_dir, feats)
+
+
+def fit_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    sets, rows = _cleaning_inputs(spark, data_dir)
+    return cleaning.fit_bounds(rows, sets)
+
+
+def approx_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    sets, rows = _cleaning_inputs(spark, data_dir)
+    return cleaning.approx_bounds(rows, sets)
+
+
+def _bounds(rows, sets):
+    return cleaning.collect_bounds(cleaning.fit_bounds(rows, sets))
+
+
+def outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    sets, rows = _cleaning_inputs(spark, data_dir)
+    return cleaning.outlier_counts(rows, sets, _bounds(rows, sets))
+
+
+def fit_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    sets, rows = _cleaning_inputs(spark, data_dir)
+    return cleaning.fit_medians(rows, sets, _bounds(rows, sets))
+
+
+def imputed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    sets, rows = _cleaning_inputs(spark, data_dir)
+    return cleaning.imputed_counts(rows, sets)
+
+
+def cleaned_rows(spark: SparkSession, data_dir: str, feature_set: str = "B", by_period: bool = True):
+    """(cleaned train and test rows, fitted cleaning model) for one feature set."""
+    feats = feature_sets(spark, data_dir)[feature_set]
+    rows = split_rows(spark, data_dir, feats)
+    model = cleaning.PanelCleaner(feats, by_period=by_period).fit(rows)
+    out = model.transform(rows).select("gvkey", "fyear", "split", "misstate", *feats)
+    return out, model
+
+
+def cleaned_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaned_rows(spark, data_dir, "B", True)[0]
+
+
+def cleaned_matrix_global(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaned_rows(spark, data_dir, "B", False)[0]
+
+
+# Screening
+
+from ledgerlens.operators import screening
+from ledgerlens.schema import FORENSIC_FEATURES
+
+
+def _screen_panel(spark, data_dir):
+    cols = ["gvkey", "fyear", "misstate", *COMPUTED_RATIOS, *FORENSIC_FEATURES]
+    return enriched(spark, data_dir, list(dict.fromkeys(cols)))
+
+
+def _directions(spark, data_dir) -> dict[str, str]:
+    rows = (catalog(spark, data_dir).filter(F.col("feature_group") == "forensic")
+            .select("feature", "direction").distinct().collect())
+    return {r["feature"]: r["direction"] for r in rows if r["direction"]}
+
+
+def ratio_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return screening.ratio_correlations(_screen_panel(spark, data_dir))
+
+
+def ratio_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return screening.ratio_agreement(ratio_correlations(spark, data_dir))
+
+
+def sample_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return screening.sample_pairs(_screen_panel(spark, data_dir))
+
+
+def log_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return screening.log_box_stats(current(spark, data_dir, list(screening.LOG_BOX_COLUMNS)))
+
+
+def class_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return screening.class_box_stats(_screen_panel(spark, data_dir))
+
+
+def class_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return screening.class_density(_screen_panel(spark, data_dir))
+
+
+def class_ks_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return screening.class_ks_tests(_screen_panel(spark, data_dir))
+
+
+def class_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return screening.class_contrast(_screen_panel(spark, data_dir), _directions(spark, data_dir))
+
+
+def contrast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return screening.contrast_summary(class_contrast(spark, data_dir))
