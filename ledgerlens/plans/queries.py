@@ -241,12 +241,36 @@ def imputed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.imputed_counts(rows, sets)
 
 
-def cleaned_rows(spark: SparkSession, data_dir: str, feature_set: str = "B", by_period: bool = True):
+_FITTED: dict = {}
+
+
+def clear_fitted() -> None:
+    """Forgets cleaning statistics and compiled models reused within a session."""
+    _FITTED.clear()
+
+
+def _memo(spark: SparkSession, key, make):
+    k = (spark.sparkContext.applicationId, *key)
+    if k not in _FITTED:
+        _FITTED[k] = make()
+    return _FITTED[k]
+
+
+def cleaning_model(spark: SparkSession, data_dir: str, feature_set: str = "B", by_period: bool = True):
+    """Cleaning statistics fitted on the train rows of one feature set (fitted once per session)."""
+    def fit():
+        feats = feature_sets(spark, data_dir)[feature_set]
+        return cleaning.PanelCleaner(feats, by_period=by_period).fit(split_rows(spark, data_dir, feats))
+    return _memo(spark, ("clean", data_dir, feature_set, by_period), fit)
+
+
+def cleaned_rows(spark: SparkSession, data_dir: str, feature_set: str = "B", by_period: bool = True,
+                 extra=()):
     """(cleaned train and test rows, fitted cleaning model) for one feature set."""
     feats = feature_sets(spark, data_dir)[feature_set]
-    rows = split_rows(spark, data_dir, feats)
-    model = cleaning.PanelCleaner(feats, by_period=by_period).fit(rows)
-    out = model.transform(rows).select("gvkey", "fyear", "split", "misstate", *feats)
+    rows = split_rows(spark, data_dir, [*feats, *extra])
+    model = cleaning_model(spark, data_dir, feature_set, by_period)
+    out = model.transform(rows).select("gvkey", "fyear", "split", "misstate", *extra, *feats)
     return out, model
 
 
@@ -309,3 +333,178 @@ def class_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contrast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.contrast_summary(class_contrast(spark, data_dir))
+
+
+# Saved tree models: scoring, metrics and explanations
+
+from ledgerlens.operators import explain, metrics, trees
+from ledgerlens.sources.tables import catalog_groups, read_table
+
+# Each saved boosted model and the feature set it was trained on.
+SAVED_MODELS = {"boosted_a": "A", "boosted_b": "B"}
+# Test ROC-AUC recorded when the set-B boosted model was trained.
+RECORDED_AUC = {"boosted_b": 0.7087}
+
+
+def compiled_models(spark: SparkSession, data_dir: str, names=tuple(SAVED_MODELS)):
+    def load():
+        sets = feature_sets(spark, data_dir)
+        nodes = read_table(spark, data_dir, "tree_nodes")
+        return trees.load_models(nodes, {m: sets[SAVED_MODELS[m]] for m in names})
+    return _memo(spark, ("trees", data_dir, tuple(names)), load)
+
+
+def cleaned_test_rows(spark: SparkSession, data_dir: str, feature_set: str) -> DataFrame:
+    rows, _ = cleaned_rows(spark, data_dir, feature_set, True, extra=("p_aaer",))
+    return rows.filter(F.col("split") == "test")
+
+
+def _scored(spark, data_dir, names=tuple(SAVED_MODELS)) -> DataFrame:
+    models = compiled_models(spark, data_dir, names)
+    out = None
+    for name in names:
+        test = cleaned_test_rows(spark, data_dir, SAVED_MODELS[name])
+        s = trees.score_rows(test, models[name], ["gvkey", "fyear", "misstate", "p_aaer"])
+        s = s.select(F.lit(name).alias("model"), "gvkey", "fyear", "misstate", "p_aaer", "margin", "score")
+        out = s if out is None else out.unionByName(s)
+    return out
+
+
+def score_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _scored(spark, data_dir)
+
+
+def _table(spark, data_dir):
+    return metrics.threshold_table(_scored(spark, data_dir))
+
+
+def roc_auc_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.roc_auc(_table(spark, data_dir))
+
+
+def average_precision_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.average_precision(_table(spark, data_dir))
+
+
+def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.roc_curve_points(_table(spark, data_dir))
+
+
+def pr_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.pr_curve_points(_table(spark, data_dir))
+
+
+def score_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = _scored(spark, data_dir)
+    return metrics.score_diagnostics(scored, metrics.roc_auc(metrics.threshold_table(scored)))
+
+
+def _auc_ap(spark, data_dir):
+    t = _table(spark, data_dir)
+    return metrics.roc_auc(t), metrics.average_precision(t)
+
+
+def feature_set_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    auc, ap = _auc_ap(spark, data_dir)
+    return metrics.feature_set_lift(auc, ap, {"boosted": ("boosted_a", "boosted_b")})
+
+
+def auc_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.auc_checkpoint(roc_auc_by_model(spark, data_dir))
+
+
+def best_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    auc, ap = _auc_ap(spark, data_dir)
+    return metrics.best_experiment(auc, ap, list(SAVED_MODELS))
+
+
+def auc_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = tuple(RECORDED_AUC)
+    auc = metrics.roc_auc(metrics.threshold_table(_scored(spark, data_dir, names)))
+    return metrics.auc_drift(auc, RECORDED_AUC)
+
+
+def model_base_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trees.base_values(read_table(spark, data_dir, "tree_nodes"))
+
+
+def _attributed(spark, data_dir, name):
+    model = compiled_models(spark, data_dir, (name,))[name]
+    test = cleaned_test_rows(spark, data_dir, SAVED_MODELS[name])
+    att = trees.attribute_rows(test, model, ["gvkey", "fyear", "misstate", "p_aaer"])
+    return att, model
+
+
+def _long(spark, data_dir, name):
+    att, model = _attributed(spark, data_dir, name)
+    return trees.long_attributions(att, model.features, ["gvkey", "fyear"]), model
+
+
+def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = None
+    for name in SAVED_MODELS:
+        long, _ = _long(spark, data_dir, name)
+        long = long.select(F.lit(name).alias("model"), "gvkey", "fyear", "feature", "value", "shap")
+        out = long if out is None else out.unionByName(long)
+    return out
+
+
+def _groups(spark, data_dir, feature_set="B"):
+    return catalog_groups(catalog(spark, data_dir), feature_set)
+
+
+def global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    long, _ = _long(spark, data_dir, "boosted_b")
+    return explain.global_importance(long, _groups(spark, data_dir))
+
+
+def group_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explain.group_importance(global_importance(spark, data_dir))
+
+
+def attribution_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    long, model = _long(spark, data_dir, "boosted_b")
+    imp = explain.global_importance(long, _groups(spark, data_dir))
+    base = model_base_value(spark, data_dir).filter(F.col("model") == "boosted_b")
+    test = cleaned_test_rows(spark, data_dir, "B")
+    return explain.attribution_diagnostics(long, len(model.features), test, base, imp)
+
+
+def attribution_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    long, _ = _long(spark, data_dir, "boosted_b")
+    return explain.attribution_points(long, explain.global_importance(long, _groups(spark, data_dir)))
+
+
+def rank_positives(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explain.rank_positives(_scored(spark, data_dir, ("boosted_b",)))
+
+
+def _watchlist(spark, data_dir):
+    return read_table(spark, data_dir, "watchlist")
+
+
+def pick_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explain.pick_cases(rank_positives(spark, data_dir), _watchlist(spark, data_dir))
+
+
+def local_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
+    long, _ = _long(spark, data_dir, "boosted_b")
+    return explain.local_explanation(pick_cases(spark, data_dir), long, _groups(spark, data_dir))
+
+
+def active_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explain.active_signals(local_explanation(spark, data_dir))
+
+
+def attribution_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = compiled_models(spark, data_dir, ("boosted_b",))["boosted_b"].base_value
+    return explain.attribution_waterfall(local_explanation(spark, data_dir), base)
+
+
+def attribution_forces(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explain.attribution_forces(local_explanation(spark, data_dir))
+
+
+def watchlist_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = _scored(spark, data_dir, ("boosted_b",))
+    return explain.watchlist_status(_watchlist(spark, data_dir), explain.rank_positives(scored), scored)
