@@ -83,8 +83,12 @@ def _pattern_shapley(z: np.ndarray, d: int) -> np.ndarray:
     return out
 
 
-def compile_model(nodes: pd.DataFrame, features: list[str], name: str = "") -> CompiledModel:
-    """Compiles one model's node rows (pandas, bounded by model size) into path tables."""
+def compile_model(nodes: pd.DataFrame, features: list[str], name: str = "",
+                  with_shap: bool = True) -> CompiledModel:
+    """Compiles one model's node rows (pandas, bounded by model size) into path tables.
+
+    ``with_shap=False`` skips the attribution tables, for deep trees that are only scored.
+    """
     slot = {f: k for k, f in enumerate(features)}
     leaves = []
     n_trees = 0
@@ -116,7 +120,7 @@ def compile_model(nodes: pd.DataFrame, features: list[str], name: str = "") -> C
                 c[f] = (lo, hi, nullok, z * frac)
                 stack.append((child, c))
     dmax = max([len(c) for _, c in leaves] + [1])
-    if dmax > MAX_PATH_FEATURES:
+    if with_shap and dmax > MAX_PATH_FEATURES:
         raise ValueError(f"model {name}: a path tests {dmax} distinct features; limit {MAX_PATH_FEATURES}")
     L = len(leaves)
     value = np.zeros(L)
@@ -131,11 +135,14 @@ def compile_model(nodes: pd.DataFrame, features: list[str], name: str = "") -> C
         dlen[k] = len(conds)
         for j, (f, (a, b, nk, zz)) in enumerate(sorted(conds.items())):
             feat[k, j], lo[k, j], hi[k, j], null_ok[k, j], z[k, j] = f, a, b, nk, zz
-    phi = np.zeros((L, 1 << dmax, dmax))
-    for d in np.unique(dlen):
-        idx = np.where(dlen == d)[0]
-        phi[idx] = _pattern_shapley(z[idx], int(d))
-    phi *= value[:, None, None]
+    if with_shap:
+        phi = np.zeros((L, 1 << dmax, dmax))
+        for d in np.unique(dlen):
+            idx = np.where(dlen == d)[0]
+            phi[idx] = _pattern_shapley(z[idx], int(d))
+        phi *= value[:, None, None]
+    else:
+        phi = np.zeros((0, 0, 0))
     full = (1 << dlen) - 1
     base = float(np.sum(value * np.prod(np.where(feat >= 0, z, 1.0), axis=1)))
     return CompiledModel(name, list(features), n_trees, value, feat, lo, hi, null_ok, full, phi, base)
@@ -152,7 +159,13 @@ def _patterns(model: CompiledModel, X: np.ndarray) -> np.ndarray:
     return (sat.astype(np.int64) * weights).sum(axis=2)
 
 
-def margins(model: CompiledModel, X: np.ndarray, chunk: int = 512) -> np.ndarray:
+def _chunk(model: CompiledModel, cells: int = 8_000_000) -> int:
+    """Rows per step so that a step's [rows, leaves, depth] arrays stay near ``cells`` entries."""
+    return max(1, cells // max(1, model.feat.size))
+
+
+def margins(model: CompiledModel, X: np.ndarray) -> np.ndarray:
+    chunk = _chunk(model)
     out = np.empty(X.shape[0])
     for s in range(0, X.shape[0], chunk):
         pat = _patterns(model, X[s:s + chunk])
@@ -160,8 +173,9 @@ def margins(model: CompiledModel, X: np.ndarray, chunk: int = 512) -> np.ndarray
     return out
 
 
-def attributions(model: CompiledModel, X: np.ndarray, chunk: int = 128) -> np.ndarray:
+def attributions(model: CompiledModel, X: np.ndarray) -> np.ndarray:
     """[B, m] exact path-dependent Shapley values of the margin."""
+    chunk = max(1, _chunk(model) // 4)
     m = len(model.features)
     L, D = model.feat.shape
     onehot = np.zeros((L * D, m))

@@ -508,3 +508,39 @@ def attribution_forces(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_status(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = _scored(spark, data_dir, ("boosted_b",))
     return explain.watchlist_status(_watchlist(spark, data_dir), explain.rank_positives(scored), scored)
+
+
+# Models
+
+from ledgerlens.operators import models
+
+
+def _train_rows(spark, data_dir, feature_set="B"):
+    rows, _ = cleaned_rows(spark, data_dir, feature_set)
+    return rows.filter(F.col("split") == "train")
+
+
+def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    train = split_rows(spark, data_dir, []).filter(F.col("split") == "train")
+    return models.class_weights(train).select("gvkey", "fyear", "misstate", "weight")
+
+
+def balanced_bags(spark: SparkSession, data_dir: str, bags: int = 300, seed: int = 42) -> DataFrame:
+    train = split_rows(spark, data_dir, []).filter(F.col("split") == "train")
+    return models.balanced_bags(train, bags, seed)
+
+
+def _parallel(fns):
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max(1, len(fns))) as pool:
+        return list(pool.map(lambda f: f(), fns))
+
+
+def fit_boosted(spark: SparkSession, data_dir: str, rounds: int = 300) -> DataFrame:
+    from ledgerlens.plans import jobs
+    return jobs.fit_and_score(spark, data_dir, "boosted", rounds=rounds)
+
+
+def fit_balanced_bagging(spark: SparkSession, data_dir: str, bags: int = 300) -> DataFrame:
+    from ledgerlens.plans import jobs
+    return jobs.fit_and_score(spark, data_dir, "balanced_bagging", bags=bags)

@@ -99,13 +99,12 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared folder the session names in spark.checkpoint.dir."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for job outputs: spark.checkpoint.dir, else the SQL warehouse."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a shared folder for job outputs")
+        raise RuntimeError("name a shared folder for job outputs in spark.checkpoint.dir")
     return root.rstrip("/")
 
 
