@@ -40,8 +40,11 @@ def with_previous_row(panel: DataFrame, spec: PanelSpec = SPEC) -> DataFrame:
     All lags share one window, so Spark plans a single exchange, sort and window.
     """
     w = Window.partitionBy(spec.entity).orderBy(spec.period)
-    terms = {c: F.col(c) for c in LAGGED_ITEMS}
-    terms.update({"dep_rate": _dep_rate(), "margin": _margin(), "asset_quality": _asset_quality()})
+    have = set(panel.columns)
+    terms = {c: F.col(c) for c in LAGGED_ITEMS if c in have}
+    derived = {"dep_rate": (_dep_rate, ("dp", "ppegt")), "margin": (_margin, ("sale", "cogs")),
+               "asset_quality": (_asset_quality, ("at", "act", "ppegt"))}
+    terms.update({k: make() for k, (make, needs) in derived.items() if have.issuperset(needs)})
     # A row without a firm key has no previous row.
     return panel.withColumns({
         f"prev__{name}": F.when(F.col(spec.entity).isNotNull(), F.lag(x, 1).over(w))
@@ -121,3 +124,8 @@ SELECT * FROM enriched"""
 PANEL_PREVIEW_SQL = f"""WITH {ENRICHED_PANEL_CTE}
 SELECT gvkey, fyear, misstate, {q("at")}, sale, ni, {", ".join(COMPUTED_RATIOS)}
 FROM enriched ORDER BY gvkey, fyear LIMIT 5"""
+
+RECEIVABLES_WATCH_SQL = f"""WITH {ENRICHED_PANEL_CTE}
+SELECT gvkey, fyear, misstate, p_aaer, rect, sale, receivables_index FROM enriched
+WHERE fyear BETWEEN 2003 AND 2008 AND receivables_index IS NOT NULL
+ORDER BY receivables_index DESC, gvkey, fyear LIMIT 20"""

@@ -13,6 +13,7 @@ def reference_sql() -> dict[str, str]:
         "forensic_ratios": ratios.FORENSIC_RATIOS_SQL,
         "cfo_proxy": ratios.CFO_PROXY_SQL,
         "panel_preview": ratios.PANEL_PREVIEW_SQL,
+        "receivables_watch": ratios.RECEIVABLES_WATCH_SQL,
         "assign_split": split.ASSIGN_SPLIT_SQL,
         "split_summary": split.SPLIT_SUMMARY_SQL,
         "positive_firms": split.POSITIVE_FIRMS_SQL,

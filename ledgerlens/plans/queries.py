@@ -544,3 +544,16 @@ def fit_boosted(spark: SparkSession, data_dir: str, rounds: int = 300) -> DataFr
 def fit_balanced_bagging(spark: SparkSession, data_dir: str, bags: int = 300) -> DataFrame:
     from ledgerlens.plans import jobs
     return jobs.fit_and_score(spark, data_dir, "balanced_bagging", bags=bags)
+
+
+def receivables_watch(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Test-year firm-years whose receivables outran sales the most, with their labels.
+
+    The k rows with the highest receivables_index (ties by key), a top-k
+    each task pre-selects before the final merge.
+    """
+    rows = split.assign_split(enriched(spark, data_dir, ["gvkey", "fyear", "misstate", "p_aaer",
+                                                         "rect", "sale", "receivables_index"]))
+    test = rows.filter((F.col("split") == "test") & F.col("receivables_index").isNotNull())
+    return (test.orderBy(F.desc("receivables_index"), "gvkey", "fyear").limit(k)
+            .select("gvkey", "fyear", "misstate", "p_aaer", "rect", "sale", "receivables_index"))
