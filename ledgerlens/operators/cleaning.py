@@ -188,15 +188,30 @@ class PanelCleaner:
         self.lo_q, self.hi_q, self.by_period, self.spec = lo_q, hi_q, by_period, spec
 
     def fit(self, rows: DataFrame) -> "CleaningModel":
-        sets = {"fit": self.features}
-        bounds = collect_bounds(fit_bounds(rows, sets, self.lo_q, self.hi_q))
-        meds = fit_medians(rows, sets, bounds, self.spec).collect()
         p = self.spec.period
-        overall = {r["feature"]: r["median"] for r in meds if r[p] is None}
+        # Two statistics jobs read the train rows; keep them for the fit only.
+        train = _train(rows).select(p, *self.features).persist()
+        try:
+            long = long_values(train, self.features)
+            q = exact_quantiles(long, ["feature"], "value", {"lo": self.lo_q, "hi": self.hi_q}).collect()
+            bounds = {f: (None, None) for f in self.features}
+            bounds.update({r["feature"]: (r["lo"], r["hi"]) for r in q})
+            lo = {f: b[0] for f, b in bounds.items()}
+            hi = {f: b[1] for f, b in bounds.items()}
+            clipped = clip_columns(train, self.features, lo, hi)
+            both = (clipped.withColumn("lv__", F.explode(F.array(F.lit(0), F.lit(1))))
+                    .withColumn("fy__", F.when(F.col("lv__") == 0, F.col(p)).otherwise(F.lit(0))))
+            med = exact_quantiles(long_values(both, self.features, keep=["lv__", "fy__"]),
+                                  ["feature", "lv__", "fy__"], "value", {"median": 0.5}).collect()
+        finally:
+            train.unpersist()
+        overall = {f: None for f in self.features}
         by_year: dict[str, dict[int, float | None]] = {f: {} for f in self.features}
-        for r in meds:
-            if r[p] is not None:
-                by_year[r["feature"]][int(r[p])] = r["median"]
+        for r in med:
+            if r["lv__"] == 1:
+                overall[r["feature"]] = r["median"]
+            else:
+                by_year[r["feature"]][int(r["fy__"])] = r["median"]
         stats = CleaningStats(self.features, {f: bounds[f][0] for f in self.features},
                               {f: bounds[f][1] for f in self.features}, overall, by_year)
         return CleaningModel(stats, self.by_period, self.spec)

@@ -89,7 +89,7 @@ def _fit_one(spark, kind: str, feature_set: str, rows: DataFrame, feats, out: st
         model.write().overwrite().save(f"{path}/model")
         scored = models.score_boosted(model, test, feats, keep)
     else:
-        nodes = models.fit_balanced_bagging(train, feats, bags=bags)
+        nodes = models.fit_balanced_bagging(train, feats, bags=bags, work_path=f"{path}/bags")
         spark.createDataFrame(nodes.astype({"left_child": "Int64", "right_child": "Int64"})) \
             .write.mode("overwrite").parquet(f"{path}/trees")
         scored = models.score_bagging(nodes, test, feats, keep)

@@ -196,8 +196,13 @@ from ledgerlens.operators import cleaning
 
 
 def feature_sets(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
-    cat = catalog(spark, data_dir)
-    return {s: catalog_features(cat, s) for s in ("A", "B")}
+    """Slot-ordered features of sets A and B from the (fixed, small) catalog."""
+    def load():
+        rows = (catalog(spark, data_dir).select("feature_set", "feature", "position")
+                .filter(F.col("feature_set").isin("A", "B")).collect())
+        return {s: [f for _, f in sorted({(r["position"], r["feature"]) for r in rows
+                                          if r["feature_set"] == s})] for s in ("A", "B")}
+    return dict(_memo(spark, ("sets", data_dir), load))
 
 
 def split_rows(spark: SparkSession, data_dir: str, features) -> DataFrame:
@@ -360,6 +365,12 @@ def cleaned_test_rows(spark: SparkSession, data_dir: str, feature_set: str) -> D
 
 
 def _scored(spark, data_dir, names=tuple(SAVED_MODELS)) -> DataFrame:
+    """Scores of the saved models on their cleaned test rows, written once and read back."""
+    from ledgerlens.sources.tables import materialize
+    return materialize(_score_plan(spark, data_dir, names), "scores")
+
+
+def _score_plan(spark, data_dir, names=tuple(SAVED_MODELS)) -> DataFrame:
     models = compiled_models(spark, data_dir, names)
     out = None
     for name in names:
@@ -371,7 +382,7 @@ def _scored(spark, data_dir, names=tuple(SAVED_MODELS)) -> DataFrame:
 
 
 def score_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scored(spark, data_dir)
+    return _score_plan(spark, data_dir)
 
 
 def _table(spark, data_dir):
@@ -429,10 +440,11 @@ def model_base_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _attributed(spark, data_dir, name):
+    from ledgerlens.sources.tables import materialize
     model = compiled_models(spark, data_dir, (name,))[name]
     test = cleaned_test_rows(spark, data_dir, SAVED_MODELS[name])
     att = trees.attribute_rows(test, model, ["gvkey", "fyear", "misstate", "p_aaer"])
-    return att, model
+    return materialize(att, "attributions"), model
 
 
 def _long(spark, data_dir, name):

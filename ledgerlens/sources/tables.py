@@ -151,3 +151,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         line = reader.readLine()
     reader.close()
     return "\n".join(lines)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Writes a result once to a fresh place in the shared folder and reads it back.
+
+    Later jobs then start from the written table instead of recomputing its
+    lineage, and a lost executor costs a re-read, not a recomputation.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
