@@ -14,6 +14,10 @@ which is v * (o_i - z_i) * sum_S |S|! (d - |S| - 1)! / d! * prod_S o * prod_rest
 attribution of every pattern is tabulated once; scoring and attribution are
 then lookups done per Arrow batch on the executors, with no shuffle.
 
+Scoring alone does not need the path tables: the node arrays of all trees are
+walked together, one level per step, so a batch costs trees x depth lookups
+per row rather than a test against every leaf's path.
+
 Compiled tables grow with the model (trees x leaves x 2^depth), never with
 the data, and their size is checked before they are broadcast.
 """
@@ -48,6 +52,17 @@ class CompiledModel:
     full: np.ndarray       # [L] bit mask of all real path features
     phi: np.ndarray        # [L, 2^D, D] attribution of each path feature per pattern
     base_value: float
+    node_feat: np.ndarray  # [N] feature slot tested at each node of all trees (0 at a leaf)
+    node_thr: np.ndarray   # [N] threshold: a value at most this goes left
+    node_left: np.ndarray  # [N] index of the left child; a leaf points to itself
+    node_right: np.ndarray  # [N] index of the right child; a leaf points to itself
+    node_miss: np.ndarray  # [N] whether a NULL goes left
+    node_value: np.ndarray  # [N] leaf value, 0 at a split
+    roots: np.ndarray      # [T] index of each tree's root
+    walk_depth: int        # longest root-to-leaf path, in splits
+    path_node: np.ndarray  # [L, K] node index of each split on the leaf's path; padding points past the nodes
+    path_left: np.ndarray  # [L, K] whether the path goes left there
+    path_slot: np.ndarray  # [L, K] the split feature's position among the leaf's path features
 
     @property
     def depth(self) -> int:
@@ -92,16 +107,31 @@ def compile_model(nodes: pd.DataFrame, features: list[str], name: str = "",
     slot = {f: k for k, f in enumerate(features)}
     leaves = []
     n_trees = 0
+    # Flat node arrays of all trees, for walking rows down the trees.
+    walk = {"feat": [], "thr": [], "left": [], "right": [], "miss": [], "value": []}
+    roots = []
+    walk_depth = 0
     for _, tree in nodes.groupby("tree"):
         n_trees += 1
         by_id = {int(r.node): r for r in tree.itertuples(index=False)}
-        stack = [(0, {})]
+        at = {nid: len(walk["feat"]) + k for k, nid in enumerate(by_id)}
+        for nid, r in by_id.items():
+            leaf = r.left_child is None or pd.isna(r.left_child)
+            walk["feat"].append(0 if leaf else slot.get(r.feature, 0))
+            walk["thr"].append(np.inf if leaf else float(r.threshold))
+            walk["left"].append(at[nid] if leaf else at[int(r.left_child)])
+            walk["right"].append(at[nid] if leaf else at[int(r.right_child)])
+            walk["miss"].append(False if leaf else bool(r.missing_left))
+            walk["value"].append(float(r.leaf_value) if leaf else 0.0)
+        roots.append(at[0])
+        stack = [(0, {}, ())]
         while stack:
-            nid, conds = stack.pop()
+            nid, conds, steps = stack.pop()
             r = by_id[nid]
             if r.leaf_value is not None and not pd.isna(r.leaf_value) and (
                     r.left_child is None or pd.isna(r.left_child)):
-                leaves.append((float(r.leaf_value), conds))
+                leaves.append((float(r.leaf_value), conds, steps))
+                walk_depth = max(walk_depth, len(steps))
                 continue
             f = slot.get(r.feature)
             if f is None:
@@ -118,8 +148,8 @@ def compile_model(nodes: pd.DataFrame, features: list[str], name: str = "",
                 nullok = nullok and (miss_left == go_left)
                 frac = float(by_id[child].cover) / float(r.cover) if float(r.cover) > 0 else 0.0
                 c[f] = (lo, hi, nullok, z * frac)
-                stack.append((child, c))
-    dmax = max([len(c) for _, c in leaves] + [1])
+                stack.append((child, c, steps + ((at[nid], go_left, f),)))
+    dmax = max([len(c) for _, c, _ in leaves] + [1])
     if with_shap and dmax > MAX_PATH_FEATURES:
         raise ValueError(f"model {name}: a path tests {dmax} distinct features; limit {MAX_PATH_FEATURES}")
     L = len(leaves)
@@ -130,11 +160,18 @@ def compile_model(nodes: pd.DataFrame, features: list[str], name: str = "",
     null_ok = np.ones((L, dmax), dtype=bool)
     z = np.ones((L, dmax))
     dlen = np.zeros(L, dtype=np.int64)
-    for k, (v, conds) in enumerate(leaves):
+    K = max(1, walk_depth)
+    path_node = np.full((L, K), len(walk["feat"]), dtype=np.int64)
+    path_left = np.ones((L, K), dtype=bool)
+    path_slot = np.zeros((L, K), dtype=np.int64)
+    for k, (v, conds, steps) in enumerate(leaves):
         value[k] = v
         dlen[k] = len(conds)
+        order = {f: j for j, f in enumerate(sorted(conds))}
         for j, (f, (a, b, nk, zz)) in enumerate(sorted(conds.items())):
             feat[k, j], lo[k, j], hi[k, j], null_ok[k, j], z[k, j] = f, a, b, nk, zz
+        for i, (node_at, go_left, f) in enumerate(steps):
+            path_node[k, i], path_left[k, i], path_slot[k, i] = node_at, go_left, order[f]
     if with_shap:
         phi = np.zeros((L, 1 << dmax, dmax))
         for d in np.unique(dlen):
@@ -145,18 +182,26 @@ def compile_model(nodes: pd.DataFrame, features: list[str], name: str = "",
         phi = np.zeros((0, 0, 0))
     full = (1 << dlen) - 1
     base = float(np.sum(value * np.prod(np.where(feat >= 0, z, 1.0), axis=1)))
-    return CompiledModel(name, list(features), n_trees, value, feat, lo, hi, null_ok, full, phi, base)
+    return CompiledModel(name, list(features), n_trees, value, feat, lo, hi, null_ok, full, phi, base,
+                         np.array(walk["feat"], dtype=np.int64), np.array(walk["thr"], dtype=float),
+                         np.array(walk["left"], dtype=np.int64), np.array(walk["right"], dtype=np.int64),
+                         np.array(walk["miss"], dtype=bool), np.array(walk["value"], dtype=float),
+                         np.array(roots, dtype=np.int64), int(walk_depth), path_node, path_left, path_slot)
 
 
 def _patterns(model: CompiledModel, X: np.ndarray) -> np.ndarray:
-    """[B, L] bit pattern of satisfied path features for each row and leaf."""
-    f = np.where(model.feat >= 0, model.feat, 0)
-    xv = X[:, f]                                        # [B, L, D]
-    isnan = np.isnan(xv)
-    sat = np.where(isnan, model.null_ok[None], (xv > model.lo[None]) & (xv <= model.hi[None]))
-    sat &= (model.feat >= 0)[None]
-    weights = (1 << np.arange(model.depth)).astype(np.int64)
-    return (sat.astype(np.int64) * weights).sum(axis=2)
+    """[B, L] bit pattern of satisfied path features for each row and leaf.
+
+    Each split is decided once per row; a path feature is satisfied when every
+    split of the path on it sends the row the path's way (a NULL goes the
+    split's missing side).
+    """
+    v = X[:, model.node_feat]                           # [B, N]
+    goes_left = np.where(np.isnan(v), model.node_miss[None], v <= model.node_thr[None])
+    goes_left = np.concatenate([goes_left, np.ones((X.shape[0], 1), dtype=bool)], axis=1)
+    missed = goes_left[:, model.path_node] != model.path_left[None]     # [B, L, K]
+    failed = np.bitwise_or.reduce(missed.astype(np.int64) << model.path_slot[None], axis=2)
+    return model.full[None] & ~failed
 
 
 def _chunk(model: CompiledModel, cells: int = 8_000_000) -> int:
@@ -165,11 +210,19 @@ def _chunk(model: CompiledModel, cells: int = 8_000_000) -> int:
 
 
 def margins(model: CompiledModel, X: np.ndarray) -> np.ndarray:
-    chunk = _chunk(model)
+    """[B] sum of the leaf values reached in every tree: all trees walked a level at a time."""
+    n_trees = max(1, len(model.roots))
+    chunk = max(1, 2_000_000 // n_trees)
     out = np.empty(X.shape[0])
     for s in range(0, X.shape[0], chunk):
-        pat = _patterns(model, X[s:s + chunk])
-        out[s:s + chunk] = (pat == model.full[None]).astype(float) @ model.value
+        x = X[s:s + chunk]
+        rows = np.arange(x.shape[0])[:, None]
+        at = np.broadcast_to(model.roots[None, :], (x.shape[0], len(model.roots)))
+        for _ in range(model.walk_depth):
+            v = x[rows, model.node_feat[at]]
+            go_left = np.where(np.isnan(v), model.node_miss[at], v <= model.node_thr[at])
+            at = np.where(go_left, model.node_left[at], model.node_right[at])
+        out[s:s + chunk] = model.node_value[at].sum(axis=1)
     return out
 
 
@@ -182,10 +235,12 @@ def attributions(model: CompiledModel, X: np.ndarray) -> np.ndarray:
     real = model.feat.reshape(-1) >= 0
     onehot[np.arange(L * D)[real], model.feat.reshape(-1)[real]] = 1.0
     out = np.empty((X.shape[0], m))
-    rows = np.arange(L)[None, :]
+    P = model.phi.shape[1]
+    flat = model.phi.reshape(L * P, D)
+    first = (np.arange(L) * P)[None, :]
     for s in range(0, X.shape[0], chunk):
         pat = _patterns(model, X[s:s + chunk])          # [b, L]
-        contrib = model.phi[rows, pat]                   # [b, L, D]
+        contrib = np.take(flat, first + pat, axis=0)     # [b, L, D]
         out[s:s + chunk] = contrib.reshape(contrib.shape[0], L * D) @ onehot
     return out
 
