@@ -98,6 +98,39 @@ def _pattern_shapley(z: np.ndarray, d: int) -> np.ndarray:
     return out
 
 
+def _present(v) -> bool:
+    return v is not None and not pd.isna(v)
+
+
+def _routes(r, by_id: dict, slot: dict, name: str) -> bool:
+    """Whether a node is a split that can route rows.
+
+    A node with a leaf value and no left child is a leaf. Any other node is a
+    split when its feature, threshold and both children (present in its tree)
+    are known; a node short of that cannot route, so a row stops there and it
+    counts as a leaf (see ``_leaf_value``). A known feature outside the model's
+    feature set is an error: the model does not belong to that set.
+    """
+    if _present(r.leaf_value) and not _present(r.left_child):
+        return False
+    if not (_present(r.feature) and _present(r.threshold) and _present(r.left_child)
+            and _present(r.right_child)):
+        return False
+    if r.feature not in slot:
+        raise ValueError(f"model {name} splits on {r.feature!r}, not a feature of its set")
+    return int(r.left_child) in by_id and int(r.right_child) in by_id
+
+
+def _leaf_value(r) -> float:
+    """Value a row collects where it stops: the leaf value, 0 when the node has none."""
+    return float(r.leaf_value) if _present(r.leaf_value) else 0.0
+
+
+def _missing_left(r) -> bool:
+    """Side a NULL value takes at a split; with no recorded side it goes right."""
+    return bool(r.missing_left) if _present(r.missing_left) else False
+
+
 def compile_model(nodes: pd.DataFrame, features: list[str], name: str = "",
                   with_shap: bool = True) -> CompiledModel:
     """Compiles one model's node rows (pandas, bounded by model size) into path tables.
@@ -111,33 +144,37 @@ def compile_model(nodes: pd.DataFrame, features: list[str], name: str = "",
     walk = {"feat": [], "thr": [], "left": [], "right": [], "miss": [], "value": []}
     roots = []
     walk_depth = 0
-    for _, tree in nodes.groupby("tree"):
+    for tree_no, tree in nodes.groupby("tree"):
         n_trees += 1
         by_id = {int(r.node): r for r in tree.itertuples(index=False)}
+        if 0 not in by_id:
+            raise ValueError(f"model {name}: tree {tree_no} has no root node 0")
         at = {nid: len(walk["feat"]) + k for k, nid in enumerate(by_id)}
+        splits = {nid for nid, r in by_id.items() if _routes(r, by_id, slot, name)}
         for nid, r in by_id.items():
-            leaf = r.left_child is None or pd.isna(r.left_child)
-            walk["feat"].append(0 if leaf else slot.get(r.feature, 0))
-            walk["thr"].append(np.inf if leaf else float(r.threshold))
-            walk["left"].append(at[nid] if leaf else at[int(r.left_child)])
-            walk["right"].append(at[nid] if leaf else at[int(r.right_child)])
-            walk["miss"].append(False if leaf else bool(r.missing_left))
-            walk["value"].append(float(r.leaf_value) if leaf else 0.0)
+            leaf = nid not in splits
+            walk["feat"].append(slot[r.feature] if not leaf else 0)
+            walk["thr"].append(float(r.threshold) if not leaf else np.inf)
+            walk["left"].append(at[int(r.left_child)] if not leaf else at[nid])
+            walk["right"].append(at[int(r.right_child)] if not leaf else at[nid])
+            walk["miss"].append(_missing_left(r) if not leaf else False)
+            walk["value"].append(_leaf_value(r) if leaf else 0.0)
         roots.append(at[0])
+        seen = set()
         stack = [(0, {}, ())]
         while stack:
             nid, conds, steps = stack.pop()
+            if nid in seen:
+                raise ValueError(f"model {name}: tree {tree_no} reaches node {nid} twice")
+            seen.add(nid)
             r = by_id[nid]
-            if r.leaf_value is not None and not pd.isna(r.leaf_value) and (
-                    r.left_child is None or pd.isna(r.left_child)):
-                leaves.append((float(r.leaf_value), conds, steps))
+            if nid not in splits:
+                leaves.append((_leaf_value(r), conds, steps))
                 walk_depth = max(walk_depth, len(steps))
                 continue
-            f = slot.get(r.feature)
-            if f is None:
-                raise ValueError(f"model {name} splits on {r.feature!r}, not a feature of its set")
+            f = slot[r.feature]
             t = float(r.threshold)
-            miss_left = bool(r.missing_left)
+            miss_left = _missing_left(r)
             for child, go_left in ((int(r.left_child), True), (int(r.right_child), False)):
                 c = dict(conds)
                 lo, hi, nullok, z = c.get(f, (-np.inf, np.inf, True, 1.0))

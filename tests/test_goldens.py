@@ -229,3 +229,45 @@ def test_tree_shap_random_trees_match_brute_force():
         for row, a in zip(X, att):
             assert np.allclose(a, _brute_shapley(nodes, row, 4))
         assert np.allclose(model.base_value + att.sum(axis=1), trees.margins(model, X))
+
+
+def test_incomplete_nodes_stop_the_row_there():
+    # Made-up model of two trees; each has one node short of what routing needs.
+    rows = [
+        # Tree 0: the root's right child lacks its feature, so rows stop there and collect 0.
+        dict(tree=0, node=0, feature="x0", threshold=1.0, left_child=1, right_child=2, missing_left=True,
+             leaf_value=None, cover=10.0),
+        dict(tree=0, node=1, feature=None, threshold=None, left_child=None, right_child=None,
+             missing_left=None, leaf_value=0.5, cover=4.0),
+        dict(tree=0, node=2, feature=None, threshold=2.0, left_child=3, right_child=4, missing_left=False,
+             leaf_value=None, cover=6.0),
+        dict(tree=0, node=3, feature=None, threshold=None, left_child=None, right_child=None,
+             missing_left=None, leaf_value=7.0, cover=3.0),
+        dict(tree=0, node=4, feature=None, threshold=None, left_child=None, right_child=None,
+             missing_left=None, leaf_value=9.0, cover=3.0),
+        # Tree 1: no recorded NULL side (NULL goes right), and a right leaf without a value.
+        dict(tree=1, node=0, feature="x1", threshold=0.0, left_child=1, right_child=2, missing_left=None,
+             leaf_value=None, cover=10.0),
+        dict(tree=1, node=1, feature=None, threshold=None, left_child=None, right_child=None,
+             missing_left=None, leaf_value=-1.0, cover=5.0),
+        dict(tree=1, node=2, feature=None, threshold=None, left_child=None, right_child=None,
+             missing_left=None, leaf_value=None, cover=5.0),
+    ]
+    model = trees.compile_model(pd.DataFrame(rows), ["x0", "x1"])
+    X = np.array([[0.0, -1.0], [5.0, 1.0], [np.nan, np.nan], [1.0, 0.0]])
+    assert np.allclose(trees.margins(model, X), [0.5 - 1.0, 0.0, 0.5, 0.5 - 1.0])
+    # Expected margin over the covers: tree 0 gives 0.4 * 0.5, tree 1 gives 0.5 * -1.
+    assert _close(model.base_value, 0.2 - 0.5)
+    att = trees.attributions(model, X)
+    assert np.allclose(model.base_value + att.sum(axis=1), trees.margins(model, X))
+
+
+def test_split_on_a_feature_outside_the_set_is_an_error():
+    rows = [dict(tree=0, node=0, feature="x9", threshold=1.0, left_child=1, right_child=2, missing_left=True,
+                 leaf_value=None, cover=2.0),
+            dict(tree=0, node=1, feature=None, threshold=None, left_child=None, right_child=None,
+                 missing_left=None, leaf_value=1.0, cover=1.0),
+            dict(tree=0, node=2, feature=None, threshold=None, left_child=None, right_child=None,
+                 missing_left=None, leaf_value=2.0, cover=1.0)]
+    with pytest.raises(ValueError, match="not a feature of its set"):
+        trees.compile_model(pd.DataFrame(rows), ["x0"])
