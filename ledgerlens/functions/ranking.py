@@ -95,15 +95,19 @@ def value_counts(df: DataFrame, group_cols, value_col: str, extra_sums: dict | N
 
 
 def exact_quantiles(df: DataFrame, group_cols, value_col: str, probs: dict[str, float],
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    buckets: int = DEFAULT_BUCKETS, max_group_rows: int | None = None) -> DataFrame:
     """Linearly interpolated quantiles (position q * (n - 1) from 0) per group, plus n.
 
     Groups without non-NULL values do not appear; callers left-join their group list.
+    ``max_group_rows`` is an upper bound on any group's size that the caller
+    already knows (say, the row count of the table the values come from); when
+    it is small enough the size-check job is skipped.
     """
     g = list(group_cols)
     names = list(probs)
     present = df.filter(F.col(value_col).isNotNull())
-    if largest_group(present, g) <= SINGLE_TASK_LIMIT:
+    bound = max_group_rows if max_group_rows is not None else largest_group(present, g)
+    if bound <= SINGLE_TASK_LIMIT:
         # Every group's values fit one task's exact percentile buffer.
         pcts = [float(probs[k]) for k in names]
         aggd = present.groupBy(*g).agg(F.count(F.lit(1)).alias("n"),

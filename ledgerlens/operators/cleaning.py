@@ -13,12 +13,12 @@ table of any size is a narrow projection with no join or shuffle.
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.expressions import clip, is_finite
 from ledgerlens.functions.ranking import exact_quantiles
 from ledgerlens.operators.profiling import long_values
 from ledgerlens.schema import PanelSpec
@@ -108,8 +108,40 @@ def _lit(v):
     return F.lit(None).cast("double") if v is None else F.lit(float(v))
 
 
+def _sql_double(v) -> str:
+    """A fitted statistic as an exact SQL double literal."""
+    if v is None:
+        return "CAST(NULL AS DOUBLE)"
+    v = float(v)
+    if math.isnan(v):
+        return "CAST('NaN' AS DOUBLE)"
+    if math.isinf(v):
+        return "CAST('Infinity' AS DOUBLE)" if v > 0 else "CAST('-Infinity' AS DOUBLE)"
+    return f"{v!r}D"
+
+
+def _name(c: str) -> str:
+    return "`" + c.replace("`", "``") + "`"
+
+
+def _clip_sql(f: str, lo, hi) -> str:
+    """Same rule as functions.expressions.clip, with the bounds written in."""
+    x, a, b = _name(f), _sql_double(lo), _sql_double(hi)
+    return f"CASE WHEN {x} < {a} THEN {a} WHEN {x} > {b} THEN {b} ELSE {x} END"
+
+
+def _project(df: DataFrame, replaced: dict[str, str]) -> DataFrame:
+    """Replaces columns by SQL expressions in one projection, keeping column order.
+
+    Fitted statistics become literals of one expression string per column, so a
+    wide model costs the driver one call instead of one per literal.
+    """
+    return df.selectExpr(*[f"{replaced[c]} AS {_name(c)}" if c in replaced else _name(c)
+                           for c in df.columns])
+
+
 def clip_columns(df: DataFrame, features, lo: dict, hi: dict) -> DataFrame:
-    return df.withColumns({f: clip(f, _lit(lo.get(f)), _lit(hi.get(f))) for f in features})
+    return _project(df, {f: _clip_sql(f, lo.get(f), hi.get(f)) for f in features})
 
 
 def fit_medians(rows: DataFrame, sets: dict[str, list[str]], bounds: dict[str, tuple],
@@ -192,8 +224,11 @@ class PanelCleaner:
         # Two statistics jobs read the train rows; keep them for the fit only.
         train = _train(rows).select(p, *self.features).persist()
         try:
+            # Every quantile group holds at most one value per train row.
+            n_train = train.count()
             long = long_values(train, self.features)
-            q = exact_quantiles(long, ["feature"], "value", {"lo": self.lo_q, "hi": self.hi_q}).collect()
+            q = exact_quantiles(long, ["feature"], "value", {"lo": self.lo_q, "hi": self.hi_q},
+                                max_group_rows=n_train).collect()
             bounds = {f: (None, None) for f in self.features}
             bounds.update({r["feature"]: (r["lo"], r["hi"]) for r in q})
             lo = {f: b[0] for f, b in bounds.items()}
@@ -202,7 +237,8 @@ class PanelCleaner:
             both = (clipped.withColumn("lv__", F.explode(F.array(F.lit(0), F.lit(1))))
                     .withColumn("fy__", F.when(F.col("lv__") == 0, F.col(p)).otherwise(F.lit(0))))
             med = exact_quantiles(long_values(both, self.features, keep=["lv__", "fy__"]),
-                                  ["feature", "lv__", "fy__"], "value", {"median": 0.5}).collect()
+                                  ["feature", "lv__", "fy__"], "value", {"median": 0.5},
+                                  max_group_rows=n_train).collect()
         finally:
             train.unpersist()
         overall = {f: None for f in self.features}
@@ -223,24 +259,24 @@ class CleaningModel:
     def __init__(self, stats: CleaningStats, by_period: bool = True, spec: PanelSpec = SPEC):
         self.stats, self.by_period, self.spec = stats, by_period, spec
 
-    def _fill(self, f: str) -> Column:
-        overall = _lit(self.stats.overall.get(f))
+    def _fill(self, f: str) -> str:
+        """SQL of the clipped value, else the row's train-year median, else the overall one."""
+        clipped = _clip_sql(f, self.stats.lo.get(f), self.stats.hi.get(f))
+        overall = _sql_double(self.stats.overall.get(f))
         years = {y: v for y, v in self.stats.by_year.get(f, {}).items() if v is not None}
         if not self.by_period or not years:
-            return F.coalesce(F.col(f), overall)
-        lookup = F.create_map(*[x for y, v in sorted(years.items()) for x in (F.lit(y), F.lit(float(v)))])
-        return F.coalesce(F.col(f), F.element_at(lookup, F.col(self.spec.period)), overall)
+            return f"coalesce({clipped}, {overall})"
+        pairs = ", ".join(f"{int(y)}, {_sql_double(v)}" for y, v in sorted(years.items()))
+        return f"coalesce({clipped}, element_at(map({pairs}), {_name(self.spec.period)}), {overall})"
 
     def transform(self, df: DataFrame) -> DataFrame:
         feats = self.stats.features
-        clipped = clip_columns(df, feats, self.stats.lo, self.stats.hi)
-        filled = clipped.withColumns({f: self._fill(f) for f in feats})
-        bad = None
-        for f in feats:
-            cond = F.col(f).isNull() | ~is_finite(F.col(f))
-            bad = cond if bad is None else bad | cond
-        guard = F.when(bad, F.raise_error(F.lit("a cleaned feature is still missing or infinite")))
-        return filled.withColumn(feats[0], F.coalesce(guard.cast("double"), F.col(feats[0])))
+        filled = _project(df, {f: self._fill(f) for f in feats})
+        bad = " OR ".join(f"({_name(f)} IS NULL OR isnan({_name(f)}) OR abs({_name(f)}) = "
+                          f"CAST('Infinity' AS DOUBLE))" for f in feats)
+        guard = (f"coalesce(CAST(CASE WHEN {bad} THEN raise_error("
+                 f"'a cleaned feature is still missing or infinite') END AS DOUBLE), {_name(feats[0])})")
+        return _project(filled, {feats[0]: guard})
 
     def save(self, writer_path: str, spark) -> None:
         from ledgerlens.sources.tables import write_text

@@ -183,10 +183,20 @@ def missingness_by_class(panel: DataFrame, miss: DataFrame, top: int = 5,
 
 
 def long_values(panel: DataFrame, features, keep=()) -> DataFrame:
-    """(keep..., feature, value) rows, one per row and feature."""
-    structs = [F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
-               for f in features]
-    out = panel.select(*keep, F.explode(F.array(*structs)).alias("r__"))
+    """(keep..., feature, value) rows, one per row and feature.
+
+    The unpivot is written as one SQL expression, so a wide feature list costs
+    the driver a single call to build.
+    """
+    def name(c: str) -> str:
+        return "`" + c.replace("`", "``") + "`"
+
+    def text(c: str) -> str:
+        return "'" + c.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    structs = ", ".join(f"named_struct('feature', {text(f)}, 'value', CAST({name(f)} AS DOUBLE))"
+                        for f in features)
+    out = panel.select(*keep, F.expr(f"explode(array({structs}))").alias("r__"))
     names = [c for c in out.columns if c != "r__"]
     return out.select(*names, "r__.*")
 
