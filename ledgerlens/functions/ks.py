@@ -3,7 +3,7 @@
 The statistic itself is computed by a Spark job; this module only turns the
 three numbers of each test into a p-value. Up to a work limit the p-value is
 exact: the share of monotone lattice paths from (0, 0) to (m, n) that leave
-the band |i/m - j/n| < d, computed as a Markov chain along anti-diagonals.
+the band |i/m - j/n| < d, counted one row of the smaller sample at a time.
 Beyond the limit it uses the asymptotic Kolmogorov series with Stephens'
 small-sample correction.
 """
@@ -18,7 +18,16 @@ EXACT_WORK_LIMIT = 400_000_000
 
 
 def ks_exact_pvalue(m: int, n: int, d: float) -> float:
-    """P(D >= d) for samples of sizes m and n under the null, exactly."""
+    """P(D >= d) for samples of sizes m and n under the null, exactly.
+
+    Counts the monotone lattice paths from (0, 0) to (n, m) that stay inside
+    the band |i m - j n| < h, h = round(d m n), as a share of all paths. For
+    each i (the smaller sample) the band is one run of j, and the paths
+    reaching a cell are those reaching the cell below plus those reaching the
+    cell to its left, so a step is one cumulative sum over that run. All paths
+    are counted alongside with the same per-row scale, so the share needs no
+    binomial coefficient; sums are kept in extended precision.
+    """
     if m <= 0 or n <= 0:
         return float("nan")
     if m < n:
@@ -26,24 +35,20 @@ def ks_exact_pvalue(m: int, n: int, d: float) -> float:
     h = int(round(d * m * n))
     if h <= 0:
         return 1.0
-    # p[i]: probability that a uniform random path is at (i, k - i) and has stayed in the band.
-    i = np.arange(n + 1, dtype=np.int64)
-    p = np.zeros(n + 1)
-    p[0] = 1.0
-    total = m + n
-    for k in range(total):
-        j = k - i                      # coordinate along m for each i along n
-        valid = (j >= 0) & (j <= m)
-        rem = total - k
-        step_n = np.where(valid, (n - i) / rem, 0.0)   # move along n: i -> i + 1
-        step_m = np.where(valid, (m - j) / rem, 0.0)   # move along m: j -> j + 1
-        nxt = p * step_m
-        nxt[1:] += p[:-1] * step_n[:-1]
-        jn = (k + 1) - i
-        inside = (jn >= 0) & (jn <= m) & (np.abs(i * m - jn * n) < h)
-        p = np.where(inside, nxt, 0.0)
-    inside_prob = float(p[n])
-    return min(1.0, max(0.0, 1.0 - inside_prob))
+    inside = np.zeros(m + 1, dtype=np.longdouble)
+    inside[0] = 1.0
+    every = inside.copy()
+    for i in range(n + 1):
+        lo = max(0, (i * m - h) // n + 1)         # smallest j with j n > i m - h
+        hi = min(m, -((-(i * m + h)) // n) - 1)   # largest j with j n < i m + h
+        row = np.zeros(m + 1, dtype=np.longdouble)
+        if lo <= hi:
+            row[lo:hi + 1] = np.cumsum(inside[lo:hi + 1])
+        every = np.cumsum(every)
+        top = every[-1]
+        inside = row / top
+        every = every / top
+    return float(min(1.0, max(0.0, 1.0 - inside[m] / every[m])))
 
 
 def ks_asymptotic_pvalue(m: int, n: int, d: float, terms: int = 100) -> float:
