@@ -97,6 +97,16 @@ class CleaningStats:
                            "by_year": {f: {str(k): v for k, v in d.items()}
                                        for f, d in self.by_year.items()}})
 
+    def restricted(self, features) -> "CleaningStats":
+        """The statistics of the given features only, in the given order."""
+        fs = list(features)
+        missing = [f for f in fs if f not in self.lo]
+        if missing:
+            raise ValueError(f"no fitted statistics for {missing}")
+        return CleaningStats(fs, {f: self.lo[f] for f in fs}, {f: self.hi[f] for f in fs},
+                             {f: self.overall[f] for f in fs},
+                             {f: dict(self.by_year.get(f, {})) for f in fs})
+
     @staticmethod
     def from_json(text: str) -> "CleaningStats":
         d = json.loads(text)
@@ -259,6 +269,10 @@ class CleaningModel:
     def __init__(self, stats: CleaningStats, by_period: bool = True, spec: PanelSpec = SPEC):
         self.stats, self.by_period, self.spec = stats, by_period, spec
 
+    def restricted(self, features) -> "CleaningModel":
+        """The same cleaning for a subset of the fitted features."""
+        return CleaningModel(self.stats.restricted(features), self.by_period, self.spec)
+
     def _fill(self, f: str) -> str:
         """SQL of the clipped value, else the row's train-year median, else the overall one."""
         clipped = _clip_sql(f, self.stats.lo.get(f), self.stats.hi.get(f))

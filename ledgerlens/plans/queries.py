@@ -262,11 +262,17 @@ def _memo(spark: SparkSession, key, make):
 
 
 def cleaning_model(spark: SparkSession, data_dir: str, feature_set: str = "B", by_period: bool = True):
-    """Cleaning statistics fitted on the train rows of one feature set (fitted once per session)."""
+    """Cleaning statistics fitted on the train rows of one feature set (fitted once per session).
+
+    A feature's bounds and medians depend only on its own train values, and
+    both sets share the train rows, so one fit over every catalog feature
+    serves each set.
+    """
     def fit():
-        feats = feature_sets(spark, data_dir)[feature_set]
+        feats = cleaning._all_features(feature_sets(spark, data_dir))
         return cleaning.PanelCleaner(feats, by_period=by_period).fit(split_rows(spark, data_dir, feats))
-    return _memo(spark, ("clean", data_dir, feature_set, by_period), fit)
+    shared = _memo(spark, ("clean", data_dir, by_period), fit)
+    return shared.restricted(feature_sets(spark, data_dir)[feature_set])
 
 
 def cleaned_rows(spark: SparkSession, data_dir: str, feature_set: str = "B", by_period: bool = True,
