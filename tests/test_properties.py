@@ -104,6 +104,14 @@ def test_test_rows_never_change_fitted_statistics(spark, sf0001):
     assert a.to_json() == b.to_json()
 
 
+@pytest.mark.parametrize("feature_set", ["A", "B"])
+def test_shared_cleaning_fit_equals_a_fit_of_one_set(spark, sf0001, feature_set):
+    from ledgerlens.operators import cleaning
+    feats = q.feature_sets(spark, sf0001)[feature_set]
+    alone = cleaning.PanelCleaner(feats).fit(q.split_rows(spark, sf0001, feats)).stats
+    assert q.cleaning_model(spark, sf0001, feature_set).stats.to_json() == alone.to_json()
+
+
 def test_balanced_bags_laws(spark, sf001):
     train = q.split_rows(spark, sf001, []).filter(F.col("split") == "train")
     n_pos, n_neg = models.label_counts(train)
