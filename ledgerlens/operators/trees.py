@@ -348,12 +348,58 @@ def long_attributions(attributed: DataFrame, features: list[str], keep: list[str
                     F.col("a.shap").alias("shap")))
 
 
-def base_values(tree_nodes: DataFrame) -> DataFrame:
-    """(model, trees, base_value, base_score): cover-weighted mean leaf value summed over trees."""
-    roots = tree_nodes.filter(F.col("node") == 0).select("model", "tree", F.col("cover").alias("root_cover"))
-    leaves = tree_nodes.filter(F.col("left_child").isNull() & F.col("leaf_value").isNotNull())
-    per_tree = (leaves.join(roots, ["model", "tree"])
-                .groupBy("model", "tree")
-                .agg(F.sum(F.col("leaf_value") * F.col("cover") / F.col("root_cover")).alias("e")))
-    out = per_tree.groupBy("model").agg(F.count(F.lit(1)).alias("trees"), F.sum("e").alias("base_value"))
-    return out.withColumn("base_score", 1.0 / (1.0 + F.exp(-F.col("base_value"))))
+def base_values(tree_nodes: DataFrame, max_depth: int = 64) -> DataFrame:
+    """(model, trees, base_value, base_score): the expected margin over the training cover.
+
+    Per tree, every node where rows stop (a leaf, or a node that cannot route,
+    as in ``_routes``) and that rows can reach from the root adds its value
+    times the product of the cover shares along its path; trees are summed.
+    The walk goes one level per step from the roots; a model table is small
+    (its size is checked before scoring), so each level is a small join.
+    """
+    k = ["model", "tree"]
+    nodes = tree_nodes.select(*k, "node", "feature", "threshold", "left_child", "right_child",
+                              "leaf_value", "cover")
+    leaf_row = F.col("leaf_value").isNotNull() & F.col("left_child").isNull()
+    complete = (F.col("feature").isNotNull() & F.col("threshold").isNotNull()
+                & F.col("left_child").isNotNull() & F.col("right_child").isNotNull())
+    present = nodes.select(*k, F.col("node").alias("child"), F.col("cover").alias("child_cover"))
+    edges = (nodes.filter(~leaf_row & complete)
+             .select(*k, F.col("node").alias("parent"), F.col("cover").alias("parent_cover"),
+                     F.explode(F.array("left_child", "right_child")).alias("child"))
+             .join(present, [*k, "child"]))
+    routing = edges.groupBy(*k, "parent").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") == 2)
+    steps = (edges.join(routing.select(*k, "parent"), [*k, "parent"], "left_semi")
+             .select(*k, "parent", "child",
+                     F.when(F.col("parent_cover") > 0, F.col("child_cover") / F.col("parent_cover"))
+                     .otherwise(F.lit(0.0)).alias("share"))).persist()
+    values = nodes.select(*k, "node", F.coalesce("leaf_value", F.lit(0.0)).alias("value"))
+    frontier = nodes.filter(F.col("node") == 0).select(*k, "node", F.lit(1.0).alias("weight")).persist()
+    kept = [frontier, steps]
+    stopped = None
+    try:
+        for _ in range(max_depth + 1):
+            here = (frontier.join(steps.select(*k, F.col("parent").alias("node")).distinct(),
+                                  [*k, "node"], "left_anti")
+                    .join(values, [*k, "node"]).select(*k, (F.col("weight") * F.col("value")).alias("e")))
+            stopped = here if stopped is None else stopped.unionByName(here)
+            frontier = (frontier.join(steps.withColumnRenamed("parent", "node"), [*k, "node"])
+                        .select(*k, F.col("child").alias("node"),
+                                (F.col("weight") * F.col("share")).alias("weight"))).persist()
+            kept.append(frontier)
+            if frontier.isEmpty():
+                break
+        else:
+            raise ValueError(f"a tree is deeper than {max_depth} levels or is not a tree")
+        per_tree = stopped.groupBy(*k).agg(F.sum("e").alias("e"))
+        trees = nodes.select(*k).distinct()
+        out = (trees.join(per_tree, k, "left")
+               .groupBy("model").agg(F.count(F.lit(1)).alias("trees"),
+                                     F.coalesce(F.sum("e"), F.lit(0.0)).alias("base_value")))
+        out = out.withColumn("base_score", 1.0 / (1.0 + F.exp(-F.col("base_value"))))
+        # Written once to the shared folder, so the cached levels can be released.
+        from ledgerlens.sources.tables import materialize
+        return materialize(out.select("model", "trees", "base_value", "base_score"), "base_values")
+    finally:
+        for df in kept:
+            df.unpersist()

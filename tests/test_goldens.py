@@ -231,9 +231,9 @@ def test_tree_shap_random_trees_match_brute_force():
         assert np.allclose(model.base_value + att.sum(axis=1), trees.margins(model, X))
 
 
-def test_incomplete_nodes_stop_the_row_there():
+def _incomplete_model_rows():
     # Made-up model of two trees; each has one node short of what routing needs.
-    rows = [
+    return [
         # Tree 0: the root's right child lacks its feature, so rows stop there and collect 0.
         dict(tree=0, node=0, feature="x0", threshold=1.0, left_child=1, right_child=2, missing_left=True,
              leaf_value=None, cover=10.0),
@@ -253,6 +253,10 @@ def test_incomplete_nodes_stop_the_row_there():
         dict(tree=1, node=2, feature=None, threshold=None, left_child=None, right_child=None,
              missing_left=None, leaf_value=None, cover=5.0),
     ]
+
+
+def test_incomplete_nodes_stop_the_row_there():
+    rows = _incomplete_model_rows()
     model = trees.compile_model(pd.DataFrame(rows), ["x0", "x1"])
     X = np.array([[0.0, -1.0], [5.0, 1.0], [np.nan, np.nan], [1.0, 0.0]])
     assert np.allclose(trees.margins(model, X), [0.5 - 1.0, 0.0, 0.5, 0.5 - 1.0])
@@ -271,3 +275,14 @@ def test_split_on_a_feature_outside_the_set_is_an_error():
                  missing_left=None, leaf_value=2.0, cover=1.0)]
     with pytest.raises(ValueError, match="not a feature of its set"):
         trees.compile_model(pd.DataFrame(rows), ["x0"])
+
+
+def test_base_values_count_only_reachable_stops(spark):
+    rows = [dict(r, model="m") for r in _incomplete_model_rows()]
+    schema = ("tree int, node int, feature string, threshold double, left_child int, right_child int, "
+              "missing_left boolean, leaf_value double, cover double, model string")
+    nodes = spark.createDataFrame([tuple(r[c.split()[0]] for c in schema.split(", ")) for r in rows], schema)
+    got = trees.base_values(nodes).collect()
+    assert len(got) == 1 and got[0].trees == 2
+    assert _close(got[0].base_value, trees.compile_model(pd.DataFrame(rows), ["x0", "x1"]).base_value, 1e-12)
+    assert _close(got[0].base_value, 0.2 - 0.5, 1e-12)
