@@ -1,6 +1,7 @@
 """Defect counts of a raw delivery and of its enriched panel.
 
-All raw checks are one aggregate over the delivery plus two grouped counts;
+All raw checks are one aggregate over the delivery plus one grouped count by
+key, delivery time and row hash, which both repeat checks share;
 the enriched checks are one grouped count and one aggregate. Some defects are
 fatal for the enrichment job: absent columns, NULL keys, repeated keys after
 the merge and non-finite computed ratios.
@@ -39,9 +40,13 @@ def validation_report(delivery: DataFrame, enriched: DataFrame, stored_columns:
         F.count_if(F.col(e).isNull() | F.col(p).isNull()).alias("null_keys"),
         nan_cells.alias("nan_cells"), inf_cells.alias("infinite_cells"),
         F.lit(missing).alias("missing_columns"))
-    repeats = (delivery.groupBy(*delivery.columns).count()
-               .agg((F.sum("count") - F.count(F.lit(1))).alias("exact_repeats")))
-    restated = (delivery.groupBy(e, p).agg(F.count_distinct(v).alias("nv"))
+    # Distinct rows per delivered version: rows equal in key and delivery time are
+    # copies, so the key, the time and a 64-bit hash of the whole row tell rows
+    # apart while the shuffle carries five columns instead of every column.
+    versions = (delivery.groupBy(e, p, v, F.xxhash64(*delivery.columns).alias("row_hash__"))
+                .agg(F.count(F.lit(1)).alias("copies")))
+    repeats = versions.agg((F.sum("copies") - F.count(F.lit(1))).alias("exact_repeats"))
+    restated = (versions.groupBy(e, p).agg(F.count_distinct(v).alias("nv"))
                 .agg(F.count_if(F.col("nv") > 1).alias("restated_keys")))
     dup = (enriched.groupBy(e, p).count()
            .agg(F.count_if(F.col("count") > 1).alias("duplicate_keys")))

@@ -286,3 +286,23 @@ def test_base_values_count_only_reachable_stops(spark):
     assert len(got) == 1 and got[0].trees == 2
     assert _close(got[0].base_value, trees.compile_model(pd.DataFrame(rows), ["x0", "x1"]).base_value, 1e-12)
     assert _close(got[0].base_value, 0.2 - 0.5, 1e-12)
+
+
+def test_validation_counts_repeats_and_restatements(spark):
+    import datetime as dt
+    from ledgerlens.operators import validation
+    schema = firm_years_schema()
+    t1, t2 = dt.datetime(2001, 3, 1), dt.datetime(2002, 3, 1)
+
+    def row(gvkey, fyear, loaded_at, at):
+        d = {"gvkey": gvkey, "fyear": fyear, "misstate": 0, "loaded_at": loaded_at, "at": at}
+        return tuple(d.get(f.name) for f in schema.fields)
+
+    # Made-up delivery: one row sent three times, a restated firm-year, a row without a year.
+    rows = [row(1, 2000, t1, 10.0)] * 3 + [row(1, 2001, t1, 5.0), row(1, 2001, t2, 6.0),
+                                           row(2, 2000, t1, float("nan")), row(3, None, t1, 1.0)]
+    delivery = spark.createDataFrame(rows, schema)
+    got = {r.check: r.violations for r in
+           validation.validation_report(delivery, delivery.limit(0), [f.name for f in schema.fields]).collect()}
+    assert got["exact_repeats"] == 2 and got["restated_keys"] == 1
+    assert got["null_keys"] == 1 and got["nan_cells"] == 1 and got["missing_columns"] == 0
