@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import smallest_reachable
-from ledgerlens.llm.tables import Scratch, pick
+from ledgerlens.llm.tables import BROADCAST_IDS, Scratch
 from ledgerlens.llm.words import WordHasher, mix, slices
 
 #: N-grams whose frequency every task knows; all others count as rare.
@@ -258,9 +258,8 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     entries = (sets.join(equal.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
                .select("doc_id", "size", F.posexplode("prefix").alias("place", "gram")).withColumn("place", F.col("place").cast("long")))
     groups = scratch.keep(comparisons(scratch.keep(meeting_lists(entries, percent), "lists"), percent), "groups")
-    picked = scratch.keep(groups.select("doc_id").distinct(), "picked")
-    texts = pick(docs.select("doc_id", "text"), picked, keep=True)
-    links = verify(texts.join(groups, "doc_id"), words, percent)
+    sent = F.broadcast(groups) if groups.count() <= BROADCAST_IDS else groups
+    links = verify(docs.select("doc_id", "text").join(sent, "doc_id"), words, percent)
     found = scratch.keep(smallest_reachable(links, scratch), "components")
     named = scratch.keep(equal.join(found, F.col("rep") == F.col("node"), "left")
                          .select("key1", "key2", F.col("size").alias("_size"), F.coalesce("component", "rep").alias("component_id")), "named")
