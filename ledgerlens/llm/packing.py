@@ -23,20 +23,20 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from ledgerlens.llm.words import WordHasher, slices, text_bytes
+from ledgerlens.llm.words import WordHasher, text_bytes
 
 SEQUENCE_TOKENS = 4096
 SENTENCE_CUT, INNER_CUT = 8.0, 64.0
 #: Tokens gathered before their cuts are settled; bounds a task's memory.
 BLOCK_SEQUENCES = 256
-#: Texts of about this many bytes are encoded together.
-BATCH_BYTES = 32 << 20
+#: Words whose ids a task remembers.
+KNOWN_WORDS = 2_000_000
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
 class WordTokenizer:
-    """Token ids of whole texts, encoding each distinct word of a batch once.
+    """Token ids of whole texts, encoding each distinct word of a task once.
 
     For tokenizers that treat white space as a border and drop it, part letters from
     sentence marks and end each word with a marked token, so that a text's ids are those of
@@ -56,45 +56,57 @@ class WordTokenizer:
         self.word_end, self.sentence_end = np.zeros((2, max(vocabulary.values()) + 1), bool)
         self.word_end[[i for token, i in vocabulary.items() if token.endswith(self.WORD_END)]] = True
         self.sentence_end[[i for token, i in vocabulary.items() if token.removesuffix(self.WORD_END).endswith((".", "!", "?"))]] = True
+        self.clear()
 
-    def _encode(self, words: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def _encode(self, lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all lines on end, and how many each has."""
+        ids, size = [np.zeros(0, np.uint32)], []
+        for few in itertools.batched(lines, 500):  # the library's results are far larger than the ids
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(few, add_special_tokens=False)]
+            ids.append(np.fromiter(itertools.chain.from_iterable(found), np.uint32))
+            size += map(len, found)
+        return np.concatenate(ids), np.array(size, np.int64)
 
     def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words on end, and how many each has."""
         plain = np.fromiter((bool(self.PLAIN.fullmatch(w)) for w in words), bool, len(words))
         joined = [w for w, is_plain in zip(words, plain) if is_plain]
-        lines = self._encode([" ".join(joined[i:i + 50]) for i in range(0, len(joined), 50)])
-        ids = np.fromiter(itertools.chain.from_iterable(lines), np.uint32)
-        others = self._encode([w for w, is_plain in zip(words, plain) if not is_plain])
+        ids, _ = self._encode([" ".join(few) for few in itertools.batched(joined, 50)])
+        others, other_size = self._encode([w for w, is_plain in zip(words, plain) if not is_plain])
         size = np.zeros(len(words), np.int64)
         size[plain] = np.diff(np.flatnonzero(self.word_end[ids]), prepend=-1)
-        size[~plain] = [len(x) for x in others]
-        every = np.empty(int(size.sum()), np.uint32)
-        from_plain = np.repeat(plain, size)
-        every[from_plain] = ids
-        every[~from_plain] = np.fromiter(itertools.chain.from_iterable(others), np.uint32)
+        size[~plain] = other_size
+        every, from_plain = np.empty(int(size.sum()), np.uint32), np.repeat(plain, size)
+        every[from_plain], every[~from_plain] = ids, others
         return every, size
 
+    def clear(self) -> None:
+        self.known, self.ids = pd.Index(np.zeros(0, np.uint64)), np.zeros(0, np.uint32)
+        self.start, self.size = np.zeros((2, 0), np.int64)
+
+    def _learn(self, fresh: np.ndarray, words: list[str]) -> None:
+        """Adds the ids of words not met before."""
+        ids, size = self._word_ids(words)
+        self.start = np.append(self.start, len(self.ids) + np.cumsum(size) - size)
+        self.ids, self.size = np.append(self.ids, ids), np.append(self.size, size)
+        self.known = pd.Index(np.append(self.known.to_numpy(), fresh))
+
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
         """One array of ids per text; null counts as empty."""
+        if len(self.known) > KNOWN_WORDS:
+            self.clear()
         data, at = text_bytes(column)
-        parts = list(self.hasher.segments(column))
-        hashes = np.concatenate([p[2] for p in parts] or [np.zeros(0, np.uint64)])
-        begin = np.concatenate([p[4] + at[p[0]] for p in parts] or [np.zeros(0, np.int64)])
-        stop = np.concatenate([p[5] + at[p[0]] for p in parts] or [np.zeros(0, np.int64)])
-        word, distinct = pd.factorize(hashes)
-        example = np.zeros(len(distinct), np.int64)
-        example[word[::-1]] = np.arange(len(word))[::-1]
-        raw = data.tobytes()
-        ids, size = self._word_ids([raw[a:b].decode() for a, b in zip(begin[example].tolist(), stop[example].tolist())])
-        start, done = np.cumsum(size) - size, 0
-        for row, end, found, before, *_ in parts:
-            own = word[done:done + len(found)]
-            done += len(found)
-            length = size[own]
+        for row, _, hashes, before, begin, stop in self.hasher.segments(column):
+            place = self.known.get_indexer(hashes)
+            missing = np.flatnonzero(place < 0)
+            if len(missing):
+                fresh, example = np.unique(hashes[missing], return_index=True)
+                example = missing[example]
+                self._learn(fresh, [data[a:b].tobytes().decode() for a, b in zip(at[row] + begin[example], at[row] + stop[example])])
+                place = self.known.get_indexer(hashes)
+            length = self.size[place]
             total = np.concatenate([[0], np.cumsum(length)])
-            every = ids[np.repeat(start[own] - total[:-1], length) + np.arange(total[-1])]
+            every = self.ids[np.repeat(self.start[place] - total[:-1], length) + np.arange(total[-1])]
             for a, b in itertools.pairwise(total[before].tolist()):
                 yield every[a:b]
 
@@ -209,11 +221,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, length
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*pieces), schema)], schema=schema)
 
         for rows in batches:
-            for part in slices(rows, "text", BATCH_BYTES):
-                for doc_id, ids in zip(part.column(0).to_pylist(), tokenizer.encode(part.column(1))):
-                    packer.add(doc_id, np.append(ids, np.uint32(end_id)), np.flatnonzero(tokenizer.sentence_end[ids]) + 1)
-                    if packer.waiting >= BLOCK_SEQUENCES * length and (pieces := packer.settle(last=False)):
-                        yield batch(pieces)
+            for doc_id, ids in zip(rows.column(0).to_pylist(), tokenizer.encode(rows.column(1))):
+                packer.add(doc_id, np.append(ids, np.uint32(end_id)), np.flatnonzero(tokenizer.sentence_end[ids]) + 1)
+                if packer.waiting >= BLOCK_SEQUENCES * length and (pieces := packer.settle(last=False)):
+                    yield batch(pieces)
         if pieces := packer.settle(last=True):
             yield batch(pieces)
 
