@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.tables import Scratch, pick
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: State on disk, without space reserved ahead for each of its many partitions.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -45,8 +48,9 @@ class DedupState:
         self.spark, self.checkpoint, self.updates = spark, f"{root}/state", f"{root}/updates"
 
     def advance(self, feed: str, schema, files_per_batch: int = 1 << 20) -> None:
-        before = self.spark.conf.get(PROVIDER, None)
-        self.spark.conf.set(PROVIDER, ROCKSDB)
+        before = {name: self.spark.conf.get(name, None) for name in STATE_SETTINGS}
+        for name, value in STATE_SETTINGS.items():
+            self.spark.conf.set(name, value)
         try:
             stream = (self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(feed)
                       .groupBy("digest").agg(F.min("doc_id").alias("keep_id"),
@@ -54,10 +58,11 @@ class DedupState:
             (stream.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint)
              .trigger(availableNow=True).foreachBatch(self._write).start().awaitTermination())
         finally:
-            if before is None:
-                self.spark.conf.unset(PROVIDER)
-            else:
-                self.spark.conf.set(PROVIDER, before)
+            for name, value in before.items():
+                if value is None:
+                    self.spark.conf.unset(name)
+                else:
+                    self.spark.conf.set(name, value)
 
     def _write(self, changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{self.updates}/batch={batch}")
