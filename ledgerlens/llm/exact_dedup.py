@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.tables import Scratch, pick
+from ledgerlens.llm.tables import BROADCAST_ROWS, Scratch, pick
 
 #: State on disk, without space reserved ahead for each of its many partitions.
 STATE_SETTINGS = {
@@ -90,8 +90,9 @@ def exact_duplicates(docs: DataFrame, digest=sha256) -> DataFrame:
     state.advance(scratch.path("fingerprints"), seen.schema)
     if not seen.take(1):
         return seen.select("doc_id", "digest", F.col("doc_id").alias("keep_id"), F.lit(0).cast("long").alias("group_size"))
-    hits = state.groups().filter("copies > 1").select("digest", "keep_id", "copies")
-    found = scratch.keep(seen.select("doc_id", "digest").join(hits, "digest"), "hits")
+    groups = scratch.keep(state.groups().filter("copies > 1").select("digest", "keep_id", "copies"), "groups")
+    sent = F.broadcast(groups) if groups.count() <= BROADCAST_ROWS else groups  # a join can split a large group's rows
+    found = scratch.keep(seen.select("doc_id", "digest").join(sent, "digest"), "hits")
     texts = (pick(docs.select("doc_id", "text"), found.select("doc_id"), keep=True).withColumn("text", normalised(F.col("text")))
              .withColumn("digest", digest(F.col("text"))))
     clashing = scratch.keep(texts.groupBy("digest").agg(F.min("text").alias("low"), F.max("text").alias("high"))
