@@ -182,14 +182,15 @@ def _cell_counts(rows: DataFrame, features, cond, sets, name: str = "n") -> Data
     """(feature_set, split, feature, n) for train and test plus a '*' total per split."""
     agg = (rows.filter(F.col("split").isin("train", "test")).groupBy("split")
            .agg(*[F.count_if(cond(f)).alias(f"c__{i}") for i, f in enumerate(features)]))
+    spark = rows.sparkSession
+    splits = spark.createDataFrame([("train", 0), ("test", 1)], "split string, sp__ int")
+    agg = splits.select("split").join(agg, "split", "left").fillna(0)  # a split without rows counts 0
     long = agg.select("split", F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f"c__{i}").cast("long").alias(name))
         for i, f in enumerate(features)])).alias("r")).select("split", "r.*")
     per_set = _with_sets(long, sets)
     totals = (per_set.groupBy("feature_set", "split").agg(F.sum(name).cast("long").alias(name))
               .withColumn("feature", F.lit("*")).withColumn("pos__", F.lit(1 << 30)))
-    spark = rows.sparkSession
-    splits = spark.createDataFrame([("train", 0), ("test", 1)], "split string, sp__ int")
     return (per_set.unionByName(totals).join(F.broadcast(splits), "split")
             .orderBy("feature_set", "sp__", "pos__").select("feature_set", "split", "feature", name))
 

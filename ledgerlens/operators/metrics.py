@@ -9,11 +9,14 @@ are the group totals.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import predict_label
 from ledgerlens.functions.ranking import running_sums, value_counts
+from ledgerlens.schema import PanelSpec
 
 
 def threshold_table(scored: DataFrame, by=("model",), label: str = "misstate",
@@ -46,7 +49,7 @@ def average_precision(table: DataFrame, by=("model",)) -> DataFrame:
     g = list(by)
     agg = table.groupBy(*g).agg(
         F.first("tot_p").alias("tp__"),
-        F.sum((F.col("pos") / F.col("tot_p")) * (F.col("tp") / (F.col("tp") + F.col("fp")))).alias("ap"))
+        F.sum(F.try_divide("pos", "tot_p") * (F.col("tp") / (F.col("tp") + F.col("fp")))).alias("ap"))
     return agg.select(*g, F.when(F.col("tp__") > 0, F.col("ap")).alias("avg_precision"))
 
 
@@ -113,6 +116,44 @@ def score_diagnostics(scored: DataFrame, auc: DataFrame, by=("model",), threshol
                     (F.col("predicted_pos") == F.col("rows")).alias("all_positive")))
 
 
+class Evaluation(NamedTuple):
+    """Metrics per model, and the points of both curves."""
+
+    summary: DataFrame
+    roc: DataFrame
+    pr: DataFrame
+
+
+def evaluate(scored: DataFrame, table: DataFrame, label: str = "misstate", threshold: float = 0.5,
+             leak_auc: float = 0.95, score: str = "score") -> Evaluation:
+    """Everything about each model's test scores, from one threshold table."""
+    counts = scored.groupBy("model").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col(label) == 1).alias("positives"),
+        F.coalesce(F.sum(predict_label(score, threshold)), F.lit(0)).alias("predicted"))
+    summary = (counts.join(roc_auc(table).select("model", "roc_auc"), "model", "left")
+               .join(average_precision(table), "model", "left")
+               .select("model", "rows", "positives", (F.col("positives") / F.col("rows")).alias("baseline"),
+                       "roc_auc", "avg_precision", (F.col("roc_auc") > leak_auc).alias("leak_warning"),
+                       (F.col("predicted") == 0).alias("all_negative"),
+                       (F.col("predicted") == F.col("rows")).alias("all_positive")))
+    return Evaluation(summary, roc_curve_points(table), pr_curve_points(table))
+
+
+def audit_shortlist(scored: DataFrame, k: int = 150, spec: PanelSpec = PanelSpec()) -> DataFrame:
+    """The k highest-scored rows of each model, with their misstated count and NDCG (null without positives)."""
+    e, p, y = spec.entity, spec.period, spec.label
+    order = Window.partitionBy("model").orderBy(F.desc("score"), e, p)
+    top = scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    gain = 1 / F.log2(F.col("rank") + 1)
+    found = top.groupBy("model").agg(F.count_if(F.col(y) == 1).alias("hits"),
+                                     F.coalesce(F.sum(F.when(F.col(y) == 1, gain)), F.lit(0.0)).alias("dcg"))
+    positives = scored.groupBy("model").agg(F.count_if(F.col(y) == 1).alias("p"))
+    best = F.aggregate(F.sequence(F.lit(1), F.least(F.lit(k), F.col("p")).cast("int")), F.lit(0.0),
+                       lambda total, rank: total + 1 / F.log2(rank + 1))
+    ndcg = found.join(positives, "model").select("model", "hits", F.when(F.col("p") > 0, F.col("dcg") / best).alias("ndcg"))
+    return top.join(F.broadcast(ndcg), "model").select("model", "rank", e, p, y, "score", "hits", "ndcg")
+
+
 def feature_set_lift(auc: DataFrame, ap: DataFrame, pairs: dict[str, tuple[str, str]],
                      min_gain: float = 0.01) -> DataFrame:
     """Per model family (A model, B model): B minus A in AUC and average precision."""

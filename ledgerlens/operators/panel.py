@@ -36,9 +36,8 @@ def collapse_versions(delivery: DataFrame, spec: PanelSpec = SPEC) -> DataFrame:
     # the partial (map-side) step already collapses them before the shuffle.
     return (delivery
             .groupBy(e, p)
-            .agg(F.max_by(F.struct(*payload), F.col(v)).alias("row__"),
-                 F.array_sort(F.collect_set(v)).alias("versions"))
-            .select(e, p, *[F.col(f"row__.{c}").alias(c) for c in payload], "versions"))
+            .agg(*[F.max_by(c, v).alias(c) for c in payload],
+                 F.array_sort(F.collect_set(v)).alias("versions")))
 
 
 def merge_states(state: DataFrame, batch: DataFrame, spec: PanelSpec = SPEC) -> DataFrame:

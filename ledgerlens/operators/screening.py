@@ -159,52 +159,39 @@ def class_box_stats(panel: DataFrame, features=FORENSIC_FEATURES, spec: PanelSpe
                     "whisker_hi", "outliers"))
 
 
-DENSITY_EXACT_LIMIT = 200_000
-
-
 def class_density(panel: DataFrame, features=FORENSIC_FEATURES, points: int = 1000,
                   spec: PanelSpec = SPEC) -> DataFrame:
-    """Gaussian kernel density per feature and class on a grid of ``points`` x values.
+    """Gaussian kernel density per feature and class on a grid of ``points`` x values, exact at any size.
 
-    Values are first reduced to counts per distinct clipped value. A class
-    with more distinct values than DENSITY_EXACT_LIMIT is pre-binned to that
-    many equal-width bins (the density then carries the binning error); below
-    it the density is exact. Each (feature, class) then evaluates its grid in
-    one vectorized task.
+    Each task adds the kernels of its own clipped values at every grid point, and
+    the tasks' sums are added up per point, so no class is gathered in one place.
     """
     clipped, _ = clipped_by_class(panel, features, spec)
     stats = clipped.groupBy("feature", "label").agg(
-        F.count(F.lit(1)).alias("n"), F.stddev_samp("value").alias("s"),
-        F.min("value").alias("vmin"), F.max("value").alias("vmax"),
-        F.approx_count_distinct("value").alias("nd"))
-    stats = stats.filter((F.col("n") >= 2) & (F.col("s") > 0))
-    with_stats = clipped.join(F.broadcast(stats), ["feature", "label"])
-    width = (F.col("vmax") - F.col("vmin")) / DENSITY_EXACT_LIMIT
-    binned = F.when(F.col("nd") > DENSITY_EXACT_LIMIT,
-                    F.col("vmin") + (F.floor((F.col("value") - F.col("vmin")) / width) + 0.5) * width
-                    ).otherwise(F.col("value"))
-    counts = (with_stats.withColumn("v", binned)
-              .groupBy("feature", "label", "n", "s", "vmin", "vmax", "v")
-              .agg(F.count(F.lit(1)).alias("c")))
-
-    def density(pdf: pd.DataFrame) -> pd.DataFrame:
-        n = float(pdf["n"].iloc[0])
-        s = float(pdf["s"].iloc[0])
-        lo, hi = float(pdf["vmin"].iloc[0]), float(pdf["vmax"].iloc[0])
-        h = s * n ** (-0.2)
-        span = hi - lo
-        xs = np.linspace(lo - span / 2.0, hi + span / 2.0, points)
-        v = pdf["v"].to_numpy(dtype=float)
-        c = pdf["c"].to_numpy(dtype=float)
-        dens = np.empty(points)
-        for start in range(0, points, 100):
-            z = (xs[start:start + 100, None] - v[None, :]) / h
-            dens[start:start + 100] = (np.exp(-0.5 * z * z) @ c) / (n * h * math.sqrt(2 * math.pi))
-        return pd.DataFrame({"feature": pdf["feature"].iloc[0], "label": int(pdf["label"].iloc[0]),
-                             "point": np.arange(points, dtype=np.int32), "x": xs, "density": dens})
-
-    return counts.groupBy("feature", "label").applyInPandas(
-        density, "feature string, label int, point int, x double, density double")
+        F.count(F.lit(1)).cast("double").alias("n"), F.stddev_samp("value").alias("s"),
+        F.min("value").alias("vmin"), F.max("value").alias("vmax"))
+    stats = stats.filter((F.col("n") >= 2) & (F.col("s") > 0)).withColumn("h", F.col("s") * F.pow("n", F.lit(-0.2)))
+    counts = (clipped.groupBy("feature", "label", "value").agg(F.count(F.lit(1)).cast("double").alias("c"))
+              .join(F.broadcast(stats), ["feature", "label"]))
+
+    def grid(lo: float, hi: float) -> np.ndarray:
+        return np.linspace(lo - (hi - lo) / 2.0, hi + (hi - lo) / 2.0, points)
+
+    def kernels(batches):
+        sums: dict[tuple, np.ndarray] = {}
+        for pdf in batches:
+            for key, own in pdf.groupby(["feature", "label", "vmin", "vmax", "h", "n"]):
+                x, total = grid(key[2], key[3]), sums.setdefault(key, np.zeros(points))
+                for start in range(0, len(own), 2000):
+                    part = own.iloc[start:start + 2000]
+                    z = (x[:, None] - part["value"].to_numpy()) / key[4]
+                    total += np.exp(-0.5 * z * z) @ part["c"].to_numpy()
+        for (feature, label, lo, hi, h, n), total in sums.items():
+            yield pd.DataFrame({"feature": feature, "label": int(label), "point": np.arange(points, dtype=np.int32),
+                                "x": grid(lo, hi), "part": total / (n * h * math.sqrt(2 * math.pi))})
+
+    return (counts.mapInPandas(kernels, "feature string, label int, point int, x double, part double")
+            .groupBy("feature", "label", "point").agg(F.first("x").alias("x"), F.sum("part").alias("density")))
 
 
 def ks_statistics(panel: DataFrame, features=FORENSIC_FEATURES, spec: PanelSpec = SPEC) -> DataFrame:
@@ -232,8 +219,7 @@ def _add_pvalues(stats: DataFrame) -> DataFrame:
             pdf["ks_p"] = pdf["ks_p"].astype("float64")
             yield pdf
     schema = stats.schema.add("ks_p", "double")
-    n = max(1, stats.rdd.getNumPartitions())
-    return stats.repartition(n, "feature").mapInPandas(fn, schema)
+    return stats.repartition("feature").mapInPandas(fn, schema)
 
 
 def class_ks_tests(panel: DataFrame, features=FORENSIC_FEATURES, spec: PanelSpec = SPEC) -> DataFrame:

@@ -3,13 +3,13 @@
 Rows are tagged train, buffer, test or rest by fiscal year. A firm misstated
 in a test year would teach the model the test answer through its earlier
 misstated years, so those train labels are reset to 0 (by firm, not by
-release). Test labels never change. The reset is a join of the panel to the
-distinct firms with a misstated test row: a small key set at any scale.
+release). Test labels never change. The reset looks over each firm's rows,
+which the panel's lags already bring together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import share
@@ -53,18 +53,12 @@ def serial_overlap(assigned: DataFrame, spec: PanelSpec = SPEC) -> DataFrame:
             .filter(F.col("train_years").isNotNull() & F.col("test_years").isNotNull()))
 
 
-def test_positive_firms(assigned: DataFrame, spec: PanelSpec = SPEC) -> DataFrame:
-    return (assigned.filter((F.col("split") == "test") & (F.col(spec.label) == 1))
-            .select(spec.entity).distinct())
-
-
 def reset_serial_labels(assigned: DataFrame, spec: PanelSpec = SPEC) -> DataFrame:
     """Adds raw_misstate and was_reset; train labels of test-misstated firms become 0."""
     e, y = spec.entity, spec.label
-    flagged = test_positive_firms(assigned, spec).withColumn("test_pos__", F.lit(True))
-    joined = assigned.join(flagged, e, "left")
-    reset = ((F.col("split") == "train") & (F.col(y) == 1) & F.col("test_pos__").isNotNull())
-    return (joined.withColumn("raw_misstate", F.col(y))
+    in_test = F.bool_or((F.col("split") == "test") & (F.col(y) == 1)).over(Window.partitionBy(e))
+    reset = (F.col("split") == "train") & (F.col(y) == 1) & F.col("test_pos__")
+    return (assigned.withColumn("test_pos__", in_test).withColumn("raw_misstate", F.col(y))
             .withColumn("was_reset", F.coalesce(reset, F.lit(False)))
             .withColumn(y, F.when(F.col("was_reset"), F.lit(0)).otherwise(F.col(y)))
             .drop("test_pos__"))

@@ -16,7 +16,7 @@ from ledgerlens.operators import panel as panel_ops
 from ledgerlens.operators.validation import assert_no_fatal, validation_report
 from ledgerlens.plans import queries as q
 from ledgerlens.schema import COMPUTED_RATIOS, PANEL_COLUMNS, PanelSpec, SplitSpec
-from ledgerlens.sources.tables import (file_columns, fresh_path, read_firm_years, table_path,
+from ledgerlens.sources.tables import (file_columns, fresh_path, materialize, read_firm_years, table_path,
                                        write_text)
 from ledgerlens.streaming import incremental
 
@@ -163,6 +163,16 @@ def train_and_compare(spark: SparkSession, data_dir: str, rounds: int = 300, bag
 # Explanation of the saved set-B boosted model
 
 
+def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics and warnings of each saved model's test scores; writes the points of both curves beside."""
+    out = fresh_path(spark, "evaluation")
+    scored = q._scored(spark, data_dir)
+    found = metrics.evaluate(scored, materialize(metrics.threshold_table(scored), "thresholds"))
+    found.roc.write.parquet(f"{out}/roc_curve")
+    found.pr.write.parquet(f"{out}/pr_curve")
+    return found.summary
+
+
 def explain_saved_model(spark: SparkSession, data_dir: str, model_name: str = "boosted_b",
                         tolerance: float = 1e-9) -> DataFrame:
     """Rechecks the saved model's AUC, attributes every test score and writes the explanations."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import panel as panel_ops
 from ledgerlens.operators import profiling, ratios, split, validation
 from ledgerlens.schema import (COMPUTED_RATIOS, PANEL_COLUMNS, RAW_ITEMS, PanelSpec)
-from ledgerlens.sources.tables import (catalog_features, file_columns, read_feature_catalog,
+from ledgerlens.sources.tables import (catalog_features, file_columns, folder_state, read_feature_catalog,
                                        read_firm_years, table_path)
 
 SPEC = PanelSpec()
@@ -85,8 +85,8 @@ def feature_matrix(spark: SparkSession, data_dir: str, feature_set: str = "B") -
 # Split
 
 
-def _assigned(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
-    return split.assign_split(enriched(spark, data_dir, ["gvkey", "fyear", "misstate", *extra]))
+def _assigned(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split.assign_split(current(spark, data_dir, ["misstate"]).select("gvkey", "fyear", "misstate"))
 
 
 def assign_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def serial_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = split.temporal_split(enriched(spark, data_dir, ["gvkey", "fyear", "misstate"]))
+    rows = split.temporal_split(_assigned(spark, data_dir).drop("split"))
     return rows.select("gvkey", "fyear", "split", "raw_misstate", "misstate", "was_reset")
 
 
@@ -115,7 +115,7 @@ def reset_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = split.temporal_split(enriched(spark, data_dir, ["gvkey", "fyear", "misstate"]))
+    rows = split.temporal_split(_assigned(spark, data_dir).drop("split"))
     return split.split_audit(rows)
 
 
@@ -255,7 +255,8 @@ def clear_fitted() -> None:
 
 
 def _memo(spark: SparkSession, key, make):
-    k = (spark.sparkContext.applicationId, *key)
+    """One result per session and state of the data folder's files; key[1] is the folder."""
+    k = (spark.sparkContext.applicationId, folder_state(spark, key[1]), *key)
     if k not in _FITTED:
         _FITTED[k] = make()
     return _FITTED[k]
@@ -416,6 +417,11 @@ def score_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.score_diagnostics(scored, metrics.roc_auc(metrics.threshold_table(scored)))
 
 
+def audit_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 150 test firm-years each saved model sends to an auditor first."""
+    return metrics.audit_shortlist(_scored(spark, data_dir))
+
+
 def _auc_ap(spark, data_dir):
     t = _table(spark, data_dir)
     return metrics.roc_auc(t), metrics.average_precision(t)

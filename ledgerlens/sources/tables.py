@@ -99,9 +99,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared folder for job outputs: spark.checkpoint.dir, else the SQL warehouse."""
+    """The shared folder for job outputs: spark.checkpoint.dir, or the SQL warehouse where all runs on one machine."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
         root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError("name a shared folder for job outputs in spark.checkpoint.dir")
@@ -124,6 +124,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folder_state(spark: SparkSession, path: str) -> tuple:
+    """Name, size and time of each file under a folder; differs once any of them changes."""
+    fs, p = _fs(spark, path)
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under a folder; empty when it does not exist."""
     fs, p = _fs(spark, path)
