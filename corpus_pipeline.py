@@ -21,8 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    copies = exact_dedup.exact_duplicates(docs).filter("doc_id != keep_id")
-    return pick(docs, Scratch(spark, "exact-copies").keep(copies.select("doc_id"), "dropped"), keep=False)
+    return exact_dedup.distinct_texts(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -80,8 +80,9 @@ def exact_duplicates(docs: DataFrame, digest=sha256) -> DataFrame:
     Texts are equal when their normalised forms are identical; null counts as
     empty, and all empty texts are one group. The smallest doc_id of a group
     stays. Different texts with the same digest are told apart by comparing
-    them in full. Needs distinct, non-null ids. Other columns are ignored; an
-    empty table gives an empty result.
+    them in full. Repeated rows count each time. A row without an id never
+    names its group, unless no row of the group has one. Other columns are
+    ignored; an empty table gives an empty result.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "exact-dedup")
@@ -92,17 +93,35 @@ def exact_duplicates(docs: DataFrame, digest=sha256) -> DataFrame:
         return seen.select("doc_id", "digest", F.col("doc_id").alias("keep_id"), F.lit(0).cast("long").alias("group_size"))
     groups = scratch.keep(state.groups().filter("copies > 1").select("digest", "keep_id", "copies"), "groups")
     sent = F.broadcast(groups) if groups.count() <= BROADCAST_ROWS else groups  # a join can split a large group's rows
-    found = scratch.keep(seen.select("doc_id", "digest").join(sent, "digest"), "hits")
-    texts = (pick(docs.select("doc_id", "text"), found.select("doc_id"), keep=True).withColumn("text", normalised(F.col("text")))
+    named = (seen.join(sent, "digest", "left")
+             .select("doc_id", "digest", F.when(F.col("copies").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
+                     F.coalesce("copies", F.lit(1)).cast("long").alias("group_size")))
+    hits = scratch.keep(named.filter("group_size > 1").select("doc_id"), "hits")
+    texts = (pick(docs.select("doc_id", "text"), hits, keep=True).withColumn("text", normalised(F.col("text")))
              .withColumn("digest", digest(F.col("text"))))
     clashing = scratch.keep(texts.groupBy("digest").agg(F.min("text").alias("low"), F.max("text").alias("high"))
                             .filter("low != high").select("digest"), "clashes")
-    groups = found.select("doc_id", "keep_id", F.col("copies").alias("group_size"))
-    if clashing.take(1):
-        same = texts.join(clashing, "digest", "left_semi")
-        split = same.groupBy("text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        groups = (found.join(clashing, "digest", "left_anti").select("doc_id", "keep_id", F.col("copies").alias("group_size"))
-                  .unionByName(same.join(split, "text").select("doc_id", "keep_id", "group_size")))
-    return (seen.join(groups, "doc_id", "left")
-            .select("doc_id", "digest", F.coalesce("keep_id", "doc_id").alias("keep_id"),
-                    F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size")))
+    if not clashing.take(1):
+        return named
+    same = texts.join(clashing, "digest", "left_semi")
+    split = same.groupBy("text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    return (named.join(clashing, "digest", "left_anti")
+            .unionByName(same.join(split, "text").select("doc_id", "digest", "keep_id", "group_size")))
+
+
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each distinct text, with all its columns: the row with the smallest doc_id.
+
+    Of rows equal in id and text, one stays. A row without an id stays only if no row with an id has its text.
+    Rows that share an id but not the text are judged each by its own text.
+    """
+    scratch = Scratch(docs.sparkSession, "distinct-texts")
+    found = scratch.keep(exact_duplicates(docs), "groups")
+    dropped = scratch.keep(found.filter("doc_id != keep_id").select("doc_id"), "dropped")
+    unclear = scratch.keep(found.groupBy("doc_id").count().filter("count > 1 OR doc_id IS NULL").select("doc_id"), "unclear")
+    if not unclear.take(1):
+        return pick(docs, dropped, keep=False)
+    staying = pick(found, unclear, keep=True).filter("doc_id <=> keep_id").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
+    judged = pick(docs, unclear, keep=True).withColumn("_compared", normalised(F.col("text")))
+    judged = judged.join(staying, (sha256(F.col("_compared")) == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    return pick(pick(docs, unclear, keep=False), dropped, keep=False).unionByName(judged.dropDuplicates(["_compared"]).drop("_compared"))

@@ -48,6 +48,9 @@ def with_lookup(df: DataFrame, lookup: DataFrame, key: str, rows: int) -> DataFr
 
 
 def pick(docs: DataFrame, ids: DataFrame, keep: bool) -> DataFrame:
-    """The documents whose doc_id is in ``ids`` (keep) or is not; texts are shuffled only if there are too many ids to broadcast."""
-    side = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    return docs.join(side, "doc_id", "left_semi" if keep else "left_anti")
+    """The documents whose doc_id is in ``ids`` (keep) or is not; texts are shuffled only if there are too many ids to broadcast.
+
+    A missing id matches a missing id.
+    """
+    side = (F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids).select(F.col("doc_id").alias("_picked"))
+    return docs.join(side, F.col("doc_id").eqNullSafe(F.col("_picked")), "left_semi" if keep else "left_anti")

@@ -64,6 +64,17 @@ def test_exact_copies_compare_whole_texts(spark, texts, digest):
     assert exact_dedup.exact_duplicates(table(spark, [])).count() == 0
 
 
+def test_one_row_of_each_text_stays(spark):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, "a"), (None, "a"), (None, "c"), (None, "c"), (3, "b "), (4, "b"), (5, None), (6, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("digest", F.lit("x"))
+    copies = exact_dedup.exact_duplicates(docs)
+    assert copies.count() == len(rows) and copies.filter("keep_id = 1 AND group_size = 4").count() == 4
+    kept = exact_dedup.distinct_texts(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id or 0, r.text) for r in kept.collect()), key=str) == [(0, "c"), (1, "a"), (1, "b"), (3, "b "), (5, None)]
+    assert exact_dedup.distinct_texts(docs.filter("doc_id > 1")).count() == 4
+
+
 def test_dedup_state_outlives_a_delivery(spark):
     root = fresh_path(spark, "dedup-test")
     for part in (["a", "b", "a"], ["a", "c"]):
