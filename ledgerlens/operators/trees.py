@@ -131,12 +131,8 @@ def _missing_left(r) -> bool:
     return bool(r.missing_left) if _present(r.missing_left) else False
 
 
-def compile_model(nodes: pd.DataFrame, features: list[str], name: str = "",
-                  with_shap: bool = True) -> CompiledModel:
-    """Compiles one model's node rows (pandas, bounded by model size) into path tables.
-
-    ``with_shap=False`` skips the attribution tables, for deep trees that are only scored.
-    """
+def compile_model(nodes: pd.DataFrame, features: list[str], name: str = "") -> CompiledModel:
+    """Compiles one model's node rows (pandas, bounded by model size) into path tables."""
     slot = {f: k for k, f in enumerate(features)}
     leaves = []
     n_trees = 0
@@ -187,7 +183,7 @@ def compile_model(nodes: pd.DataFrame, features: list[str], name: str = "",
                 c[f] = (lo, hi, nullok, z * frac)
                 stack.append((child, c, steps + ((at[nid], go_left, f),)))
     dmax = max([len(c) for _, c, _ in leaves] + [1])
-    if with_shap and dmax > MAX_PATH_FEATURES:
+    if dmax > MAX_PATH_FEATURES:
         raise ValueError(f"model {name}: a path tests {dmax} distinct features; limit {MAX_PATH_FEATURES}")
     L = len(leaves)
     value = np.zeros(L)
@@ -209,14 +205,11 @@ def compile_model(nodes: pd.DataFrame, features: list[str], name: str = "",
             feat[k, j], lo[k, j], hi[k, j], null_ok[k, j], z[k, j] = f, a, b, nk, zz
         for i, (node_at, go_left, f) in enumerate(steps):
             path_node[k, i], path_left[k, i], path_slot[k, i] = node_at, go_left, order[f]
-    if with_shap:
-        phi = np.zeros((L, 1 << dmax, dmax))
-        for d in np.unique(dlen):
-            idx = np.where(dlen == d)[0]
-            phi[idx] = _pattern_shapley(z[idx], int(d))
-        phi *= value[:, None, None]
-    else:
-        phi = np.zeros((0, 0, 0))
+    phi = np.zeros((L, 1 << dmax, dmax))
+    for d in np.unique(dlen):
+        idx = np.where(dlen == d)[0]
+        phi[idx] = _pattern_shapley(z[idx], int(d))
+    phi *= value[:, None, None]
     full = (1 << dlen) - 1
     base = float(np.sum(value * np.prod(np.where(feat >= 0, z, 1.0), axis=1)))
     return CompiledModel(name, list(features), n_trees, value, feat, lo, hi, null_ok, full, phi, base,
@@ -226,6 +219,28 @@ def compile_model(nodes: pd.DataFrame, features: list[str], name: str = "",
                          np.array(roots, dtype=np.int64), int(walk_depth), path_node, path_left, path_slot)
 
 
+def compile_walk(nodes: pd.DataFrame, features: list[str], name: str = "") -> CompiledModel:
+    """Compiles trees for scoring alone; each tree's nodes are complete and numbered from 0 without gaps."""
+    nodes = nodes.sort_values(["tree", "node"])
+    roots = np.flatnonzero(nodes["node"].to_numpy() == 0)
+    own = np.arange(len(nodes))
+    start = own - nodes["node"].to_numpy()
+    leaf = nodes["left_child"].isna().to_numpy()
+    left, right = (np.where(leaf, own, start + nodes[c].fillna(0).to_numpy(np.int64)) for c in ("left_child", "right_child"))
+    feat = pd.Index(features).get_indexer(nodes["feature"])
+    if (feat[~leaf] < 0).any():
+        raise ValueError(f"model {name} splits on a feature that is not of its set")
+    depth, level = 0, roots[~leaf[roots]]
+    while len(level):
+        level = np.concatenate([left[level], right[level]])
+        depth, level = depth + 1, level[~leaf[level]]
+    none = np.zeros((0, 1))
+    return CompiledModel(name, list(features), len(roots), none[:, 0], none, none, none, none, none[:, 0], none, float("nan"),
+                         np.where(leaf, 0, feat), nodes["threshold"].fillna(np.inf).to_numpy(float), left, right,
+                         nodes["missing_left"].eq(True).to_numpy(bool), nodes["leaf_value"].fillna(0.0).to_numpy(float),
+                         roots, depth, none, none, none)
+
+
 def _patterns(model: CompiledModel, X: np.ndarray) -> np.ndarray:
     """[B, L] bit pattern of satisfied path features for each row and leaf.
 

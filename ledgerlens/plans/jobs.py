@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,20 +90,40 @@ def _fit_one(spark, kind: str, feature_set: str, rows: DataFrame, feats, out: st
         model.write().overwrite().save(f"{path}/model")
         scored = models.score_boosted(model, test, feats, keep)
     else:
-        nodes = models.fit_balanced_bagging(train, feats, bags=bags, work_path=f"{path}/bags")
-        spark.createDataFrame(nodes.astype({"left_child": "Int64", "right_child": "Int64"})) \
-            .write.mode("overwrite").parquet(f"{path}/trees")
+        nodes = models.fit_balanced_bagging(train, feats, f"{path}/model", bags=bags)
         scored = models.score_bagging(nodes, test, feats, keep)
     cleaner.save(f"{path}/cleaning.json", spark)
     scored.write.mode("overwrite").parquet(f"{path}/scores")
     return spark.read.parquet(f"{path}/scores"), path
 
 
+def score_fitted(spark: SparkSession, path: str, kind: str, rows: DataFrame, keep) -> DataFrame:
+    """Scores rows with a learner saved in a model folder, cleaned by the statistics saved beside it."""
+    cleaner = cleaning.CleaningModel.load(f"{path}/cleaning.json", spark)
+    feats, cleaned = cleaner.stats.features, cleaner.transform(rows)
+    if kind == "boosted":
+        return models.score_boosted(GBTClassificationModel.load(f"{path}/model"), cleaned, feats, keep)
+    return models.score_bagging(models.bagging_nodes(spark, f"{path}/model", feats), cleaned, feats, keep)
+
+
+def explain_fitted(spark: SparkSession, path: str, rows: DataFrame, keep) -> tuple[DataFrame, float]:
+    """Attributions of a boosted model saved in a model folder, a row per input row and feature, and its base value.
+
+    Base value and attributions of a row add up to the log-odds of its score.
+    """
+    cleaner = cleaning.CleaningModel.load(f"{path}/cleaning.json", spark)
+    feats = cleaner.stats.features
+    nodes = models.boosted_nodes(spark, f"{path}/model", feats).withColumn("model", F.lit("boosted"))
+    compiled = trees.load_models(nodes, {"boosted": feats})["boosted"]
+    attributed = trees.attribute_rows(cleaner.transform(rows), compiled, keep)
+    return trees.long_attributions(attributed, feats, keep), compiled.base_value
+
+
 def fit_and_score(spark: SparkSession, data_dir: str, kind: str, rounds: int = 300, bags: int = 300,
                   sets=("A", "B")) -> DataFrame:
     """Fits one learner on each feature set and scores its test rows (fits run concurrently).
 
-    For boosted trees the saved model is reloaded and must reproduce the scores.
+    Each saved model is reloaded and must reproduce the scores.
     """
     out = fresh_path(spark, f"fit_{kind}")
     fsets = q.feature_sets(spark, data_dir)
@@ -111,18 +132,13 @@ def fit_and_score(spark: SparkSession, data_dir: str, kind: str, rounds: int = 3
         (lambda s=s: _fit_one(spark, kind, s, rows, fsets[s], out, rounds, bags)) for s in sets])
     parts = []
     for s, (scored, path) in zip(sets, results):
-        if kind == "boosted":
-            from pyspark.ml.classification import GBTClassificationModel
-            reloaded = GBTClassificationModel.load(f"{path}/model")
-            cleaner = cleaning.CleaningModel.load(f"{path}/cleaning.json", spark)
-            test = cleaner.transform(rows).filter(F.col("split") == "test")
-            again = models.score_boosted(reloaded, test, fsets[s], ["gvkey", "fyear"])
-            diff = (scored.join(again.withColumnRenamed("score", "again"), ["gvkey", "fyear"], "full")
-                    .agg(F.max(F.abs(F.col("score") - F.col("again"))).alias("d"),
-                         F.count_if(F.col("score").isNull() | F.col("again").isNull()).alias("m"))
-                    .collect()[0])
-            if diff["m"] or (diff["d"] or 0.0) > 0.0:
-                raise RuntimeError(f"the reloaded boosted model for set {s} scores differently")
+        again = score_fitted(spark, path, kind, rows.filter(F.col("split") == "test"), ["gvkey", "fyear"])
+        diff = (scored.join(again.withColumnRenamed("score", "again"), ["gvkey", "fyear"], "full")
+                .agg(F.max(F.abs(F.col("score") - F.col("again"))).alias("d"),
+                     F.count_if(F.col("score").isNull() | F.col("again").isNull()).alias("m"))
+                .collect()[0])
+        if diff["m"] or (diff["d"] or 0.0) > 0.0:
+            raise RuntimeError(f"the reloaded {kind} model for set {s} scores differently")
         parts.append(scored.select(F.lit(s).alias("feature_set"), "gvkey", "fyear", "misstate", "score"))
     out_df = parts[0]
     for p in parts[1:]:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
+from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import models
+from ledgerlens.operators import metrics, models
+from ledgerlens.plans import jobs
 from ledgerlens.plans import queries as q
+from ledgerlens.sources.tables import fresh_path
 
 
 @pytest.fixture(scope="module")
@@ -30,12 +35,37 @@ def test_boosted_scores_are_probabilities_and_repeatable(spark, cleaned, tmp_pat
     assert j.count() == test.count()
 
 
-def test_bagging_scores_mean_probability(spark, cleaned):
+def test_saved_bagging_gives_the_mean_of_its_trees(spark, cleaned, tmp_path):
     rows, feats = cleaned
-    train = rows.filter(F.col("split") == "train")
     test = rows.filter(F.col("split") == "test")
-    nodes = models.fit_balanced_bagging(train, feats, bags=4)
-    assert nodes["tree"].nunique() == 4
-    s = models.score_bagging(nodes, test, feats, ["gvkey", "fyear", "misstate"])
-    r = s.agg(F.min("score").alias("lo"), F.max("score").alias("hi"), F.count(F.lit(1)).alias("n")).collect()[0]
-    assert 0.0 <= r.lo <= r.hi <= 1.0 and r.n == test.count()
+    keep = ["gvkey", "fyear", "misstate"]
+    nodes = models.fit_balanced_bagging(rows.filter(F.col("split") == "train"), feats, str(tmp_path / "bagging"), bags=4)
+    assert nodes.select("tree").distinct().count() == 4
+    scores = {(r.gvkey, r.fyear): r.score for r in models.score_bagging(nodes, test, feats, keep).collect()}
+    vectors = models._vectors(test, feats, keep).persist()
+    by_trees = dict.fromkeys(scores, 0.0)
+    for b in range(4):
+        tree = DecisionTreeClassificationModel.load(str(tmp_path / "bagging" / f"tree={b}"))
+        for r in tree.transform(vectors).collect():
+            by_trees[r.gvkey, r.fyear] += r.probability[1] / 4
+    assert scores == pytest.approx(by_trees)
+    largest = max(r["count"] for r in nodes.groupBy("tree").count().collect())
+    parts = models.score_bagging(nodes, test, feats, keep, most_nodes=largest).collect()
+    assert {(r.gvkey, r.fyear): r.score for r in parts} == pytest.approx(scores)
+
+
+def test_fitted_models_learn_reload_and_explain(spark, sf001):
+    out = fresh_path(spark, "fitted")
+    feats = q.feature_sets(spark, sf001)["B"]
+    rows = jobs._split_table(spark, sf001, out, feats)
+    test = rows.filter(F.col("split") == "test")
+    for kind in ("boosted", "balanced_bagging"):
+        scored, path = jobs._fit_one(spark, kind, "B", rows, feats, out, rounds=10, bags=10)
+        again = jobs.score_fitted(spark, path, kind, test, ["gvkey", "fyear"])
+        assert {(r.gvkey, r.fyear): r.score for r in again.collect()} == {(r.gvkey, r.fyear): r.score for r in scored.collect()}
+        table = metrics.threshold_table(scored.withColumn("model", F.lit(kind)))
+        assert metrics.roc_auc(table).first()["roc_auc"] > 0.5
+        if kind == "boosted":
+            attributed, base = jobs.explain_fitted(spark, path, test, ["gvkey", "fyear"])
+            sums = {(r.gvkey, r.fyear): base + r.s for r in attributed.groupBy("gvkey", "fyear").agg(F.sum("shap").alias("s")).collect()}
+            assert sums == pytest.approx({(r.gvkey, r.fyear): math.log(r.score / (1 - r.score)) for r in scored.collect()}, abs=1e-8)
