@@ -512,8 +512,13 @@ def pick_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def local_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
-    long, _ = _long(spark, data_dir, "boosted_b")
-    return explain.local_explanation(pick_cases(spark, data_dir), long, _groups(spark, data_dir))
+    """Features of the two picked cases by attribution; only these rows are attributed."""
+    from ledgerlens.sources.tables import materialize
+    cases = materialize(pick_cases(spark, data_dir), "cases")
+    model = compiled_models(spark, data_dir, ("boosted_b",))["boosted_b"]
+    chosen = cleaned_test_rows(spark, data_dir, "B").join(F.broadcast(cases.select("gvkey", "fyear")), ["gvkey", "fyear"], "left_semi")
+    long = trees.long_attributions(trees.attribute_rows(chosen, model, ["gvkey", "fyear"]), model.features, ["gvkey", "fyear"])
+    return explain.local_explanation(cases, long, _groups(spark, data_dir))
 
 
 def active_signals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,16 @@
 """Incremental enrichment and scoring of a streamed firm-year delivery.
 
-Each micro-batch is upserted into the merge state (latest delivery per
-firm-year plus the delivery times seen). A late or restated row changes its
-own firm-year and the next kept row of the firm, whose lagged terms depend on
-it, so the ratios of every firm touched by the batch are recomputed from the
-state; other firms keep their rows. Batch b writes snapshot b, derived only
-from snapshot b - 1 and the batch, so a batch replayed after a restart
-rewrites the same snapshot: with the stream's own checkpoint this gives
-exactly-once results.
-
-Snapshots are full copies of the current tables. That is simple and exact,
-but costs a rewrite of the table per batch; a table format with MERGE (for
-example Delta Lake) is the production sink at large scale.
+Tables are kept in buckets of firms. Each micro-batch is merged into the state
+(latest delivery per firm-year plus the delivery times seen) of the buckets it
+touches, and only these buckets are written anew, with their ratios and scores;
+a firm's ratios depend on its own rows alone. Batch b derives its buckets from
+those before b and the batch, so a batch replayed after a restart rewrites the
+same ones: with the stream's own checkpoint this gives exactly-once results.
 """
 
 from __future__ import annotations
 
-from typing import Callable
+from typing import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,25 +18,59 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import panel as panel_ops
 from ledgerlens.operators import ratios
 from ledgerlens.schema import COMPUTED_RATIOS, PANEL_COLUMNS, PanelSpec, firm_years_schema
-from ledgerlens.sources.tables import list_children, path_exists
+from ledgerlens.sources.tables import list_children, remove_folder
 
 SPEC = PanelSpec()
-
-
-def _snap(root: str, table: str, batch: int) -> str:
-    return f"{root}/{table}/batch={batch:09d}"
-
-
-def latest_snapshot(spark: SparkSession, root: str, table: str, before: int | None = None) -> str | None:
-    """Path of the newest complete snapshot of a table, optionally older than a batch."""
-    done = []
-    for name in list_children(spark, f"{root}/{table}"):
-        if not name.startswith("batch="):
-            continue
-        b = int(name.split("=", 1)[1])
-        if (before is None or b < before) and path_exists(spark, f"{root}/{table}/{name}/_SUCCESS"):
-            done.append(b)
-    return _snap(root, table, max(done)) if done else None
+#: Buckets of firms; a large panel needs more, so that one bucket is quickly rewritten. Fixed for a root folder.
+BUCKETS = 64
+
+
+class BucketedTable:
+    """A table in folders by batch and bucket, of which the newest batch of each bucket counts."""
+
+    def __init__(self, root: str, name: str, buckets: int = BUCKETS, spec: PanelSpec = SPEC):
+        self.root, self.name, self.buckets, self.spec = root, name, buckets, spec
+        self.written: dict[str, list[str]] = {}  # folders of each bucket that this object wrote, oldest first
+
+    def bucket(self):
+        return F.pmod(F.xxhash64(self.spec.entity), F.lit(self.buckets)).cast("int")
+
+    def folders(self, spark: SparkSession, before: int | None = None) -> dict[str, str]:
+        """The current folder of each bucket, from complete batches, optionally older than one.
+
+        The state lists every bucket of a batch, so one without rows in this table hides its older rows.
+        """
+        newest: dict[str, str | None] = {}
+        for batch in list_children(spark, f"{self.root}/{self.name}"):
+            own = list_children(spark, f"{self.root}/{self.name}/{batch}")
+            if "_SUCCESS" in own and (before is None or int(batch.removeprefix("batch=")) < before):
+                newest |= {b: f"{self.root}/{self.name}/{batch}/{b}" if b in own else None
+                           for b in list_children(spark, f"{self.root}/state/{batch}") if b.startswith("bucket=")}
+        return {b: path for b, path in newest.items() if path}
+
+    def read(self, spark: SparkSession, buckets: Iterable[int] | None = None, before: int | None = None) -> DataFrame | None:
+        """The current rows of all or some buckets; None where there are none."""
+        found = self.folders(spark, before)
+        wanted = found if buckets is None else [f"bucket={b}" for b in buckets]
+        paths = [found[b] for b in wanted if b in found]
+        return spark.read.parquet(*paths) if paths else None
+
+    def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Replaces the buckets of ``rows`` and returns them as written."""
+        spark, path = rows.sparkSession, f"{self.root}/{self.name}/batch={batch:09d}"
+        (rows.withColumn("bucket", self.bucket()).repartition("bucket")
+         .write.mode("overwrite").partitionBy("bucket").parquet(path))
+        new = [b for b in list_children(spark, path) if b.startswith("bucket=")]
+        for b in new:
+            self.written.setdefault(b, []).append(f"{path}/{b}")
+        return spark.read.parquet(*[f"{path}/{b}" for b in new]) if new else spark.createDataFrame([], rows.schema)
+
+    def forget(self, spark: SparkSession) -> None:
+        """Removes what this object wrote and has replaced twice; a replay of the last batch needs the version before it."""
+        for b, paths in self.written.items():
+            for path in paths[:-2]:
+                remove_folder(spark, path)
+            self.written[b] = paths[-2:]
 
 
 def delivery_stream(spark: SparkSession, path_glob: str, files_per_batch: int = 1) -> DataFrame:
@@ -52,42 +80,34 @@ def delivery_stream(spark: SparkSession, path_glob: str, files_per_batch: int =
 
 
 class IncrementalEnrichment:
-    """foreachBatch handler keeping a merge state and an enriched panel per batch.
+    """foreachBatch handler keeping the merge state and the enriched panel.
 
-    ``on_enriched(spark, enriched_changed, batch_id)`` may follow each batch with
-    the recomputed rows of the touched firms (used to keep scores current).
+    ``on_enriched(spark, enriched, batch_id)`` may follow each batch with the
+    enriched rows of the buckets it touched (used to keep scores current).
     """
 
-    def __init__(self, root: str, spec: PanelSpec = SPEC,
+    def __init__(self, root: str, spec: PanelSpec = SPEC, buckets: int = BUCKETS,
                  on_enriched: Callable[[SparkSession, DataFrame, int], None] | None = None):
-        self.root, self.spec, self.on_enriched = root, spec, on_enriched
+        self.spec, self.on_enriched = spec, on_enriched
+        self.state, self.enriched = (BucketedTable(root, name, buckets, spec) for name in ("state", "enriched"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        e = self.spec.entity
-        prev_state = latest_snapshot(spark, self.root, "state", before=batch_id)
-        prev_enriched = latest_snapshot(spark, self.root, "enriched", before=batch_id)
-        incoming = panel_ops.collapse_versions(batch, self.spec)
-        if prev_state is None:
-            state = incoming
-        else:
-            state = panel_ops.merge_states(spark.read.parquet(prev_state), incoming, self.spec)
-        state_path = _snap(self.root, "state", batch_id)
-        state.write.mode("overwrite").parquet(state_path)
-        state = spark.read.parquet(state_path)
-        touched = batch.select(e).distinct()
-        current = panel_ops.finalize_state(state.join(touched, e, "left_semi"), self.spec)
+        touched = [r["b"] for r in batch.select(self.state.bucket().alias("b")).distinct().collect()]
+        if not touched:
+            return
+        state = panel_ops.collapse_versions(batch, self.spec)
+        before = self.state.read(spark, touched, before=batch_id)
+        if before is not None:
+            state = panel_ops.merge_states(before, state, self.spec)
+        current = panel_ops.finalize_state(self.state.write(state, batch_id), self.spec)
         base = [c for c in PANEL_COLUMNS if c in current.columns]
-        changed = ratios.add_forensic_ratios(current.select(*base, self.spec.version), self.spec)
-        if prev_enriched is None:
-            enriched = changed
-        else:
-            kept = spark.read.parquet(prev_enriched).join(touched, e, "left_anti")
-            enriched = kept.unionByName(changed.select(kept.columns))
-        enriched_path = _snap(self.root, "enriched", batch_id)
-        enriched.write.mode("overwrite").parquet(enriched_path)
+        enriched = self.enriched.write(
+            ratios.add_forensic_ratios(current.select(*base, self.spec.version), self.spec), batch_id)
         if self.on_enriched is not None:
-            self.on_enriched(spark, spark.read.parquet(enriched_path).join(touched, e, "left_semi"), batch_id)
+            self.on_enriched(spark, enriched, batch_id)
+        self.state.forget(spark)
+        self.enriched.forget(spark)
 
 
 def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -99,32 +119,27 @@ def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
 
 def enriched_result(spark: SparkSession, root: str, spec: PanelSpec = SPEC) -> DataFrame:
     """The final enriched table: key, label, kept delivery time and the ten ratios."""
-    path = latest_snapshot(spark, root, "enriched")
-    if path is None:
+    rows = BucketedTable(root, "enriched", spec=spec).read(spark)
+    if rows is None:
         raise RuntimeError(f"no batch has been processed under {root}")
-    return spark.read.parquet(path).select(spec.entity, spec.period, spec.label, spec.version,
-                                           *COMPUTED_RATIOS)
+    return rows.select(spec.entity, spec.period, spec.label, spec.version, *COMPUTED_RATIOS)
 
 
 class ScoreUpdater:
-    """Keeps a scores table current from the recomputed rows of each batch."""
+    """Keeps a scores table current from the enriched rows of each batch's buckets."""
 
-    def __init__(self, root: str, score_fn: Callable[[DataFrame], DataFrame], spec: PanelSpec = SPEC):
-        self.root, self.score_fn, self.spec = root, score_fn, spec
+    def __init__(self, root: str, score_fn: Callable[[DataFrame], DataFrame], spec: PanelSpec = SPEC, buckets: int = BUCKETS):
+        self.scores, self.score_fn, self.schema = BucketedTable(root, "scores", buckets, spec), score_fn, None
 
     def __call__(self, spark: SparkSession, changed: DataFrame, batch_id: int) -> None:
-        e, p = self.spec.entity, self.spec.period
         fresh = self.score_fn(changed)
-        prev = latest_snapshot(spark, self.root, "scores", before=batch_id)
-        touched = changed.select(e).distinct()
-        if prev is None:
-            table = fresh
-        else:
-            table = spark.read.parquet(prev).join(touched, e, "left_anti").unionByName(fresh)
-        table.write.mode("overwrite").parquet(_snap(self.root, "scores", batch_id))
+        self.schema = fresh.schema
+        self.scores.write(fresh, batch_id)
+        self.scores.forget(spark)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        path = latest_snapshot(spark, self.root, "scores")
-        if path is None:
-            raise RuntimeError(f"no batch has been scored under {self.root}")
-        return spark.read.parquet(path)
+        """All current scores; empty when no delivered row is one to score."""
+        rows = self.scores.read(spark)
+        if rows is None and self.schema is None:
+            raise RuntimeError(f"no batch has been scored under {self.scores.root}")
+        return spark.createDataFrame([], self.schema) if rows is None else rows

@@ -198,3 +198,29 @@ def test_stream_restart_resumes_without_loss(spark, sf0001):
     got = incremental.enriched_result(spark, root)
     full = jobs.incremental_enrichment(spark, sf0001, path_glob=f"{flat}/firm_years-*.parquet")
     assert_same_rows(got, rows_of(full, full.columns), got.columns, key=["gvkey", "fyear"])
+
+
+def test_small_batch_rewrites_only_its_bucket(spark, sf0001):
+    from ledgerlens.sources.tables import fresh_path, path_exists
+    from ledgerlens.streaming import incremental
+    delivery = read_firm_years(spark, f"{sf0001}/firm_years.parquet")
+    handler = incremental.IncrementalEnrichment(fresh_path(spark, "small-batch"), buckets=8)
+    handler(delivery, 0)
+    first = handler.enriched.folders(spark)
+    rows = {tuple(r) for r in incremental.enriched_result(spark, handler.enriched.root).select("gvkey", "fyear", "loaded_at").collect()}
+    firm = delivery.filter(F.col("gvkey") == delivery.agg(F.min("gvkey")).first()[0])
+    for batch in (1, 2):
+        handler(firm, batch)
+    now = handler.enriched.folders(spark)
+    changed = [b for b in first if first[b] != now[b]]
+    assert len(first) > 1 and first.keys() == now.keys() and len(changed) == 1
+    assert not path_exists(spark, first[changed[0]])
+    again = incremental.enriched_result(spark, handler.enriched.root).select("gvkey", "fyear", "loaded_at").collect()
+    assert {tuple(r) for r in again} == rows and len(again) == len(rows)
+
+
+def test_local_explanation_attributes_the_cases_as_all_rows(spark, sf0001):
+    key = ("gvkey", "fyear", "feature")
+    cases = {tuple(r[k] for k in key): r["shap"] for r in q.local_explanation(spark, sf0001).collect()}
+    every = {tuple(r[k] for k in key): r["shap"] for r in q.tree_attributions(spark, sf0001).filter("model = 'boosted_b'").collect()}
+    assert cases and cases == pytest.approx({k: every[k] for k in cases})
