@@ -54,7 +54,7 @@ def test_saved_bagging_gives_the_mean_of_its_trees(spark, cleaned, tmp_path):
     assert {(r.gvkey, r.fyear): r.score for r in parts} == pytest.approx(scores)
 
 
-def test_fitted_models_learn_reload_and_explain(spark, sf001):
+def test_fitted_models_reload_and_explain(spark, sf001):
     out = fresh_path(spark, "fitted")
     feats = q.feature_sets(spark, sf001)["B"]
     rows = jobs._split_table(spark, sf001, out, feats)
@@ -63,9 +63,22 @@ def test_fitted_models_learn_reload_and_explain(spark, sf001):
         scored, path = jobs._fit_one(spark, kind, "B", rows, feats, out, rounds=10, bags=10)
         again = jobs.score_fitted(spark, path, kind, test, ["gvkey", "fyear"])
         assert {(r.gvkey, r.fyear): r.score for r in again.collect()} == {(r.gvkey, r.fyear): r.score for r in scored.collect()}
-        table = metrics.threshold_table(scored.withColumn("model", F.lit(kind)))
-        assert metrics.roc_auc(table).first()["roc_auc"] > 0.5
         if kind == "boosted":
             attributed, base = jobs.explain_fitted(spark, path, test, ["gvkey", "fyear"])
             sums = {(r.gvkey, r.fyear): base + r.s for r in attributed.groupBy("gvkey", "fyear").agg(F.sum("shap").alias("s")).collect()}
             assert sums == pytest.approx({(r.gvkey, r.fyear): math.log(r.score / (1 - r.score)) for r in scored.collect()}, abs=1e-8)
+
+
+def test_learners_find_a_signal(spark, tmp_path):
+    # Made-up firm-years: the label follows from one feature, the other one is noise.
+    draw = lambda seed: F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1000)) / 1000.0
+    rows = (spark.range(2000).select(F.col("id").cast("string").alias("gvkey"), F.lit(2000).alias("fyear"), "id",
+                                     draw(1).alias("a"), draw(2).alias("b"))
+            .withColumn("misstate", (F.col("a") > 0.95).cast("int")))
+    train, test = rows.filter("id % 2 = 0"), rows.filter("id % 2 = 1")
+    boosted = models.score_boosted(models.fit_boosted(train, ["a", "b"], rounds=3), test, ["a", "b"], ["misstate"])
+    nodes = models.fit_balanced_bagging(train, ["a", "b"], str(tmp_path / "trees"), bags=3)
+    bagged = models.score_bagging(nodes, test, ["a", "b"], ["misstate"])
+    scored = boosted.withColumn("model", F.lit("boosted")).unionByName(bagged.withColumn("model", F.lit("bagging")))
+    found = {r["model"]: r["roc_auc"] for r in metrics.roc_auc(metrics.threshold_table(scored)).collect()}
+    assert len(found) == 2 and min(found.values()) > 0.9
