@@ -1,4 +1,4 @@
-"""Exact Jaccard join of texts on word n-grams, and the groups its links form.
+"""Exact Jaccard join of texts on word n-grams: how many links each text has, and the groups they form.
 
 N-grams are ordered from rare to frequent. Two texts that are similar enough share an n-gram among the first
 few of both, the prefixes. So only texts meeting in a prefix n-gram are compared, if their sizes (length filter)
@@ -6,17 +6,19 @@ and the places of the shared n-gram (positional filter) allow the similarity. Th
 much the rest can overlap (suffix filter), and whole sets decide.
 
 Texts with equal sets are one entry throughout. Lists with the same texts are compared once, and long lists in
-pairs of blocks. A comparison returns only as many links as connect what it found.
+pairs of blocks. Two texts are compared only in the list of the first n-gram that both prefixes share, so each link
+is found once. A comparison returns the number of links of each text, and only as many links as connect what it found.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,12 +78,19 @@ def frequent_grams(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]
     return top["gram"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
 
 
-def describe_sets(docs: DataFrame, words: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """doc_id, size, two hashes naming the set of n-grams, and its prefix from rare to frequent."""
-    sent = docs.sparkSession.sparkContext.broadcast(frequent)
+def rarest(own: np.ndarray, often: np.ndarray, length: int) -> np.ndarray:
+    """The first n-grams of a sorted set from rare to frequent, equally frequent ones by hash: the same order in every text."""
+    rare = own[often == 0][:length]
+    if len(rare) < length:
+        rest = often > 0
+        rare = np.append(rare, own[rest][np.argsort(often[rest], kind="stable")][:length - len(rare)])
+    return rare
+
 
+def describe_sets(docs: DataFrame, words: int, percent: int, frequent: Broadcast) -> DataFrame:
+    """doc_id, size, two hashes naming the set of n-grams, and its prefix from rare to frequent."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, (known, counts) = WordHasher(), sent.value
+        hasher, (known, counts) = WordHasher(), frequent.value
         index, counts = pd.Index(known), np.append(counts, 0)
         for rows in batches:
             for part in slices(rows, "text", BATCH_BYTES):
@@ -94,11 +103,7 @@ def describe_sets(docs: DataFrame, words: int, percent: int, frequent: tuple[np.
                     spread = mix(own)
                     keys[:, k] = spread.sum(dtype=np.uint64), np.bitwise_xor.reduce(spread) if len(own) else 0
                     length = len(own) - least_overlap(len(own), percent) + 1 if len(own) else 0
-                    rare = own[often == 0][:length]
-                    if len(rare) < length:
-                        rest = often > 0
-                        rare = np.append(rare, own[rest][np.argsort(often[rest], kind="stable")][:length - len(rare)])
-                    prefixes.append(rare)
+                    prefixes.append(rarest(own, often, length))
                 ends = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(size), *map(pa.array, keys.view(np.int64)),
@@ -118,10 +123,11 @@ def _partners(size: np.ndarray, place: np.ndarray, percent: int) -> np.ndarray:
 
 
 def meeting_lists(entries: DataFrame, percent: int) -> DataFrame:
-    """Texts to compare: list, block, doc_id and size, from prefix entries (gram, doc_id, size, place).
+    """Texts to compare: list, block, doc_id, size and place, from prefix entries (gram, doc_id, size, place).
 
     Lists are read in order of n-gram and size. One of up to ``BLOCK`` texts keeps those with a possible partner and is
-    named by its texts, so that equal lists fall together. A longer one is passed on in blocks as it is read.
+    named by its texts, so that equal lists fall together. Their first n-gram stands for them: each text's place is the
+    lowest. A longer one is passed on in blocks as it is read.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros((4, 0), np.int64)
@@ -142,15 +148,15 @@ def meeting_lists(entries: DataFrame, percent: int) -> DataFrame:
                     continue
                 gram, ids, size, place = rows[:, a:b]
                 if done or b - a > BLOCK:
-                    yield np.full(b - a, gram[0]), 1 + (done + np.arange(b - a)) // BLOCK, ids, size
+                    yield np.full(b - a, gram[0]), 1 + (done + np.arange(b - a)) // BLOCK, ids, size, place
                     continue
                 fine = _partners(size, place, percent)
                 if fine.any():
                     name = mix(ids[fine].view(np.uint64)).sum(dtype=np.uint64).view(np.int64)
-                    yield np.full(fine.sum(), name), np.zeros(fine.sum(), np.int64), ids[fine], size[fine]
+                    yield np.full(fine.sum(), name), np.zeros(fine.sum(), np.int64), ids[fine], size[fine], place[fine]
 
         def batch(found: list[tuple]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["list", "block", "doc_id", "size"])
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["list", "block", "doc_id", "size", "place"])
 
         for rows in batches:
             rows = np.concatenate([held, np.stack([c.to_numpy() for c in rows.columns])], axis=1)
@@ -161,12 +167,13 @@ def meeting_lists(entries: DataFrame, percent: int) -> DataFrame:
             yield batch(found)
 
     return (entries.select("gram", "doc_id", "size", "place").repartition("gram").sortWithinPartitions("gram", "size", "doc_id")
-            .mapInArrow(run, "list long, block long, doc_id long, size long").distinct())
+            .mapInArrow(run, "list long, block long, doc_id long, size long, place long")
+            .groupBy("list", "block", "doc_id", "size").agg(F.min("place").alias("place")))
 
 
 def comparisons(lists: DataFrame, percent: int) -> DataFrame:
-    """doc_id and group: texts of a short list form one group, those of a long one a group for each pair of blocks of near sizes."""
-    short = lists.filter("block = 0").select("doc_id", F.xxhash64("list", F.lit(0), F.lit(0)).alias("group"))
+    """doc_id, place, block and group: texts of a short list form one group, those of a long one a group for each pair of blocks of near sizes."""
+    short = lists.filter("block = 0").select("doc_id", "place", "block", F.xxhash64("list", F.lit(0), F.lit(0)).alias("group"))
     long = lists.filter("block > 0")
     blocks = long.groupBy("list", "block").agg(F.min("size").alias("low"), F.max("size").alias("high"))
     other = blocks.select(F.col("list").alias("_list"), F.col("block").alias("other"), F.col("low").alias("_low"))
@@ -174,77 +181,110 @@ def comparisons(lists: DataFrame, percent: int) -> DataFrame:
              .filter(F.col("high") * 100 >= F.col("_low") * percent)
              .select("list", F.array_distinct(F.array("block", "other")).alias("both"), F.xxhash64("list", "block", "other").alias("group"))
              .select("list", F.explode("both").alias("block"), "group"))
-    return short.unionByName(long.select("list", "block", "doc_id").join(pairs, ["list", "block"]).select("doc_id", "group"))
+    return short.unionByName(long.select("list", "block", "doc_id", "place").join(pairs, ["list", "block"]).select("doc_id", "place", "block", "group"))
 
 
-def connect(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links (a, b) that connect texts as all similar pairs among them do."""
-    size = np.array([len(s) for s in sets])
-    owner, flat = np.repeat(np.arange(len(sets)), size), np.concatenate(sets)
-    ranges = np.bincount(owner * SUFFIX_RANGES + (flat >> np.uint64(56)).astype(np.int64), minlength=len(sets) * SUFFIX_RANGES)
-    ranges = ranges.reshape(-1, SUFFIX_RANGES).astype(np.int32)
-    # the sets differ by at least the difference of their counts in each hash range
-    may = np.stack([np.abs(ranges - own).sum(axis=1) * (100 + percent) <= (size + n) * (100 - percent) for own, n in zip(ranges, size)])
-    np.fill_diagonal(may, False)
-    live = np.flatnonzero(may.any(axis=1))
-    if not len(live):
-        return ids[:0], ids[:0]
-    keep = np.isin(owner, live)
-    column, names = pd.factorize(flat[keep])
-    row = np.searchsorted(live, owner[keep])
+def shared_grams(sets: list[np.ndarray]) -> np.ndarray:
+    """How many n-grams each two of the sets share."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    column, names = pd.factorize(np.concatenate(sets))
     shared = np.bincount(column, minlength=len(names)) > 1
     column, row = (np.cumsum(shared) - 1)[column[shared[column]]], row[shared[column]]
     order = np.argsort(column, kind="stable")
     column, row = column[order], row[order]
-    common = np.zeros((len(live), len(live)), np.float32)
+    common = np.zeros((len(sets), len(sets)), np.float32)
     for at in range(0, int(shared.sum()), COLUMNS_AT_ONCE):
         a, b = np.searchsorted(column, [at, at + COLUMNS_AT_ONCE])
-        there = np.zeros((len(live), min(COLUMNS_AT_ONCE, int(shared.sum()) - at)), np.float32)
+        there = np.zeros((len(sets), min(COLUMNS_AT_ONCE, int(shared.sum()) - at)), np.float32)
         there[row[a:b], column[a:b] - at] = 1
         common += there @ there.T
-    n = size[live]
-    linked = common * (100 + percent) >= percent * (n[:, None] + n)
-    np.fill_diagonal(linked, False)
-    group = np.arange(len(live))
+    return common.astype(np.int64)
+
+
+def candidates(sets: list[np.ndarray], earlier: Callable[[int], np.ndarray], block: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Texts of a group with a partner to verify here, and which pairs of them to verify.
+
+    ``earlier`` gives the n-grams of a text's prefix before the one the group met in. Texts that share one of these
+    are verified where they share the first. In a group of two blocks only texts of different blocks are paired.
+    """
+    size = np.array([len(s) for s in sets])
+    owner, flat = np.repeat(np.arange(len(sets)), size), np.concatenate(sets)
+    ranges = np.bincount(owner * SUFFIX_RANGES + (flat >> np.uint64(56)).astype(np.int64), minlength=len(sets) * SUFFIX_RANGES)
+    ranges = ranges.reshape(-1, SUFFIX_RANGES).astype(np.int32)
+    # the sets differ by at least the difference of their counts in each hash range
+    may = np.stack([np.abs(ranges - own).sum(axis=1) * (100 + percent) <= (size + n) * (100 - percent) for own, n in zip(ranges, size)])
+    np.fill_diagonal(may, False)
+    if (block != block[0]).any():
+        may &= block[:, None] != block
+    live = np.flatnonzero(may.any(axis=1))
+    if len(live):
+        may = may[np.ix_(live, live)] & (shared_grams([earlier(k) for k in live.tolist()]) == 0)
+        some = may.any(axis=1)
+        live, may = live[some], may[np.ix_(some, some)]
+    return live, may
+
+
+def connect(sets: list[np.ndarray], may: np.ndarray, copies: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each text one that it is linked with, directly or not (itself if it is the first), and its number of links.
+
+    Only pairs in ``may`` count, each as often as the partner has ``copies``.
+    """
+    size = np.array([len(s) for s in sets])
+    linked = may & (shared_grams(sets) * (100 + percent) >= percent * (size[:, None] + size))
+    group = np.arange(len(sets))
     while True:
-        low = np.minimum(group, np.where(linked, group, len(live)).min(axis=1))
+        low = np.minimum(group, np.where(linked, group, len(sets)).min(axis=1))
         low = low[low]
         if (low == group).all():
-            break
+            return group, linked @ copies
         group = low
-    other = group != np.arange(len(live))
-    return ids[live[other]], ids[live[group[other]]]
 
 
-def verify(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links a, b among the texts (group, doc_id, text) of each group."""
+def verify(texts: DataFrame, words: int, percent: int, frequent: Broadcast) -> DataFrame:
+    """Links a, b that connect the texts (group, doc_id, place, block, copies, text) of each group, and the links n of each text a.
+
+    A text's links are spread over its groups, each link being in one.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
-        held: tuple[int | None, list[int], list[np.ndarray]] = (None, [], [])
+        hasher, (known, counts) = WordHasher(), frequent.value
+        index, counts = pd.Index(known), np.append(counts, 0)
+        held: tuple[int | None, list[tuple], list[np.ndarray]] = (None, [], [])
+
+        def links() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+            (ids, place, block, copies), sets = np.array(held[1], np.int64).T, held[2]
+
+            def earlier(k: int) -> np.ndarray:
+                return rarest(sets[k], counts[index.get_indexer(sets[k].view(np.int64))], place[k]) if place[k] else sets[k][:0]
 
-        def links() -> tuple[np.ndarray, np.ndarray]:
-            return connect(np.array(held[1], np.int64), held[2], percent)
+            live, may = candidates(sets, earlier, block, percent)
+            if len(live):
+                group, n = connect([sets[k] for k in live], may, copies[live], percent)
+                yield ids[live[n > 0]], ids[live[group[n > 0]]], n[n > 0]
+
+        def batch(found: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["a", "b", "n"])
 
         for rows in batches:
             found = []
             for part in slices(rows, "text", BATCH_BYTES):
-                for group, doc_id, own in zip(part.column("group").to_pylist(), part.column("doc_id").to_pylist(),
-                                              gram_sets(part.column("text"), hasher, words)):
+                about = zip(*(part.column(name).to_pylist() for name in ("doc_id", "place", "block", "copies")))
+                for group, text, own in zip(part.column("group").to_pylist(), about, gram_sets(part.column("text"), hasher, words)):
                     if group != held[0]:
-                        found += [links()] if held[1] else []
+                        found += links() if held[1] else []
                         held = (group, [], [])
-                    held[1].append(doc_id)
+                    held[1].append(text)
                     held[2].append(own)
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(side)) for side in zip(*found)], ["a", "b"])
-        if held[1]:
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, links())), ["a", "b"])
+                yield batch(found)
+        if held[1] and (found := list(links())):
+            yield batch(found)
 
-    return texts.select("group", "doc_id", "text").repartition("group").sortWithinPartitions("group").mapInArrow(run, "a long, b long")
+    return (texts.select("group", "doc_id", "place", "block", "copies", "text").repartition("group").sortWithinPartitions("group")
+            .mapInArrow(run, "a long, b long, n long"))
 
 
 def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles (distinct n-grams) and component_id of every document.
+    """doc_id, n_shingles (distinct n-grams), n_links (other documents it links with) and component_id of every document.
 
     Documents link when they share at least ``percent`` of their joint n-grams of ``words`` words, ASCII letters in lower
     case. component_id is the smallest id in reach by links. A text with fewer words is a single n-gram; null, empty and
@@ -253,17 +293,22 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "ngram-join")
-    sets = scratch.keep(describe_sets(docs, words, percent, frequent_grams(docs, words)), "sets")
-    equal = scratch.keep(sets.filter("size > 0").groupBy("key1", "key2", "size").agg(F.min("doc_id").alias("rep")), "equal")
+    frequent = spark.sparkContext.broadcast(frequent_grams(docs, words))
+    sets = scratch.keep(describe_sets(docs, words, percent, frequent), "sets")
+    equal = scratch.keep(sets.filter("size > 0").groupBy("key1", "key2", "size")
+                         .agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies")), "equal")
     entries = (sets.join(equal.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
                .select("doc_id", "size", F.posexplode("prefix").alias("place", "gram")).withColumn("place", F.col("place").cast("long")))
-    groups = scratch.keep(comparisons(scratch.keep(meeting_lists(entries, percent), "lists"), percent), "groups")
+    several = equal.filter("copies > 1").select(F.col("rep").alias("doc_id"), "copies")
+    groups = comparisons(scratch.keep(meeting_lists(entries, percent), "lists"), percent).join(several, "doc_id", "left")
+    groups = scratch.keep(groups.withColumn("copies", F.coalesce("copies", F.lit(1))), "groups")
     sent = F.broadcast(groups) if groups.count() <= BROADCAST_IDS else groups
-    links = verify(docs.select("doc_id", "text").join(sent, "doc_id"), words, percent)
+    links = scratch.keep(verify(docs.select("doc_id", "text").join(sent, "doc_id"), words, percent, frequent), "links")
     found = scratch.keep(smallest_reachable(links, scratch), "components")
-    named = scratch.keep(equal.join(found, F.col("rep") == F.col("node"), "left")
-                         .select("key1", "key2", F.col("size").alias("_size"), F.coalesce("component", "rep").alias("component_id")), "named")
-    result = (sets.select("doc_id", "size", "key1", "key2").join(named.drop("_size"), ["key1", "key2"], "left")
-              .select("doc_id", F.col("size").alias("n_shingles"),
-                      F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
-    return result
+    counts = links.groupBy(F.col("a").alias("rep")).agg(F.sum("n").alias("n"))
+    named = scratch.keep(equal.join(found, F.col("rep") == F.col("node"), "left").join(counts, "rep", "left")
+                         .select("key1", "key2", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                                 F.coalesce("component", "rep").alias("component_id")), "named")
+    return (sets.select("doc_id", "size", "key1", "key2").join(named, ["key1", "key2"], "left")
+            .select("doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("n_links")).otherwise(0).alias("n_links"),
+                    F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))

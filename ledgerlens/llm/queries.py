@@ -76,5 +76,5 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The group of near copies of each document: at least 85 % of joint 4-word shingles shared, link by link."""
+    """How many near copies each document has, sharing at least 85 % of joint 4-word shingles, and the group they form link by link."""
     return ngram_join.similar_texts(read_documents(spark, data_dir), words=4, percent=85)

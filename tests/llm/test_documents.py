@@ -35,19 +35,21 @@ def texts():
     return [None, "", " \n\t ", "one", "one", "One  ", "ONE", "a b c", "a\nb\tc", *base, *base[:10], *near, "long " * 9000, "İ<|endoftext|> 'll x"]
 
 
-def test_ngram_join_finds_every_link(spark, texts, monkeypatch):
-    monkeypatch.setattr(ngram_join, "BLOCK", 4)  # long lists in pairs of blocks
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_texts(table(spark, texts), 3, 70).collect()}
+@pytest.mark.parametrize("block", [4, 512])
+def test_ngram_join_finds_every_link(spark, texts, monkeypatch, block):
+    monkeypatch.setattr(ngram_join, "BLOCK", block)  # longer lists are compared in pairs of blocks
+    found = {r.doc_id: (r.n_shingles, r.n_links, r.component_id) for r in ngram_join.similar_texts(table(spark, texts), 3, 70).collect()}
     sets = []
     for text in texts:
         words = (text or "").encode().lower().split()
         sets.append({tuple(words[i:i + 3]) for i in range(max(1, len(words) - 2))} if words else set())
-    root = list(range(len(texts)))
+    root, links = list(range(len(texts))), collections.Counter()
     for a, b in itertools.combinations(range(len(texts)), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 70 * len(sets[a] | sets[b]):
+            links.update((a, b))
             low, high = sorted((root[a], root[b]))
             root = [low if r == high else r for r in root]
-    assert found == {i: (len(s), root[i]) for i, s in enumerate(sets)}
+    assert found == {i: (len(s), links[i], root[i]) for i, s in enumerate(sets)}
     assert ngram_join.similar_texts(table(spark, [])).count() == 0
 
 
