@@ -6,6 +6,7 @@ import os
 import random
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +54,18 @@ def test_ngram_join_finds_every_link(spark, texts, monkeypatch, block):
     assert ngram_join.similar_texts(table(spark, [])).count() == 0
 
 
+def test_ngram_join_verifies_a_pair_only_where_it_first_meets():
+    sets = [np.arange(100, dtype=np.uint64) + np.uint64(k) for k in range(3)]
+    none = np.zeros(3, np.int64)
+    live, may = ngram_join.candidates(sets, lambda k: sets[k][:0], none, 80)
+    assert live.tolist() == [0, 1, 2] and may.sum() == 6
+    before = [np.array(grams, np.uint64) for grams in ([7], [7, 8], [8])]  # met before: 0 with 1, and 1 with 2
+    live, may = ngram_join.candidates(sets, lambda k: before[k], none, 80)
+    assert live.tolist() == [0, 2] and may.sum() == 2
+    live, may = ngram_join.candidates(sets, lambda k: sets[k][:0], np.array([1, 1, 2]), 80)
+    assert may.tolist() == [[False, False, True], [False, False, True], [True, True, False]]
+
+
 @pytest.mark.parametrize("digest", [exact_dedup.sha256, lambda text: F.unhex(F.sha2(F.length(text).cast("string").cast("binary"), 256))])
 def test_exact_copies_compare_whole_texts(spark, texts, digest):
     """The second digest depends on the length only, so different texts clash."""
