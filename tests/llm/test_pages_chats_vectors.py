@@ -14,6 +14,12 @@ def test_blocks_of_broken_markup():
     assert read_blocks("") == [] and read_blocks("a < b")[0][0] == "a < b"
 
 
+def test_text_after_empty_drawings_and_custom_tags_stays():
+    html = ("<p>one <svg class='a>b' href=\"/x/\"/>two <svg/>three<svg viewBox='0 0 1 1'><path d=''/><text>no</text></svg> four</p>"
+            "<title-bar>five</title-bar><template-card><p>six</p></template-card><title>no</title><script/>no</script>seven")
+    assert [b[0] for b in read_blocks(html)] == ["one two three four", "five", "six", "seven"]
+
+
 def test_labeller_on_unseen_layouts(spark):
     texts = ["A sentence about the river and its banks. Another one follows, longer than the first.", "Bread is made of flour, water and salt."]
     pages = spark.createDataFrame([(i, f"u{i}", f"<article><p>{t}</p></article>", 1) for i, t in enumerate(texts)]
