@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.expressions import nan_to_null
 from ledgerlens.operators.oracle_sql import CURRENT_PANEL_CTE, q
 from ledgerlens.schema import DOUBLE_COLUMNS, PanelSpec
+from ledgerlens.sources.tables import list_children
 
 SPEC = PanelSpec()
 
@@ -65,6 +66,23 @@ def finalize_state(state: DataFrame, spec: PanelSpec = SPEC) -> DataFrame:
     return out.withColumns({c: nan_to_null(c) for c in DOUBLE_COLUMNS if c in present})
 
 
+def merge_into_table(delivery: DataFrame, root: str, spec: PanelSpec = SPEC) -> DataFrame:
+    """Merges a delivery into the current firm-year table under ``root`` and returns the table as written.
+
+    The first delivery starts the table. Each merge writes a new version beside the older ones, and the newest
+    complete one counts, so a merge that fails leaves the table as it was and can be run again.
+    """
+    spark = delivery.sparkSession
+    versions = list_children(spark, root)
+    complete = [v for v in versions if "_SUCCESS" in list_children(spark, f"{root}/{v}")]
+    state = collapse_versions(delivery, spec)
+    if complete:
+        state = merge_states(spark.read.parquet(f"{root}/{complete[-1]}"), state, spec)
+    path = f"{root}/version-{int(versions[-1].split('-')[1]) + 1 if versions else 0:09d}"
+    state.write.parquet(path)
+    return finalize_state(spark.read.parquet(path), spec)
+
+
 def _project(delivery: DataFrame, columns, spec: PanelSpec) -> DataFrame:
     if columns is None:
         return delivery
@@ -95,4 +113,4 @@ FROM current_panel c JOIN versions v USING (gvkey, fyear)"""
 CURRENT_PANEL_SQL = f"WITH {CURRENT_PANEL_CTE} SELECT * FROM current_panel"
 
 __all__ = ["merge_restatements", "current_panel", "collapse_versions", "merge_states",
-           "finalize_state", "MERGE_RESTATEMENTS_SQL", "q"]
+           "merge_into_table", "finalize_state", "MERGE_RESTATEMENTS_SQL", "q"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import panel as panel_ops
 from ledgerlens.operators import profiling, ratios, split, validation
 from ledgerlens.schema import (COMPUTED_RATIOS, PANEL_COLUMNS, RAW_ITEMS, PanelSpec)
-from ledgerlens.sources.tables import (catalog_features, file_columns, folder_state, read_feature_catalog,
+from ledgerlens.sources.tables import (catalog_features, file_columns, folder_state, fresh_path, read_feature_catalog,
                                        read_firm_years, table_path)
 
 SPEC = PanelSpec()
@@ -52,8 +52,9 @@ def panel_columns(spark: SparkSession, data_dir: str) -> list[str]:
 # Panel, merge and ratios
 
 
-def merge_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel_ops.merge_restatements(delivery(spark, data_dir))
+def merge_restatements(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merges the delivery into the current firm-year table in the folder ``table``, by default a new one."""
+    return panel_ops.merge_into_table(delivery(spark, data_dir), table or fresh_path(spark, "current_firm_years"))
 
 
 def forensic_ratios(spark: SparkSession, data_dir: str) -> DataFrame:

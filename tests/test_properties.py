@@ -34,6 +34,17 @@ def test_merge_in_batches_any_order_and_repeated(spark, sf0001):
         assert_same_rows(got, rows_of(whole, whole.columns), whole.columns, key=["gvkey", "fyear"])
 
 
+def test_current_table_takes_each_delivery_once(spark, sf0001):
+    root = os.path.join(tempfile.mkdtemp(prefix="ledgerlens-merge-"), "current")
+    raw = _delivery(spark, sf0001)
+    whole = panel_ops.merge_restatements(raw)
+    panel_ops.merge_into_table(raw.filter("gvkey % 2 = 0 OR loaded_at < '2005-01-01'"), root)
+    for _ in range(2):      # the second run merges the same delivery again
+        got = q.merge_restatements(spark, sf0001, root)
+        assert all(root in f for f in got.inputFiles())
+        assert_same_rows(got, rows_of(whole, whole.columns), whole.columns, key=["gvkey", "fyear"])
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf0001):
     a = q.forensic_ratios(spark, sf0001)
     raw = _delivery(spark, sf0001).repartition(7, "fyear")
