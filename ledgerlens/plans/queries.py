@@ -287,8 +287,11 @@ def cleaned_rows(spark: SparkSession, data_dir: str, feature_set: str = "B", by_
     return out, model
 
 
-def cleaned_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaned_rows(spark, data_dir, "B", True)[0]
+def cleaned_matrix(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Cleaned train and test rows; the fitted statistics are stored in the folder ``path``, by default a new one."""
+    rows, model = cleaned_rows(spark, data_dir, "B", True)
+    model.save(f"{path or fresh_path(spark, 'cleaned_matrix')}/cleaning.json", spark)
+    return rows
 
 
 def cleaned_matrix_global(spark: SparkSession, data_dir: str) -> DataFrame:

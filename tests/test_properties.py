@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import ranking
-from ledgerlens.operators import metrics, models
+from ledgerlens.operators import cleaning, metrics, models
 from ledgerlens.operators import panel as panel_ops
 from ledgerlens.plans import jobs
 from ledgerlens.plans import queries as q
@@ -45,6 +45,15 @@ def test_current_table_takes_each_delivery_once(spark, sf0001):
         assert_same_rows(got, rows_of(whole, whole.columns), whole.columns, key=["gvkey", "fyear"])
 
 
+def test_stored_cleaning_statistics_give_the_same_rows(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="ledgerlens-cleaning-")
+    rows = q.cleaned_matrix(spark, sf0001, out)
+    stored = cleaning.CleaningModel.load(f"{out}/cleaning.json", spark)
+    feats = q.feature_sets(spark, sf0001)["B"]
+    again = stored.transform(q.split_rows(spark, sf0001, feats)).select(rows.columns)
+    assert_same_rows(again, rows_of(rows, rows.columns), rows.columns, key=["gvkey", "fyear"])
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf0001):
     a = q.forensic_ratios(spark, sf0001)
     raw = _delivery(spark, sf0001).repartition(7, "fyear")
