@@ -28,11 +28,11 @@ class HiddenMarkov:
         return HiddenMarkov(even, even, step, emit / emit.sum(axis=1, keepdims=True))
 
     def counts(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Expected counts over the texts' groups, flat: first, within, step, emit.
+        """Expected counts over the texts' groups, flat: first, within, step, emit; last the texts' natural log probability.
 
         Texts are read in windows of 256 words, which changes only the chance of a window's first state.
         """
-        total = np.zeros(self.first.size * 2 + self.step.size + self.emit.size)
+        total = np.zeros(self.first.size * 2 + self.step.size + self.emit.size + 1)
         size = np.array([len(t) for t in texts])
         pieces = -(-size // WINDOW)
         flat = np.concatenate(texts) if len(texts) else np.zeros(0, np.int64)
@@ -65,12 +65,13 @@ class HiddenMarkov:
         moved = ahead[:-1].reshape(-1, states).T @ (seen[1:] * behind[1:]).reshape(-1, states) * self.step
         ahead *= behind
         emit = np.stack([np.bincount(groups.ravel(), ahead[..., s].ravel(), self.emit.shape[1]) for s in range(states)])
-        return np.concatenate([ahead[0][opens].sum(axis=0), ahead[0][~opens].sum(axis=0), moved.ravel(), emit.ravel()])
+        return np.concatenate([ahead[0][opens].sum(axis=0), ahead[0][~opens].sum(axis=0), moved.ravel(), emit.ravel(),
+                               [np.log(scale, dtype=np.float64).sum()]])
 
     def updated(self, counts: np.ndarray, share: np.ndarray, weight: float = 50.0) -> HiddenMarkov:
         """The next estimate; ``weight`` pseudo-counts spread by the groups' shares keep every group possible."""
         n = len(self.first)
-        first, within, step, emit = np.split(counts, np.cumsum([n, n, n * n]))
+        first, within, step, emit = np.split(counts[:-1], np.cumsum([n, n, n * n]))
         norm = lambda x: x / x.sum(axis=-1, keepdims=True)
         return HiddenMarkov(norm(first + 1), norm(within + 1), norm(step.reshape(n, n) + 1), norm(emit.reshape(n, -1) + weight * share))
 

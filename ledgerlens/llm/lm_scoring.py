@@ -26,9 +26,9 @@ from ledgerlens.llm.words import WordHasher, slices, text_bytes
 
 #: Words sent to every task, words with a group of their own, and groups by last letters.
 SENT_WORDS, OWN_GROUPS, ENDINGS = 1 << 19, 3071, 1024
-STATES, ROUNDS = 16, 3
-#: Texts that only give the model its starting point, and rounds over them.
-START_TEXTS, START_ROUNDS = 2000, 25
+STATES = 16
+#: The model is fitted once a round raises the log likelihood by no more than this share.
+SETTLED = 1e-4
 #: Tasks whose counts are added up at once; bounds what the driver gets.
 SUMMED_TASKS = 512
 BATCH_BYTES = 32 << 20
@@ -151,14 +151,13 @@ def summed_counts(texts: DataFrame, model: HiddenMarkov) -> np.ndarray:
 
 
 def fit(texts: DataFrame, share: np.ndarray) -> HiddenMarkov:
-    """Baum-Welch over all texts, from a starting point found on at most 2000 of them."""
-    model = HiddenMarkov.start(STATES, share)
-    few = [np.frombuffer(r.groups, np.uint16) for r in
-           texts.select("row", F.substring("groups", 1, 2 * 2048).alias("groups")).orderBy(F.xxhash64("row")).limit(START_TEXTS).collect()]
-    for _ in range(START_ROUNDS if few else 0):
-        model = model.updated(model.counts(few), share)
-    for _ in range(ROUNDS if few else 0):
-        model = model.updated(summed_counts(texts, model), share)
+    """Baum-Welch over all texts, from seeded random states until a round hardly raises their likelihood."""
+    model, before = HiddenMarkov.start(STATES, share), -np.inf
+    while len(counts := summed_counts(texts, model)) > 1:
+        model, reached = model.updated(counts, share), counts[-1]
+        if not reached - before > SETTLED * abs(reached):
+            break
+        before = reached
     return model
 
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import exact_dedup, lm_scoring, mixing, ngram_join, packing, token_rollup, toxicity
+from ledgerlens.llm.hidden_markov import HiddenMarkov
 from ledgerlens.sources.tables import fresh_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, copies string, size string, digest string, label int"
@@ -176,6 +177,20 @@ def test_word_scores_match_counts_and_model_is_better(spark, texts):
     assert lm_scoring.score_texts(table(spark, []), part == 2).count() == 0
 
 
+def test_every_round_of_the_text_model_reads_whole_texts(spark):
+    rng = np.random.default_rng(2)
+    texts = [(rng.integers(0, 4, n) + 4 * (np.arange(n) // 40 % 2)).astype(np.uint16) for n in (3000, 5, 200, 1, 700)]
+    share = np.full(8, 1 / 8)
+    model, reached = HiddenMarkov.start(lm_scoring.STATES, share), [-np.inf]
+    assert model.counts(texts[1:3])[-1] == pytest.approx(model.log_likelihoods(np.concatenate(texts[1:3]), np.array([5, 200])).sum(), rel=1e-5)
+    while len(reached) < 3 or reached[-1] - reached[-2] > lm_scoring.SETTLED * abs(reached[-1]):
+        counts = model.counts(texts)
+        model, reached = model.updated(counts, share), [*reached, counts[-1]]
+    rows = spark.createDataFrame([(k, bytearray(t.tobytes())) for k, t in enumerate(texts)], "row long, groups binary")
+    found = lm_scoring.fit(rows, share)
+    assert np.allclose(found.emit, model.emit, atol=1e-3) and np.allclose(found.step, model.step, atol=1e-3)
+
+
 def test_offending_sentences_are_found_from_document_labels(spark):
     pick = random.Random(3)
     calm = lambda: " ".join(pick.choices("sun rain tree house river walk bread".split(), k=6)) + "."
