@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import chat, exact_dedup, html_text, lm_scoring, mixing, ngram_join, packing, token_rollup, topk, toxicity
+from ledgerlens.llm import (chat, exact_dedup, html_text, importance, language_id, lm_scoring, mixing, ngram_join, packing, token_rollup, topk,
+                            toxicity, vector_codes)
 from ledgerlens.llm.tables import read_documents
 from ledgerlens.sources.tables import fresh_path
 
@@ -78,3 +79,21 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many near copies each document has, sharing at least 85 % of joint 4-word shingles, and the group they form link by link."""
     return ngram_join.similar_texts(read_documents(spark, data_dir), words=4, percent=85)
+
+
+def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as four bytes, with the error that the compression makes."""
+    return vector_codes.compress(read_documents(spark, data_dir, "embeddings"), F.col("embedding"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark texts by their words."""
+    return importance.resample(read_documents(spark, data_dir), read_documents(spark, data_dir, "benchmark"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the documents that name theirs."""
+    docs = read_documents(spark, data_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = language_id.train(docs.filter(~held_out), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return language_id.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
