@@ -2,8 +2,8 @@
 
 Codebooks are refined in rounds, as in k-means. Distances from every part to a few fixed pivots are worked out once and
 stored. Each round only needs the distances from pivots to entries: by the triangle inequality, the
-largest difference of the two bounds a part's distance to an entry from below. Entries are tried in order of that bound,
-and exact whole-number distances are computed only until no bound is below the best one found.
+largest difference of the two bounds a part's distance to an entry from below. The entry with the lowest bound is tried first,
+and exact whole-number distances are computed only for groups of entries with a bound below the best one found.
 """
 
 from __future__ import annotations
@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.tables import Scratch, with_lookup
 
-PIVOTS = 12
+PIVOTS = 8
 #: Entries tried at once, and vectors handled at once.
-TRIED, ROWS = 8, 2048
+TRIED, ROWS = 16, 2048
 #: Components from this size on have squares that do not fit in 64 bits when added up.
 TOO_LARGE = 1 << 26
 
@@ -37,17 +37,18 @@ def nearest(parts: np.ndarray, to_pivots: np.ndarray, entries: np.ndarray, pivot
     for p in range(len(pivots)):
         np.maximum(bound, np.abs(to_pivots[:, p, None] - entry_pivots[None, :, p]), out=bound)
     bound = np.square(np.maximum(bound * (1 - 1e-12) - 1e-5, 0))  # square roots are rounded
-    best, found = np.full(len(parts), np.iinfo(np.int64).max), np.full(len(parts), len(entries))
-    live, tried = np.arange(len(parts)), min(TRIED, len(entries))
-    while len(live):
-        chosen = np.argpartition(bound[live], tried - 1, axis=1)[:, :tried]
-        exact = np.square(parts[live, None] - entries[chosen]).sum(axis=2)
-        low = exact.min(axis=1)
-        index = np.where(exact == low[:, None], chosen, len(entries)).min(axis=1)
+    found = bound.argmin(axis=1)
+    best = np.square(parts - entries[found]).sum(axis=1)
+    part_squares, entry_squares = np.square(parts).sum(axis=1), np.square(entries).sum(axis=1)
+    # neighbours have similar bounds, so a part often skips all entries of a group
+    for group in np.array_split(np.argsort(entry_pivots[:, 0], kind="stable"), -(-len(entries) // TRIED)):
+        group = np.sort(group)
+        live = np.flatnonzero(bound[:, group].min(axis=1) <= best)
+        exact = part_squares[live, None] + entry_squares[group] - 2 * (parts[live] @ entries[group].T)
+        at = exact.argmin(axis=1)
+        low, index = exact[np.arange(len(live)), at], group[at]
         better = (low < best[live]) | ((low == best[live]) & (index < found[live]))
         best[live[better]], found[live[better]] = low[better], index[better]
-        bound[live[:, None], chosen] = np.inf
-        live = live[bound[live].min(axis=1) <= best[live]]
     return found, best
 
 
