@@ -8,7 +8,6 @@ The labeller learns from sample layouts filled with the corpus's own texts.
 
 from __future__ import annotations
 
-import itertools
 import zlib
 from collections.abc import Iterator
 
@@ -24,7 +23,8 @@ PATH_SIZE, WORDS_SIZE, SHAPE_SIZE, STATE = 96, 32, 8, 24
 INPUT = PATH_SIZE + WORDS_SIZE + SHAPE_SIZE
 #: Pages whose texts fill the sample layouts, and layouts learned from.
 SAMPLE_PAGES, LAYOUTS = 300, 2000
-TOGETHER = 256
+#: Most pages read side by side, and most blocks they take once padded to one length.
+TOGETHER, MOST_BLOCKS = 256, 1 << 16
 
 Block = tuple[str, tuple[str, ...], float]
 
@@ -176,6 +176,18 @@ def train(pages: DataFrame, sample: int = SAMPLE_PAGES, layouts: int = LAYOUTS)
     return labeller
 
 
+def read_together(order: list[int], sizes: list[int]) -> Iterator[list[int]]:
+    """Cuts pages, given from short to long, into groups that take bounded room once padded; a very long page is read alone."""
+    group: list[int] = []
+    for k in order:
+        if group and (len(group) == TOGETHER or (len(group) + 1) * sizes[k] > MOST_BLOCKS):
+            yield group
+            group = []
+        group.append(k)
+    if group:
+        yield group
+
+
 def main_texts(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
     """page_id, url and text: the blocks labelled as main text, joined by line feeds.
 
@@ -190,7 +202,7 @@ def main_texts(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
                 blocks = [read_blocks(html or "") for html in part.column("html").to_pylist()]
                 texts = [""] * len(blocks)
                 order = sorted((k for k, b in enumerate(blocks) if b), key=lambda k: len(blocks[k]))
-                for group in itertools.batched(order, TOGETHER):
+                for group in read_together(order, list(map(len, blocks))):
                     flat = vectors([b for k in group for b in blocks[k]])
                     ends = np.cumsum([len(blocks[k]) for k in group])
                     for k, score in zip(group, labeller.scores(np.split(flat, ends[:-1]))):

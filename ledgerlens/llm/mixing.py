@@ -94,7 +94,7 @@ def _draw(seed: int) -> Column:
 def _copies(drawn: DataFrame, sources: DataFrame, rows: int) -> DataFrame:
     """Adds how often each document is taken, by its source's rate and its own draw."""
     again = F.when((F.col("_wanted") > 0) & (F.col("_draw") < F.col("_cut")), 1).otherwise(0)
-    return with_lookup(drawn, sources, "source", rows).withColumn("copies", (F.col("_times") + again).cast("int"))
+    return with_lookup(drawn, sources, "source", rows).withColumn("_taken", (F.col("_times") + again).cast("int"))
 
 
 def _plan(docs: DataFrame, weights: tuple[float, ...], share: float, most: float, seed: int) -> tuple[DataFrame, DataFrame, int]:
@@ -121,7 +121,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     Documents without words may be taken but add nothing. Rows with an equal id share one draw.
     Reruns over the same rows agree. An empty table gives an empty result.
     """
-    return _copies(*_plan(docs, weights, share, most, seed)).select("doc_id", "size", "source_size", "target", "copies")
+    return _copies(*_plan(docs, weights, share, most, seed)).select("doc_id", "size", "source_size", "target", F.col("_taken").alias("copies"))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,
@@ -129,5 +129,5 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sha
     """The rows of ``docs``, each repeated as often as ``mix_sources`` takes it."""
     _, sources, rows = _plan(docs, weights, share, most, seed)
     chosen = _copies(docs.withColumn("_draw", _draw(seed)), sources.select("source", "_times", "_wanted", "_cut"), rows)
-    return (chosen.filter("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return (chosen.filter("_taken > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_taken"))))
             .select(*docs.columns))

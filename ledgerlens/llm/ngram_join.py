@@ -284,7 +284,7 @@ def verify(texts: DataFrame, words: int, percent: int, frequent: Broadcast) -> D
 
 
 def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles (distinct n-grams), n_links (other documents it links with) and component_id of every document.
+    """doc_id, n_shingles (distinct n-grams), component_id and n_links (other documents it links with) of every document.
 
     Documents link when they share at least ``percent`` of their joint n-grams of ``words`` words, ASCII letters in lower
     case. component_id is the smallest id in reach by links. A text with fewer words is a single n-gram; null, empty and
@@ -310,5 +310,6 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
                          .select("key1", "key2", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                                  F.coalesce("component", "rep").alias("component_id")), "named")
     return (sets.select("doc_id", "size", "key1", "key2").join(named, ["key1", "key2"], "left")
-            .select("doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("n_links")).otherwise(0).alias("n_links"),
-                    F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+            .select("doc_id", F.col("size").alias("n_shingles"),
+                    F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+                    F.when(F.col("size") > 0, F.col("n_links")).otherwise(0).alias("n_links")))

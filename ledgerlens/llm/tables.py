@@ -47,6 +47,12 @@ def with_lookup(df: DataFrame, lookup: DataFrame, key: str, rows: int) -> DataFr
     return df.join(side, df[key].eqNullSafe(F.col("_lookup_key")), "left").drop("_lookup_key")
 
 
+def same_length(rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose array has the most common length, the larger one of equals; arrays of other lengths can't be compared."""
+    usual = rows.groupBy(F.size(column).alias("_size")).count().orderBy(F.desc("count"), F.desc("_size")).first()
+    return rows.filter(F.size(column) == (usual["_size"] if usual else 0))
+
+
 def pick(docs: DataFrame, ids: DataFrame, keep: bool) -> DataFrame:
     """The documents whose doc_id is in ``ids`` (keep) or is not; texts are shuffled only if there are too many ids to broadcast.
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.tables import Scratch
+from ledgerlens.llm.tables import Scratch, same_length
 
 CELLS = 16
 ROWS_PER_BLOCK, QUERIES_PER_BLOCK = 4096, 1024
@@ -59,11 +59,11 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
 
 
 def whole_vectors(rows: DataFrame, vector: Column, scale: int) -> DataFrame:
-    """vec_id and each component as floor(scale * x); vectors that are null, empty or hold a null or non-finite value are left out."""
+    """vec_id and each component as floor(scale * x); left out are vectors that are null, empty, of another length than most, or hold a null or non-finite value."""
     numbers = F.transform(vector, lambda x: x.cast("double"))
     fine = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
-    return (rows.filter(fine & (F.size(numbers) > 0))
-            .select("vec_id", F.transform(numbers, lambda x: F.floor(x * scale).cast("double")).alias("v")))
+    return same_length(rows.filter(fine & (F.size(numbers) > 0))
+                       .select("vec_id", F.transform(numbers, lambda x: F.floor(x * scale).cast("double")).alias("v")), "v")
 
 
 def search(rows: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.tables import Scratch, with_lookup
+from ledgerlens.llm.tables import Scratch, same_length, with_lookup
 
 PIVOTS = 8
 #: Entries tried at once, and vectors handled at once.
@@ -61,10 +61,8 @@ def whole_parts(rows: DataFrame, vector: Column, scale: int, parts: int) -> Data
     numbers = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
     fine = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double") * scale) < TOO_LARGE))
     kept = rows.filter(fine & (F.size(vector) > 0)).select("vec_id", "label", numbers.alias("v"))
-    usual = kept.groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
-    size = usual["size"] if usual else 0
-    room = F.array_repeat(F.lit(0).cast("long"), -size % parts)
-    return kept.filter(F.size("v") == size).withColumn("v", F.concat("v", room))
+    room = F.array_repeat(F.lit(0).cast("long"), F.pmod(-F.size("v"), F.lit(parts)))
+    return same_length(kept, "v").withColumn("v", F.concat("v", room))
 
 
 def _cut(rows: pa.RecordBatch, parts: int) -> np.ndarray:

@@ -159,6 +159,7 @@ def test_mix_comes_near_its_targets(spark):
         assert abs(sum(r.size * r.copies for r in own) - target[s]) <= 60 and max(r.copies for r in own) <= 2
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in rows)
+    assert {(r.copies, r["size"]) for r in mixed.collect()} == {("x", "y")}
     assert mixing.mix_sources(table(spark, [])).count() == 0
 
 

@@ -20,6 +20,13 @@ def test_text_after_empty_drawings_and_custom_tags_stays():
     assert [b[0] for b in read_blocks(html)] == ["one two three four", "five", "six", "seven"]
 
 
+def test_long_pages_are_read_alone():
+    sizes = [3] * 300 + [400] * 200 + [90_000]
+    groups = list(html_text.read_together(list(range(501)), sizes))
+    assert [k for g in groups for k in g] == list(range(501)) and groups[-1] == [500]
+    assert all(len(g) * max(sizes[k] for k in g) <= html_text.MOST_BLOCKS for g in groups[:-1]) and max(map(len, groups)) == 256
+
+
 def test_labeller_on_unseen_layouts(spark):
     texts = ["A sentence about the river and its banks. Another one follows, longer than the first.", "Bread is made of flour, water and salt."]
     pages = spark.createDataFrame([(i, f"u{i}", f"<article><p>{t}</p></article>", 1) for i, t in enumerate(texts)]

@@ -83,6 +83,15 @@ def test_vector_codes_equal_plain_rounds(spark, folder, vectors):
         (i, "".join(f"{x:02x}" for x in code), int(e), by_label[label], digest) for (i, _, label), code, e in zip(kept, found, error)]
 
 
+def test_nearest_vectors_equal_all_products(spark, folder, vectors):
+    kept = {i: [math.floor(64 * x) for x in v] for i, v, _ in vectors if v and len(v) == 10 and all(x is not None and math.isfinite(x) for x in v)}
+    score = lambda a, b: sum(x * y for x, y in zip(kept[a], kept[b]))
+    want = {(q, rank, i, score(q, i)) for q in kept if q % 20 == 0
+            for rank, i in enumerate(sorted((i for i in kept if i != q), key=lambda i: (-score(q, i), i))[:20], 1)}
+    rows = queries.nearest_vectors(spark, folder).collect()
+    assert len(rows) == len(want) and {tuple(r) for r in rows} == want
+
+
 @pytest.mark.parametrize("longest", [1, 3])
 def test_resampling_equals_plain_counts(spark, folder, documents, longest):
     from ledgerlens.llm import importance
@@ -139,6 +148,63 @@ def test_word_chance_sums_over_every_way_to_cut_it():
     assert np.isfinite(model.word_scores(["é" * 64])).all()
 
 
+def test_exact_copies_and_near_copies_equal_plain_groups(spark, folder, documents):
+    groups, sets = {}, {}
+    for i, text, *_ in documents:
+        groups.setdefault(re.sub(r"[\x20\x09-\x0D]+", " ", text or ""), []).append(i)
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        sets[i] = {tuple(words[k:k + 4]) for k in range(max(1, len(words) - 3))} if words else set()
+    want = {(i, ids[0], len(ids), i == ids[0], hashlib.sha256(text.encode()).hexdigest()) for text, ids in groups.items() for i in ids}
+    assert {tuple(r) for r in queries.exact_copies(spark, folder).collect()} == want
+    linked = lambda a, b: sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])
+    rows = queries.near_copies(spark, folder)
+    assert rows.columns == ["doc_id", "n_shingles", "component_id", "n_links"]
+    found = {r.doc_id: r for r in rows.collect()}
+    for i in sets:
+        partners = [j for j in sets if j != i and linked(i, j)]
+        assert found[i].n_shingles == len(sets[i]) and found[i].n_links == len(partners)
+        assert {found[j].component_id for j in partners} <= {found[i].component_id} and found[i].component_id <= i
+
+
+def test_mix_and_pieces_keep_to_their_sizes(spark, folder, documents):
+    rows = {r.doc_id: r for r in queries.source_mix(spark, folder).collect()}
+    for i, text, *_ in documents:
+        size = len(re.findall(r"[^\x20\x09-\x0D]+", text or ""))
+        assert rows[i]["size"] == size and rows[i].taken in (0, size, 2 * size)
+    from tokenizers import Tokenizer
+
+    encode = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).encode
+    pieces = queries.packed_pieces(spark, folder).collect()
+    for i, text, *_ in documents[-12:]:
+        ids = np.array(encode(text or "", add_special_tokens=False).ids + [2], "<u4")
+        own = sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start)
+        assert sum(p.length for p in own) == len(ids) and all(p.offset + p.length <= 4096 for p in own)
+        assert all(p.ids_crc32 == zlib.crc32(ids[p.start:p.start + p.length].tobytes()) and p.doc_tokens == len(ids) for p in own)
+
+
+def test_corpus_stages_keep_clean_documents(spark, folder, empty_folder, documents):
+    """Every stage on missing, empty, repeated and very long texts; the insult is made up."""
+    import corpus_pipeline
+
+    shape = "doc_id long, text string, lang string, source string, n_chars long"
+    rows = [(i, text if i % 5 or not text else f"{text} Grumblefool. {text}", *rest[:3]) for i, text, *rest in documents]
+    docs = spark.createDataFrame(rows + rows[-1:], shape)
+    root = fresh_path(spark, "stage-test")
+    labels = [(r[0], int("Grumblefool" in (r[1] or ""))) for r in rows if r[0] % 3]
+    spark.createDataFrame(labels + [(0, None)], "doc_id long, toxic int").write.parquet(f"{root}/labels.parquet")
+    toxic = {r[0] for r in rows if "Grumblefool" in (r[1] or "")}
+    for name, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, docs, root)
+        ids = {r.doc_id for r in kept.select("doc_id").collect()}
+        if name == "toxicity":
+            assert ids == {r[0] for r in rows} - toxic and kept.count() == len(rows) + 1 - len(toxic)
+        elif name != "packing":
+            assert ids and kept.columns == docs.columns
+        if name == "exact dedup":
+            assert kept.count() == len({re.sub(r"[\x20\x09-\x0D]+", " ", r[1] or "") for r in rows})
+        assert stage(spark, docs.limit(0), root).count() == 0
+
+
 def test_new_tables_without_rows_give_no_rows(spark, empty_folder):
     for query in (queries.vector_code_table, queries.resampled_documents, queries.languages):
         assert query(spark, empty_folder).count() == 0
