@@ -9,9 +9,10 @@ are the group totals.
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import predict_label
@@ -192,4 +193,46 @@ def auc_drift(auc: DataFrame, expected: dict[str, float], tolerance: float = 0.0
     return (exp.join(auc, "model", "left")
             .select("model", F.col("roc_auc").alias("auc"), "expected",
                     F.abs(F.col("roc_auc") - F.col("expected")).alias("gap"))
-            .withColumn("drifted", F.coalesce(F.col("gap") > tolerance, F.lit(False))))
+            .withColumn("drifted", F.col("gap") > tolerance))
+
+
+def _two_sided(z: Column) -> Column:
+    """Two-sided p-value of a standard normal z; Spark has no error function, so Python works it out for the one row."""
+    @F.udf("double")
+    def p_value(x):
+        return None if x is None else math.erfc(abs(x) / math.sqrt(2))
+
+    return p_value(z)
+
+
+def lift_significance(scored: DataFrame, table: DataFrame, base: str, other: str, spec: PanelSpec = PanelSpec()) -> DataFrame:
+    """One row: is the AUC gain of model ``other`` over ``base`` more than chance, when a firm's rows are dependent?
+
+    The standard error is a jackknife over firms. No AUC is computed anew: the pairs of a positive and a negative
+    row that leave with a firm are those of its positives with all negatives and of its negatives with all positives, read off
+    the threshold table, less the pairs within the firm, which would count twice.
+    ``scored`` has model, firm, label and score, both models scoring the same rows; ``table`` is its threshold table.
+    """
+    e, y = spec.entity, spec.label
+    positive = F.col(y) == 1
+    ranks = table.filter(F.col("model").isin(base, other)).select(
+        "model", "score", (F.col("tot_n") - F.col("fp") + F.col("neg") / 2).alias("beaten"), (F.col("tp") - F.col("pos") / 2).alias("beating"))
+    rows = scored.filter(F.col("model").isin(base, other)).select("model", "score", e, y).join(ranks, ["model", "score"], "left")
+    score_of = lambda kind: F.collect_list(F.when(kind, F.col("score")))  # a firm has one row for each test year
+    wins = lambda x, z: F.when(x > z, 1.0).when(x == z, 0.5).otherwise(0.0)
+    inner = F.aggregate("pos__", F.lit(0.0), lambda total, x: total + F.aggregate("neg__", F.lit(0.0), lambda t, z: t + wins(x, z)))
+    firms = (rows.groupBy(e, "model").agg(
+        F.count_if(positive).alias("p"), F.count_if(~positive).alias("n"), score_of(positive).alias("pos__"), score_of(~positive).alias("neg__"),
+        F.sum(F.when(positive, F.col("beaten")).otherwise(F.col("beating"))).alias("touched")).withColumn("left__", F.col("touched") - inner))
+    totals = rows.groupBy("model").agg(F.count_if(positive).alias("P"), F.count_if(~positive).alias("N"),
+                                       F.coalesce(F.sum(F.when(positive, F.col("beaten"))), F.lit(0.0)).alias("S"))
+    pairs = lambda p, n: F.nullif(p.cast("double") * n.cast("double"), F.lit(0.0))
+    sign = F.when(F.col("model") == other, 1.0).otherwise(-1.0)
+    firms = firms.join(F.broadcast(totals.withColumnsRenamed({c: f"all_{c}" for c in "PNS"})), "model")
+    without = (F.col("all_S") - F.col("left__")) / pairs(F.col("all_P") - F.col("p"), F.col("all_N") - F.col("n"))
+    whole = F.col("all_S") / pairs(F.col("all_P"), F.col("all_N"))
+    gains = firms.groupBy(e).agg(F.sum(sign * without).alias("g"), F.sum(sign * whole).alias("whole"))
+    found = gains.agg(F.count("*").alias("firms"), F.first("whole").alias("d_auc"), F.count("g").alias("known"), F.var_pop("g").alias("var"))
+    error = F.when(F.col("firms") == F.col("known"), F.sqrt((F.col("firms") - 1) * F.col("var")))
+    found = found.select("firms", "d_auc", error.alias("std_error"))
+    return found.withColumn("z", F.try_divide("d_auc", "std_error")).withColumn("p_value", _two_sided(F.col("z")))

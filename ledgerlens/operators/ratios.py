@@ -19,6 +19,9 @@ from ledgerlens.schema import COMPUTED_RATIOS, PANEL_COLUMNS, PanelSpec
 SPEC = PanelSpec()
 
 
+# Statement items that the ratios are made of, and those compared with the previous row.
+RATIO_INPUTS = ("rect", "sale", "invt", "cogs", "ap", "act", "che", "lct", "dlc", "txp",
+                "lt", "at", "dp", "ppegt", "ni")
 LAGGED_ITEMS = ("rect", "sale", "invt", "cogs", "ap", "act", "che", "lct", "dlc", "txp", "lt", "at")
 
 
@@ -34,21 +37,25 @@ def _asset_quality() -> Column:
     return safe_div(F.col("at") - F.col("act") - F.col("ppegt"), F.col("at"))
 
 
+def lagged_terms(columns) -> dict[str, Column]:
+    """What a ratio takes from the previous row, by name: lagged items and sub-ratios that the columns allow."""
+    have = set(columns)
+    terms = {c: F.col(c) for c in LAGGED_ITEMS if c in have}
+    derived = {"dep_rate": (_dep_rate, ("dp", "ppegt")), "margin": (_margin, ("sale", "cogs")),
+               "asset_quality": (_asset_quality, ("at", "act", "ppegt"))}
+    return terms | {k: make() for k, (make, needs) in derived.items() if have.issuperset(needs)}
+
+
 def with_previous_row(panel: DataFrame, spec: PanelSpec = SPEC) -> DataFrame:
     """Adds prev__x, the firm's previous-row value, for every lagged item and sub-ratio.
 
     All lags share one window, so Spark plans a single exchange, sort and window.
     """
     w = Window.partitionBy(spec.entity).orderBy(spec.period)
-    have = set(panel.columns)
-    terms = {c: F.col(c) for c in LAGGED_ITEMS if c in have}
-    derived = {"dep_rate": (_dep_rate, ("dp", "ppegt")), "margin": (_margin, ("sale", "cogs")),
-               "asset_quality": (_asset_quality, ("at", "act", "ppegt"))}
-    terms.update({k: make() for k, (make, needs) in derived.items() if have.issuperset(needs)})
     # A row without a firm key has no previous row.
     return panel.withColumns({
         f"prev__{name}": F.when(F.col(spec.entity).isNotNull(), F.lag(x, 1).over(w))
-        for name, x in terms.items()})
+        for name, x in lagged_terms(panel.columns).items()})
 
 
 def _prev(name: str) -> Column:

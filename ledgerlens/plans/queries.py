@@ -11,15 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import panel as panel_ops
-from ledgerlens.operators import profiling, ratios, split, validation
+from ledgerlens.operators import profiling, ratios, split, validation, versions
 from ledgerlens.schema import (COMPUTED_RATIOS, PANEL_COLUMNS, RAW_ITEMS, PanelSpec)
 from ledgerlens.sources.tables import (catalog_features, file_columns, folder_state, fresh_path, read_feature_catalog,
                                        read_firm_years, table_path)
 
 SPEC = PanelSpec()
 
-RATIO_INPUTS = ("rect", "sale", "invt", "cogs", "ap", "act", "che", "lct", "dlc", "txp",
-                "lt", "at", "dp", "ppegt", "ni")
 
 
 def delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +31,7 @@ def current(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
 def enriched(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     """Enriched panel; ``columns`` limits the carried panel columns (ratios always come)."""
     cols = None if columns is None else list(dict.fromkeys(
-        ["misstate", *RATIO_INPUTS, *[c for c in columns if c not in COMPUTED_RATIOS]]))
+        ["misstate", *ratios.RATIO_INPUTS, *[c for c in columns if c not in COMPUTED_RATIOS]]))
     out = ratios.enrich(current(spark, data_dir, cols))
     if columns is not None:
         out = out.select(*SPEC.keys, *[c for c in columns if c not in SPEC.keys])
@@ -61,6 +59,16 @@ def forensic_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched(spark, data_dir, [*SPEC.keys, *COMPUTED_RATIOS])
 
 
+def point_in_time_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forensic ratios of every delivered version, from what had been delivered by then."""
+    return versions.point_in_time_ratios(delivery(spark, data_dir))
+
+
+def restatement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item that a restated delivery changed, with old and new value."""
+    return versions.restatement_changes(delivery(spark, data_dir))
+
+
 def cfo_proxy(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = current(spark, data_dir, ["act", "che", "lct", "dlc", "txp", "ni"])
     return ratios.add_cfo_proxy(cur).select("gvkey", "fyear", "cfo_proxy")
@@ -436,6 +444,12 @@ def feature_set_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.feature_set_lift(auc, ap, {"boosted": ("boosted_a", "boosted_b")})
 
 
+def lift_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the forensic features' gain in AUC is more than chance, each firm's years being dependent."""
+    scored = _scored(spark, data_dir)
+    return metrics.lift_significance(scored, metrics.threshold_table(scored), "boosted_a", "boosted_b")
+
+
 def auc_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.auc_checkpoint(roc_auc_by_model(spark, data_dir))
 
