@@ -71,15 +71,16 @@ def screen_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # Training and comparison
 
 
-def _split_table(spark: SparkSession, data_dir: str, out: str, features) -> DataFrame:
+def split_table(spark: SparkSession, data_dir: str, out: str, features) -> DataFrame:
     """The split, written once and read back, so every fit sees the same rows."""
     rows = q.split_rows(spark, data_dir, [*features, "p_aaer"])
     rows.write.mode("overwrite").parquet(f"{out}/split")
     return spark.read.parquet(f"{out}/split")
 
 
-def _fit_one(spark, kind: str, feature_set: str, rows: DataFrame, feats, out: str, rounds: int, bags: int):
-    cleaner = cleaning.PanelCleaner(feats).fit(rows)
+def fit_one(spark, kind: str, feature_set: str, rows: DataFrame, feats, out: str, rounds: int, bags: int, cleaner=None):
+    """Fits and saves one learner with its cleaning statistics; gives its scores of the test rows and the folder it is in."""
+    cleaner = cleaner or cleaning.PanelCleaner(feats).fit(rows)
     cleaned = cleaner.transform(rows).select("gvkey", "fyear", "split", "misstate", "p_aaer", *feats)
     train = cleaned.filter(F.col("split") == "train")
     test = cleaned.filter(F.col("split") == "test")
@@ -106,17 +107,22 @@ def score_fitted(spark: SparkSession, path: str, kind: str, rows: DataFrame, kee
     return models.score_bagging(models.bagging_nodes(spark, f"{path}/model", feats), cleaned, feats, keep)
 
 
+def attribute_fitted(spark: SparkSession, path: str, rows: DataFrame, keep) -> tuple[DataFrame, trees.CompiledModel]:
+    """Margin, cleaned values and attributions of every row by a boosted model saved in a model folder, and the model."""
+    cleaner = cleaning.CleaningModel.load(f"{path}/cleaning.json", spark)
+    feats = cleaner.stats.features
+    nodes = models.boosted_nodes(spark, f"{path}/model", feats).withColumn("model", F.lit("boosted"))
+    compiled = trees.load_models(nodes, {"boosted": feats})["boosted"]
+    return trees.attribute_rows(cleaner.transform(rows), compiled, keep), compiled
+
+
 def explain_fitted(spark: SparkSession, path: str, rows: DataFrame, keep) -> tuple[DataFrame, float]:
     """Attributions of a boosted model saved in a model folder, a row per input row and feature, and its base value.
 
     Base value and attributions of a row add up to the log-odds of its score.
     """
-    cleaner = cleaning.CleaningModel.load(f"{path}/cleaning.json", spark)
-    feats = cleaner.stats.features
-    nodes = models.boosted_nodes(spark, f"{path}/model", feats).withColumn("model", F.lit("boosted"))
-    compiled = trees.load_models(nodes, {"boosted": feats})["boosted"]
-    attributed = trees.attribute_rows(cleaner.transform(rows), compiled, keep)
-    return trees.long_attributions(attributed, feats, keep), compiled.base_value
+    attributed, compiled = attribute_fitted(spark, path, rows, keep)
+    return trees.long_attributions(attributed, compiled.features, keep), compiled.base_value
 
 
 def fit_and_score(spark: SparkSession, data_dir: str, kind: str, rounds: int = 300, bags: int = 300,
@@ -127,9 +133,9 @@ def fit_and_score(spark: SparkSession, data_dir: str, kind: str, rounds: int = 3
     """
     out = fresh_path(spark, f"fit_{kind}")
     fsets = q.feature_sets(spark, data_dir)
-    rows = _split_table(spark, data_dir, out, fsets["B"])
+    rows = split_table(spark, data_dir, out, fsets["B"])
     results = q._parallel([
-        (lambda s=s: _fit_one(spark, kind, s, rows, fsets[s], out, rounds, bags)) for s in sets])
+        (lambda s=s: fit_one(spark, kind, s, rows, fsets[s], out, rounds, bags)) for s in sets])
     parts = []
     for s, (scored, path) in zip(sets, results):
         again = score_fitted(spark, path, kind, rows.filter(F.col("split") == "test"), ["gvkey", "fyear"])
@@ -150,10 +156,10 @@ def train_and_compare(spark: SparkSession, data_dir: str, rounds: int = 300, bag
     """Splits once, cleans per set on train rows, fits four models, evaluates and saves them."""
     out = fresh_path(spark, "train_and_compare")
     fsets = q.feature_sets(spark, data_dir)
-    rows = _split_table(spark, data_dir, out, fsets["B"])
+    rows = split_table(spark, data_dir, out, fsets["B"])
     grid = [(k, s) for k in ("boosted", "balanced_bagging") for s in ("A", "B")]
     fitted = q._parallel([
-        (lambda k=k, s=s: _fit_one(spark, k, s, rows, fsets[s], out, rounds, bags)) for k, s in grid])
+        (lambda k=k, s=s: fit_one(spark, k, s, rows, fsets[s], out, rounds, bags)) for k, s in grid])
     scored = None
     for (k, s), (sc, _) in zip(grid, fitted):
         part = sc.select(F.lit(k).alias("model"), F.lit(s).alias("feature_set"), "misstate", "score")

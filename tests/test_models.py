@@ -57,10 +57,10 @@ def test_saved_bagging_gives_the_mean_of_its_trees(spark, cleaned, tmp_path):
 def test_fitted_models_reload_and_explain(spark, sf001):
     out = fresh_path(spark, "fitted")
     feats = q.feature_sets(spark, sf001)["B"]
-    rows = jobs._split_table(spark, sf001, out, feats)
+    rows = jobs.split_table(spark, sf001, out, feats)
     test = rows.filter(F.col("split") == "test")
     for kind in ("boosted", "balanced_bagging"):
-        scored, path = jobs._fit_one(spark, kind, "B", rows, feats, out, rounds=10, bags=10)
+        scored, path = jobs.fit_one(spark, kind, "B", rows, feats, out, rounds=10, bags=10)
         again = jobs.score_fitted(spark, path, kind, test, ["gvkey", "fyear"])
         assert {(r.gvkey, r.fyear): r.score for r in again.collect()} == {(r.gvkey, r.fyear): r.score for r in scored.collect()}
         if kind == "boosted":
