@@ -22,6 +22,8 @@ from ledgerlens.schema import DOUBLE_COLUMNS, PanelSpec
 from ledgerlens.sources.tables import list_children
 
 SPEC = PanelSpec()
+#: With more carried columns than this, whole rows are compared once instead of each column by itself.
+NARROW = 8
 
 
 def _payload(df: DataFrame, spec: PanelSpec) -> list[str]:
@@ -35,10 +37,11 @@ def collapse_versions(delivery: DataFrame, spec: PanelSpec = SPEC) -> DataFrame:
     payload = _payload(delivery, spec)
     # One aggregate: exact repeats share a delivery time and are identical rows, so
     # the partial (map-side) step already collapses them before the shuffle.
-    return (delivery
-            .groupBy(e, p)
-            .agg(*[F.max_by(c, v).alias(c) for c in payload],
-                 F.array_sort(F.collect_set(v)).alias("versions")))
+    versions = F.array_sort(F.collect_set(v)).alias("versions")
+    if len(payload) <= NARROW:
+        return delivery.groupBy(e, p).agg(*[F.max_by(c, v).alias(c) for c in payload], versions)
+    return (delivery.groupBy(e, p).agg(F.max_by(F.struct(*payload), v).alias("row__"), versions)
+            .select(e, p, "row__.*", "versions"))
 
 
 def merge_states(state: DataFrame, batch: DataFrame, spec: PanelSpec = SPEC) -> DataFrame:

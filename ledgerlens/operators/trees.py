@@ -331,6 +331,26 @@ def score_rows(rows: DataFrame, model: CompiledModel, keep: list[str]) -> DataFr
     return rows.select(*dict.fromkeys([*keep, *feats])).mapInPandas(fn, schema)
 
 
+def score_models(rows: DataFrame, models: dict[str, CompiledModel], keep: list[str]) -> DataFrame:
+    """One row per model and input row, with model, the kept columns, margin and score; the rows are read once for all models."""
+    bc = rows.sparkSession.sparkContext.broadcast({name: m.to_plain() for name, m in models.items()})
+    feats = list(dict.fromkeys(f for m in models.values() for f in m.features))
+    schema = T.StructType([T.StructField("model", T.StringType())] + [rows.schema[c] for c in keep]
+                          + [T.StructField("margin", T.DoubleType()), T.StructField("score", T.DoubleType())])
+
+    def fn(batches):
+        loaded = {name: CompiledModel(**plain) for name, plain in bc.value.items()}
+        for pdf in batches:
+            for name, mdl in loaded.items():
+                out = pdf[keep].copy()
+                out.insert(0, "model", name)
+                out["margin"] = margins(mdl, _matrix(pdf, mdl.features))
+                out["score"] = 1.0 / (1.0 + np.exp(-out["margin"]))
+                yield out
+
+    return rows.select(*dict.fromkeys([*keep, *feats])).mapInPandas(fn, schema)
+
+
 def attribute_rows(rows: DataFrame, model: CompiledModel, keep: list[str]) -> DataFrame:
     """Adds margin and shap (array in feature slot order) to every row."""
     bc = rows.sparkSession.sparkContext.broadcast(model.to_plain())

@@ -6,10 +6,9 @@ result table of its question. Paths of outputs are fresh per run.
 
 from __future__ import annotations
 
-import json
 
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning, explain, metrics, models, ratios, screening, split, trees
@@ -17,36 +16,38 @@ from ledgerlens.operators import panel as panel_ops
 from ledgerlens.operators.validation import assert_no_fatal, validation_report
 from ledgerlens.plans import queries as q
 from ledgerlens.schema import COMPUTED_RATIOS, PANEL_COLUMNS, PanelSpec, SplitSpec
-from ledgerlens.sources.tables import (file_columns, fresh_path, materialize, read_firm_years, table_path,
-                                       write_text)
+from ledgerlens.sources.tables import (file_columns, fresh_path, materialize, read_firm_years, remove_folder, table_path)
 from ledgerlens.streaming import incremental
 
 SPEC = PanelSpec()
 
 
-def _checksum(df: DataFrame) -> tuple:
-    cols = sorted(df.columns)
-    r = df.agg(F.count(F.lit(1)).alias("n"),
-               F.sum(F.xxhash64(*[F.col(c) for c in cols]).cast("decimal(38,0)")).alias("h")).collect()[0]
-    return int(r["n"]), r["h"]
+def _checksum(columns) -> list:
+    """Aggregates that give a table's row count and an order-independent hash of its rows."""
+    return [F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*sorted(columns)).cast("decimal(38,0)")).alias("h")]
 
 
 def build_enriched_panel(spark: SparkSession, delivery_path: str, out_path: str,
                          fmt: str = "parquet") -> DataFrame:
     """Validates the delivery, keeps current versions, adds the ratios and writes by fiscal year.
 
-    Fails on fatal defects; the written panel is reloaded and compared with the
-    computed one by row count and an order-independent checksum.
+    The panel is computed once, into a table of its own, from which it is checked and then written. Fails on
+    fatal defects before ``out_path`` is touched. Row count and checksum are observed while writing
+    and compared with the panel as read back.
     """
     raw = read_firm_years(spark, delivery_path, fmt)
-    enriched = ratios.enrich(panel_ops.current_panel(raw))
-    report = validation_report(raw, enriched, file_columns(spark, delivery_path, fmt))
-    assert_no_fatal(report)
-    enriched.write.mode("overwrite").partitionBy("fyear").parquet(out_path)
-    cols = [*PANEL_COLUMNS, *COMPUTED_RATIOS]
+    staged = fresh_path(spark, "staged_panel")
+    ratios.enrich(panel_ops.current_panel(raw)).write.parquet(staged)
+    enriched = spark.read.parquet(staged)
+    assert_no_fatal(validation_report(raw, enriched, file_columns(spark, delivery_path, fmt)))
+    cols, written = [*PANEL_COLUMNS, *COMPUTED_RATIOS], Observation()
+    # Balanced by year: a large year is split over tasks, and small ones don't get a file from every task.
+    (enriched.hint("rebalance", "fyear").observe(written, *_checksum(cols))
+     .write.mode("overwrite").partitionBy("fyear").parquet(out_path))
     reloaded = spark.read.parquet(out_path).select(*cols)
-    if _checksum(reloaded) != _checksum(enriched.select(*cols)):
+    if reloaded.agg(*_checksum(cols)).first().asDict() != written.get:
         raise RuntimeError(f"the panel written to {out_path} differs from the computed panel")
+    remove_folder(spark, staged)
     return reloaded
 
 

@@ -390,14 +390,10 @@ def _scored(spark, data_dir, names=tuple(SAVED_MODELS)) -> DataFrame:
 
 
 def _score_plan(spark, data_dir, names=tuple(SAVED_MODELS)) -> DataFrame:
-    models = compiled_models(spark, data_dir, names)
-    out = None
-    for name in names:
-        test = cleaned_test_rows(spark, data_dir, SAVED_MODELS[name])
-        s = trees.score_rows(test, models[name], ["gvkey", "fyear", "misstate", "p_aaer"])
-        s = s.select(F.lit(name).alias("model"), "gvkey", "fyear", "misstate", "p_aaer", "margin", "score")
-        out = s if out is None else out.unionByName(s)
-    return out
+    # Set A is part of set B and features are cleaned one by one, so one cleaned table serves every model.
+    widest = max((SAVED_MODELS[n] for n in names), key=lambda s: len(feature_sets(spark, data_dir)[s]))
+    test = cleaned_test_rows(spark, data_dir, widest)
+    return trees.score_models(test, compiled_models(spark, data_dir, names), ["gvkey", "fyear", "misstate", "p_aaer"])
 
 
 def score_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
