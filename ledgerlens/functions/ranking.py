@@ -1,89 +1,26 @@
-"""Exact running sums, ranks and quantiles without a single-task window.
-
-A window with no partition (or one per feature) would put a whole column on
-one task. Instead values are first reduced to counts per distinct value
-(map-side combined), then cut into range buckets whose boundaries come from
-approximate quantiles computed once. Running sums are taken within each
-(group, bucket) and the totals of earlier buckets are added from a small
-offsets table. The boundaries only balance the work: every result is exact.
+"""Exact quantiles, ranks and running sums of any number of rows, without a task that holds a whole group.
+
+Quantiles take two passes over the values, which are written once before. The first counts values in narrow bins and so finds the
+bin that holds each wanted position. The second counts the distinct values of these bins only, which
+fixes the position exactly. Running sums and ranks use range partitions with offsets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
-_BROADCAST_LIMIT_ROWS = 2_000_000
-# A group with at most this many rows may be handled whole by one task (exact
-# percentile buffer or one window partition); larger groups take the bucketed path.
-SINGLE_TASK_LIMIT = 1_000_000
-_ONE = "one__"
-
-
-def largest_group(df: DataFrame, group_cols) -> int:
-    """Row count of the largest group (one small aggregate job)."""
-    g = list(group_cols)
-    sizes = df.groupBy(*g).agg(F.count(F.lit(1)).alias("n__")) if g else df.select(F.count(F.lit(1)).alias("n__"))
-    row = sizes.agg(F.max("n__").alias("m")).collect()[0]
-    return int(row["m"] or 0)
-
-
-def _with_group(df: DataFrame, group_cols):
-    g = list(group_cols)
-    if g:
-        return df, g
-    return df.withColumn(_ONE, F.lit(0)), [_ONE]
-
-
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= _BROADCAST_LIMIT_ROWS else df
-
+from ledgerlens.functions.ordering import running_totals
+from ledgerlens.sources.tables import materialize
 
-def bucket_bounds(vals: DataFrame, group_cols, order_col: str, buckets: int = DEFAULT_BUCKETS):
-    """Approximate range boundaries per group, collected once (groups x buckets values)."""
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = vals.groupBy(*group_cols).agg(
-        F.array_distinct(F.percentile_approx(order_col, probs, 10 * buckets)).alias("bounds__"))
-    rows = bounds.collect()
-    spark = vals.sparkSession
-    fixed = spark.createDataFrame(rows, schema=bounds.schema) if rows else None
-    return fixed, len(rows)
+#: Bins that a doubling of the value passes through; a bin's ends differ by less than 0.3 %.
+BINS = 256
 
 
-def running_sums(vals: DataFrame, group_cols, order_col: str, sum_cols, tiebreak=(),
-                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Adds cum_<c>: inclusive running sum of each sum column in ascending order.
-
-    Order is by ``order_col`` then ``tiebreak`` within each group. Rows with a
-    NULL ``order_col`` must be removed by the caller, and group keys must not be NULL.
-    """
-    vals, g = _with_group(vals, group_cols)
-    sum_cols = list(sum_cols)
-    if largest_group(vals, g) <= SINGLE_TASK_LIMIT:
-        # Every group is small enough for one window partition.
-        upto = (Window.partitionBy(*g).orderBy(order_col, *tiebreak)
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        out = vals.withColumns({f"cum_{c}": F.sum(c).over(upto) for c in sum_cols})
-        return out.drop(_ONE) if _ONE in out.columns else out
-    fixed, n_groups = bucket_bounds(vals, g, order_col, buckets)
-    if fixed is None:
-        out = vals.withColumns({f"cum_{c}": F.lit(None).cast("long") for c in sum_cols})
-        return out.drop(_ONE) if _ONE in out.columns else out
-    bucketed = (vals.join(_maybe_broadcast(fixed, n_groups), g, "inner")
-                .withColumn("bucket__", F.size(F.filter("bounds__", lambda b: b < F.col(order_col))))
-                .drop("bounds__"))
-    totals = bucketed.groupBy(*g, "bucket__").agg(*[F.sum(c).alias(f"tot__{c}") for c in sum_cols])
-    before = Window.partitionBy(*g).orderBy("bucket__").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*g, "bucket__", *[
-        F.coalesce(F.sum(f"tot__{c}").over(before), F.lit(0)).alias(f"off__{c}") for c in sum_cols])
-    upto = (Window.partitionBy(*g, "bucket__").orderBy(order_col, *tiebreak)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ran = bucketed.withColumns({f"run__{c}": F.sum(c).over(upto) for c in sum_cols})
-    out = (ran.join(_maybe_broadcast(offsets, n_groups * buckets), g + ["bucket__"], "inner")
-           .withColumns({f"cum_{c}": F.col(f"run__{c}") + F.col(f"off__{c}") for c in sum_cols})
-           .drop("bucket__", *[f"run__{c}" for c in sum_cols], *[f"off__{c}" for c in sum_cols]))
-    return out.drop(_ONE) if _ONE in out.columns else out
+def _bin(x: Column) -> Column:
+    """Number of a value's bin; it never falls as the value rises. Infinities have the outermost bins."""
+    size = F.least(F.floor(F.log2(F.abs(x)) * BINS).cast("double"), F.lit(1025.0 * BINS)) + 1100 * BINS
+    return F.when(x == 0, F.lit(0)).otherwise(F.signum(x) * size).cast("int")
 
 
 def value_counts(df: DataFrame, group_cols, value_col: str, extra_sums: dict | None = None) -> DataFrame:
@@ -94,61 +31,54 @@ def value_counts(df: DataFrame, group_cols, value_col: str, extra_sums: dict | N
     return df.filter(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(*aggs)
 
 
-def exact_quantiles(df: DataFrame, group_cols, value_col: str, probs: dict[str, float],
-                    buckets: int = DEFAULT_BUCKETS, max_group_rows: int | None = None) -> DataFrame:
+def running_sums(vals: DataFrame, group_cols, order_col: str, sum_cols, tiebreak=()) -> DataFrame:
+    """Adds cum_<c>: inclusive running sum of each sum column in ascending order of ``order_col``, then ``tiebreak``."""
+    return running_totals(materialize(vals, "values"), list(group_cols), [order_col, *tiebreak], list(sum_cols))
+
+
+def neighbours(df: DataFrame, group_cols, value_col: str, probs: dict[str, float]) -> DataFrame:
+    """(group..., name, n, low, high, part): the two values around each quantile's position q * (n - 1), and the part of the way between.
+
+    Groups without non-NULL values do not appear. Group keys must not be NULL.
+    """
+    g, value = list(group_cols), F.col(value_col)
+    values = materialize(df.filter(value.isNotNull()).select(*g, value_col), "values").withColumn("bin__", _bin(value))
+    rising = lambda *order: Window.partitionBy(*g, *order[:-1]).orderBy(order[-1])
+    spots = F.array(*[F.struct(F.lit(k).alias("name"), (F.lit(float(q)) * (F.col("n") - 1)).alias("at")) for k, q in probs.items()])
+    holds = lambda at: (F.col("upto__") > at) & (F.col("upto__") - F.col("c__") <= at)
+    bins = (values.groupBy(*g, "bin__").agg(F.count(F.lit(1)).alias("c__"))
+            .withColumns({"upto__": F.sum("c__").over(rising("bin__")), "n": F.sum("c__").over(Window.partitionBy(*g))})
+            .withColumn("s__", F.explode(F.filter(spots, lambda s: holds(F.floor(s["at"])) | holds(F.ceil(s["at"])))))
+            .select(*g, "bin__", "n", (F.col("upto__") - F.col("c__")).alias("before__"), "s__.name", "s__.at"))
+    near = (values.join(bins, [*g, "bin__"]).groupBy(*g, "bin__", "n", "before__", "name", "at", value_col).agg(F.count(F.lit(1)).alias("c__"))
+            .withColumn("upto__", F.sum("c__").over(rising("name", "bin__", value_col)) + F.col("before__")))
+    return (near.groupBy(*g, "name", "n", "at")
+            .agg(F.max(F.when(holds(F.floor("at")), value)).alias("low"), F.max(F.when(holds(F.ceil("at")), value)).alias("high"))
+            .withColumn("part", F.col("at") - F.floor("at")).drop("at"))
+
+
+def between(low: Column, high: Column, part: Column) -> Column:
+    """Linear interpolation that keeps equal and infinite neighbours as they are."""
+    return F.when((part == 0) | (low == high), low).otherwise(low + (high - low) * part)
+
+
+def exact_quantiles(df: DataFrame, group_cols, value_col: str, probs: dict[str, float]) -> DataFrame:
     """Linearly interpolated quantiles (position q * (n - 1) from 0) per group, plus n.
 
     Groups without non-NULL values do not appear; callers left-join their group list.
-    ``max_group_rows`` is an upper bound on any group's size that the caller
-    already knows (say, the row count of the table the values come from); when
-    it is small enough the size-check job is skipped.
     """
-    g = list(group_cols)
-    names = list(probs)
-    present = df.filter(F.col(value_col).isNotNull())
-    bound = max_group_rows if max_group_rows is not None else largest_group(present, g)
-    if bound <= SINGLE_TASK_LIMIT:
-        # Every group's values fit one task's exact percentile buffer.
-        pcts = [float(probs[k]) for k in names]
-        aggd = present.groupBy(*g).agg(F.count(F.lit(1)).alias("n"),
-                                       F.percentile(value_col, pcts).alias("p__"))
-        return aggd.select(*g, "n", *[F.col("p__")[i].alias(k) for i, k in enumerate(names)])
-    vals = value_counts(df, g, value_col)
-    ranked = running_sums(vals, g, value_col, ["c"], buckets=buckets)
-    ranked = ranked.withColumn("first__", F.col("cum_c") - F.col("c"))
-    ranked, gg = _with_group(ranked, g)
-    n = ranked.groupBy(*gg).agg(F.sum("c").alias("n"))
-    wanted = F.array(*[F.struct(F.lit(k).alias("qname__"), F.lit(float(v)).alias("q__"))
-                       for k, v in probs.items()])
-    targets = (n.withColumn("t__", F.explode(wanted)).select(*gg, "n", "t__.qname__", "t__.q__")
-               .withColumn("pos__", F.col("q__") * (F.col("n") - 1))
-               .withColumn("rlo__", F.floor("pos__"))
-               .withColumn("rhi__", F.ceil("pos__"))
-               .withColumn("frac__", F.col("pos__") - F.col("rlo__")))
-    hit_lo = (F.col("first__") <= F.col("rlo__")) & (F.col("rlo__") < F.col("cum_c"))
-    hit_hi = (F.col("first__") <= F.col("rhi__")) & (F.col("rhi__") < F.col("cum_c"))
-    picked = (ranked.join(targets, gg, "inner").filter(hit_lo | hit_hi)
-              .groupBy(*gg, "qname__")
-              .agg(F.max(F.when(hit_lo, F.col(value_col))).alias("vlo__"),
-                   F.max(F.when(hit_hi, F.col(value_col))).alias("vhi__"),
-                   F.first("frac__").alias("frac__")))
-    interp = F.when((F.col("frac__") == 0) | (F.col("vlo__") == F.col("vhi__")), F.col("vlo__")) \
-        .otherwise(F.col("vlo__") + (F.col("vhi__") - F.col("vlo__")) * F.col("frac__"))
-    wide = (picked.withColumn("qv__", interp)
-            .groupBy(*gg).pivot("qname__", names).agg(F.first("qv__")))
-    out = n.join(wide, gg, "left").select(*gg, "n", *names)
-    return out.drop(_ONE) if _ONE in out.columns else out
-
-
-def ordinal_rank(df: DataFrame, group_cols, order_col: str, tiebreak=(), descending=False,
-                 name: str = "rank", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    value = between(F.col("low"), F.col("high"), F.col("part"))
+    return (neighbours(df, group_cols, value_col, probs).groupBy(*group_cols, "n")
+            .agg(*[F.max(F.when(F.col("name") == k, value)).alias(k) for k in probs]))
+
+
+def ordinal_rank(df: DataFrame, group_cols, order_col: str, tiebreak=(), descending=False, name: str = "rank") -> DataFrame:
     """Position from 1 in the given order; ties in ``order_col`` are broken by ``tiebreak``.
 
     Descending order on the value is ascending order on its negation. Tie-break
     columns stay ascending. Rows with a NULL value are left out.
     """
-    key = "key__"
-    base = df.filter(F.col(order_col).isNotNull()).withColumn(
-        key, -F.col(order_col) if descending else F.col(order_col)).withColumn("one__c", F.lit(1))
-    ranked = running_sums(base, group_cols, key, ["one__c"], tiebreak=tiebreak, buckets=buckets)
-    return ranked.withColumn(name, F.col("cum_one__c").cast("int")).drop(key, "one__c", "cum_one__c")
+    base = df.filter(F.col(order_col).isNotNull()).withColumns(
+        {"key__": -F.col(order_col) if descending else F.col(order_col), "one__": F.lit(1)})
+    ranked = running_sums(base, group_cols, "key__", ["one__"], tiebreak)
+    return ranked.withColumn(name, F.col("cum_one__").cast("int")).drop("key__", "one__", "cum_one__")

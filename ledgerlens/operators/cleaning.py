@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.ranking import exact_quantiles
+from ledgerlens.functions.ranking import exact_quantiles, neighbours
 from ledgerlens.operators.profiling import long_values
 from ledgerlens.schema import PanelSpec
 
@@ -217,6 +217,10 @@ def collect_bounds(bounds_df: DataFrame) -> dict[str, tuple]:
     return {r["feature"]: (r["lo"], r["hi"]) for r in rows}
 
 
+def _between(low: float, high: float, part: float) -> float:
+    return low if part == 0 or low == high else low + (high - low) * part
+
+
 class PanelCleaner:
     """Estimator: fits bounds and medians on the train rows of a split table.
 
@@ -232,33 +236,25 @@ class PanelCleaner:
 
     def fit(self, rows: DataFrame) -> "CleaningModel":
         p = self.spec.period
-        # Two statistics jobs read the train rows; keep them for the fit only.
-        train = _train(rows).select(p, *self.features).persist()
-        try:
-            # Every quantile group holds at most one value per train row.
-            n_train = train.count()
-            long = long_values(train, self.features)
-            q = exact_quantiles(long, ["feature"], "value", {"lo": self.lo_q, "hi": self.hi_q},
-                                max_group_rows=n_train).collect()
-            bounds = {f: (None, None) for f in self.features}
-            bounds.update({r["feature"]: (r["lo"], r["hi"]) for r in q})
-            lo = {f: b[0] for f, b in bounds.items()}
-            hi = {f: b[1] for f, b in bounds.items()}
-            clipped = clip_columns(train, self.features, lo, hi)
-            both = (clipped.withColumn("lv__", F.explode(F.array(F.lit(0), F.lit(1))))
-                    .withColumn("fy__", F.when(F.col("lv__") == 0, F.col(p)).otherwise(F.lit(0))))
-            med = exact_quantiles(long_values(both, self.features, keep=["lv__", "fy__"]),
-                                  ["feature", "lv__", "fy__"], "value", {"median": 0.5},
-                                  max_group_rows=n_train).collect()
-        finally:
-            train.unpersist()
+        # Each value counts for its year and, under year 0, for all of them. Clipping keeps the order of values, so
+        # the medians of clipped values follow from the same pass as the bounds.
+        long = long_values(_train(rows), self.features, keep=[F.array(F.col(p), F.lit(0)).alias("years__")])
+        around = neighbours(long.select("feature", "value", F.explode("years__").alias("fy__")).filter("fy__ IS NOT NULL"), ["feature", "fy__"],
+                            "value", {"lo": self.lo_q, "median": 0.5, "hi": self.hi_q}).collect()
+        bounds = {f: [None, None] for f in self.features}
+        for r in around:
+            if r["fy__"] == 0 and r["name"] != "median":
+                bounds[r["feature"]][r["name"] == "hi"] = _between(r["low"], r["high"], r["part"])
         overall = {f: None for f in self.features}
         by_year: dict[str, dict[int, float | None]] = {f: {} for f in self.features}
-        for r in med:
-            if r["lv__"] == 1:
-                overall[r["feature"]] = r["median"]
-            else:
-                by_year[r["feature"]][int(r["fy__"])] = r["median"]
+        for r in around:
+            if r["name"] == "median":
+                lo, hi = bounds[r["feature"]]
+                median = _between(*(min(max(x, lo), hi) for x in (r["low"], r["high"])), r["part"])
+                if r["fy__"] == 0:
+                    overall[r["feature"]] = median
+                else:
+                    by_year[r["feature"]][int(r["fy__"])] = median
         stats = CleaningStats(self.features, {f: bounds[f][0] for f in self.features},
                               {f: bounds[f][1] for f in self.features}, overall, by_year)
         return CleaningModel(stats, self.by_period, self.spec)

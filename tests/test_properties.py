@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import itertools
+import math
 import os
+import random
 import tempfile
 
 import pytest
@@ -62,27 +64,36 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
     assert_same_rows(b, rows_of(a, a.columns), a.columns, key=["gvkey", "fyear"])
 
 
-def test_bucketed_paths_equal_single_task_paths(spark, sf0001, monkeypatch):
-    df = q.split_rows(spark, sf0001, ["at", "sale", "receivables_index"])
-    long = df.select(F.explode(F.array(
-        *[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in ("at", "sale", "receivables_index")]
-    )).alias("r")).select("r.*")
-    probs = {"lo": 0.01, "mid": 0.5, "hi": 0.99}
-    small = ranking.exact_quantiles(long, ["feature"], "value", probs)
-    expected = rows_of(small, small.columns)
-    monkeypatch.setattr(ranking, "SINGLE_TASK_LIMIT", 0)
-    big = ranking.exact_quantiles(long, ["feature"], "value", probs, buckets=7)
-    assert_same_rows(big, expected, small.columns, key=["feature"])
-    scored = df.select(F.lit("m").alias("model"), "misstate", F.col("receivables_index").alias("score")) \
-        .filter(F.col("score").isNotNull())
-    auc_big = metrics.roc_auc(metrics.threshold_table(scored)).collect()[0].roc_auc
-    monkeypatch.setattr(ranking, "SINGLE_TASK_LIMIT", 10**9)
-    auc_small = metrics.roc_auc(metrics.threshold_table(scored)).collect()[0].roc_auc
-    assert auc_big == pytest.approx(auc_small, abs=1e-12)
+def test_quantiles_and_running_sums_equal_sorted_lists(spark):
+    """Invented values with ties, both signs, zero, tiny and huge ones and infinities."""
+    pick = random.Random(3)
+    draw = lambda: pick.choice([0.0, -0.5, 7.0, 1e-300, -1e250, float("inf"), pick.gauss(0, 50), pick.gauss(0, 50), math.exp(pick.gauss(0, 9))])
+    groups = {k: [draw() for _ in range(size)] for k, size in enumerate((1, 2, 3, 40, 900))}
+    rows = spark.createDataFrame([(k, x, i) for k, own in groups.items() for i, x in enumerate(own)] + [(0, None, 9), (7, None, 0)],
+                                 "g int, x double, i int").repartition(5)
+    probs = {"low": 0.01, "mid": 0.5, "high": 0.99, "most": 1.0}
+    found = {r.g: r for r in ranking.exact_quantiles(rows, ["g"], "x", probs).collect()}
+    assert found.keys() == groups.keys()
+    for k, own in groups.items():
+        own.sort()
+        for name, q in probs.items():
+            at = q * (len(own) - 1)
+            low, high = own[math.floor(at)], own[math.ceil(at)]
+            want = low if low == high or at == math.floor(at) else low + (high - low) * (at - math.floor(at))
+            assert found[k].n == len(own) and found[k][name] == pytest.approx(want, nan_ok=True)
+    ranked = ranking.ordinal_rank(rows, ["g"], "x", tiebreak=["i"], descending=True).collect()
+    for k in groups:
+        order = sorted((r for r in ranked if r.g == k), key=lambda r: (-r.x, r.i))
+        assert [r["rank"] for r in order] == list(range(1, len(groups[k]) + 1))
+    sums = ranking.running_sums(rows.filter("x IS NOT NULL").withColumn("two", F.lit(2)), [], "x", ["two", "i"], tiebreak=["g", "i"]).collect()
+    total = 0
+    for r in sorted(sums, key=lambda r: (r.x, r.g, r.i)):
+        total += r.i
+        assert r.cum_i == total
+    assert max(r.cum_two for r in sums) == 2 * len(sums)
 
 
 def test_auc_equals_pair_count(spark):
-    import random
     rnd = random.Random(3)
     rows = [("m", float(rnd.randint(0, 9)), rnd.randint(0, 1)) for _ in range(200)]
     df = spark.createDataFrame(rows, "model string, score double, misstate int")
