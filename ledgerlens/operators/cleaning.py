@@ -281,13 +281,11 @@ class CleaningModel:
         return f"coalesce({clipped}, element_at(map({pairs}), {_name(self.spec.period)}), {overall})"
 
     def transform(self, df: DataFrame) -> DataFrame:
+        # Each feature has its own check, so none can be read unchecked.
+        fine = "CASE WHEN abs({0}) < CAST('Infinity' AS DOUBLE) THEN {0} ELSE CAST(raise_error('{1} is still missing or infinite') AS DOUBLE) END"
         feats = self.stats.features
         filled = _project(df, {f: self._fill(f) for f in feats})
-        bad = " OR ".join(f"({_name(f)} IS NULL OR isnan({_name(f)}) OR abs({_name(f)}) = "
-                          f"CAST('Infinity' AS DOUBLE))" for f in feats)
-        guard = (f"coalesce(CAST(CASE WHEN {bad} THEN raise_error("
-                 f"'a cleaned feature is still missing or infinite') END AS DOUBLE), {_name(feats[0])})")
-        return _project(filled, {feats[0]: guard})
+        return _project(filled, {f: fine.format(_name(f), f.replace("'", "")) for f in feats})
 
     def save(self, writer_path: str, spark) -> None:
         from ledgerlens.sources.tables import write_text
