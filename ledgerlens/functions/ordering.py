@@ -54,3 +54,22 @@ def running_totals(df: DataFrame, group: list[str], order: list[Column | str], s
     ran = rows.withColumns({f"cum_{c}": F.sum(c).over(upto) for c in sums})
     return (ran.join(before, same).withColumns({f"cum_{c}": F.col(f"cum_{c}") + F.col(f"_before_{c}") for c in sums})
             .drop(PART, PLACE, "_p", *keys, *[f"_before_{c}" for c in sums]))
+
+
+def nearest_values(df: DataFrame, group: list[str], order: list[Column | str], value: str) -> DataFrame:
+    """Adds before_<value> and after_<value>: the last non-null value up to the row and the first one from it on, in its group.
+
+    Group keys must not be null.
+    """
+    rows = in_order(df, *group, *order)
+    place = F.when(F.col(value).isNotNull(), F.col(PLACE))
+    last = lambda column, key, by, end: F.last(column, ignorenulls=True).over(
+        Window.partitionBy(*by).orderBy(key).rowsBetween(Window.unboundedPreceding, end))
+    # As in running_totals: about as many rows as partitions and groups together.
+    ends = (rows.groupBy(PART, *group).agg(F.max_by(value, place).alias("_last"), F.min_by(value, place).alias("_first"))
+            .select(PART, *group, last("_last", F.asc(PART), group, -1).alias("_earlier"),
+                    last("_first", F.desc(PART), group, -1).alias("_later")))
+    near = rows.withColumns({"_up": last(value, F.asc(PLACE), [PART, *group], 0), "_on": last(value, F.desc(PLACE), [PART, *group], 0)})
+    return (near.join(F.broadcast(ends), [PART, *group])
+            .withColumns({f"before_{value}": F.coalesce("_up", "_earlier"), f"after_{value}": F.coalesce("_on", "_later")})
+            .drop(PART, PLACE, "_up", "_on", "_earlier", "_later"))

@@ -11,7 +11,7 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import cleaning, explain, metrics, models, ratios, screening, split, trees
+from ledgerlens.operators import cleaning, explain, matching, metrics, models, ratios, screening, split, trees
 from ledgerlens.operators import panel as panel_ops
 from ledgerlens.operators.validation import assert_no_fatal, validation_report
 from ledgerlens.plans import queries as q
@@ -69,6 +69,16 @@ def screen_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return contrast
 
 
+def matched_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compares forensic features within pairs of a misstated and a clean firm-year of the same year and size; writes the pairs."""
+    out = fresh_path(spark, "matched_contrast")
+    groups = q._groups(spark, data_dir).filter("feature_group = 'forensic'").orderBy("position").collect()
+    feats = list(dict.fromkeys(r["feature"] for r in groups))
+    panel = materialize(q.enriched(spark, data_dir, [*SPEC.keys, "misstate", "at", *feats]), "matched_panel")
+    matching.matched_pairs(panel).write.parquet(f"{out}/pairs")
+    return matching.matched_contrast(panel, spark.read.parquet(f"{out}/pairs"), feats)
+
+
 # Training and comparison
 
 
