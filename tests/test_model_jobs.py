@@ -30,3 +30,22 @@ def test_backtest_has_every_year_and_set(spark, sf001):
     assert sum(r.test_rows for r in rows) == 2 * split.filter("split = 'test'").count()
     assert rows[0].train_rows == split.filter("split = 'train'").count()
     assert all((r.roc_auc is None) == (r.test_pos == 0 or r.train_pos == 0) for r in rows)
+
+
+def test_bagged_scores_are_explained_in_full(spark, sf001):
+    rows = model_jobs.explain_bagged_model(spark, sf001, bags=3)
+    sums = rows.groupBy("gvkey", "fyear").agg(F.sum("shap").alias("s"), F.first("base_value").alias("b"), F.first("score").alias("p"),
+                                              F.count("*").alias("n")).collect()
+    assert len(sums) == q.temporal_split(spark, sf001).filter("split = 'test'").count()
+    for r in sums:
+        assert r.n == 38 and r.b == pytest.approx(0.5) and r.b + r.s == pytest.approx(r.p, abs=1e-9)
+
+
+def test_newest_year_is_ranked_with_reasons(spark, sf001):
+    rows = model_jobs.screen_newest_year(spark, sf001, rounds=3).orderBy("rank").collect()
+    panel = q.assign_split(spark, sf001)
+    newest = panel.agg(F.max("fyear")).first()[0]
+    assert len(rows) == panel.filter(F.col("fyear") == newest).count() and {r.fyear for r in rows} == {newest}
+    assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
+    assert rows == sorted(rows, key=lambda r: (-r.score, r.gvkey))
+    assert all((r.reason is None) == (r.reason_shap is None) and (r.reason_shap or 1) > 0 for r in rows)
