@@ -115,7 +115,7 @@ def score_fitted(spark: SparkSession, path: str, kind: str, rows: DataFrame, kee
     feats, cleaned = cleaner.stats.features, cleaner.transform(rows)
     if kind == "boosted":
         return models.score_boosted(GBTClassificationModel.load(f"{path}/model"), cleaned, feats, keep)
-    return models.score_bagging(models.bagging_nodes(spark, f"{path}/model", feats), cleaned, feats, keep)
+    return models.score_bagging(models.bagging_nodes(spark, f"{path}/model"), cleaned, feats, keep)
 
 
 def attribute_fitted(spark: SparkSession, path: str, rows: DataFrame, keep) -> tuple[DataFrame, trees.CompiledModel]:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import metrics, models
@@ -42,12 +41,15 @@ def test_saved_bagging_gives_the_mean_of_its_trees(spark, cleaned, tmp_path):
     nodes = models.fit_balanced_bagging(rows.filter(F.col("split") == "train"), feats, str(tmp_path / "bagging"), bags=4)
     assert nodes.select("tree").distinct().count() == 4
     scores = {(r.gvkey, r.fyear): r.score for r in models.score_bagging(nodes, test, feats, keep).collect()}
-    vectors = models._vectors(test, feats, keep).persist()
-    by_trees = dict.fromkeys(scores, 0.0)
-    for b in range(4):
-        tree = DecisionTreeClassificationModel.load(str(tmp_path / "bagging" / f"tree={b}"))
-        for r in tree.transform(vectors).collect():
-            by_trees[r.gvkey, r.fyear] += r.probability[1] / 4
+    by_id = {(r.tree, r.node): r for r in models.bagging_nodes(spark, str(tmp_path / "bagging")).collect()}
+
+    def leaf(tree, row):
+        at = by_id[tree, 0]
+        while at.feature is not None:
+            at = by_id[tree, at.left_child if row[at.feature] <= at.threshold else at.right_child]
+        return at.leaf_value
+
+    by_trees = {(r.gvkey, r.fyear): sum(leaf(b, r) for b in range(4)) / 4 for r in test.collect()}
     assert scores == pytest.approx(by_trees)
     largest = max(r["count"] for r in nodes.groupBy("tree").count().collect())
     parts = models.score_bagging(nodes, test, feats, keep, most_nodes=largest).collect()
