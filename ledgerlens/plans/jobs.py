@@ -241,7 +241,7 @@ def explain_saved_model(spark: SparkSession, data_dir: str, model_name: str = "b
 
 
 def incremental_enrichment(spark: SparkSession, data_dir: str, path_glob: str | None = None,
-                           files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int | None = None) -> DataFrame:
     """Streams the delivery, upserting each batch into the enriched panel."""
     root = fresh_path(spark, "incremental_enrichment")
     glob = path_glob or f"{data_dir.rstrip('/')}/firm_years*.parquet"

@@ -23,6 +23,8 @@ from ledgerlens.sources.tables import list_children, remove_folder
 SPEC = PanelSpec()
 #: Buckets of firms; a large panel needs more, so that one bucket is quickly rewritten. Fixed for a root folder.
 BUCKETS = 64
+#: Every batch rewrites the buckets it touches, so a backlog is taken in batches of this many bytes however many files it lies in.
+BATCH_SIZE = 4 << 30
 
 
 class BucketedTable:
@@ -73,10 +75,10 @@ class BucketedTable:
             self.written[b] = paths[-2:]
 
 
-def delivery_stream(spark: SparkSession, path_glob: str, files_per_batch: int = 1) -> DataFrame:
-    """The firm-year delivery read as a stream with the declared schema."""
-    return (spark.readStream.schema(firm_years_schema())
-            .option("maxFilesPerTrigger", files_per_batch).parquet(path_glob))
+def delivery_stream(spark: SparkSession, path_glob: str, files_per_batch: int | None = None) -> DataFrame:
+    """The firm-year delivery read as a stream with the declared schema, in batches of a number of files or of ``BATCH_SIZE``."""
+    limit = ("maxBytesPerTrigger", BATCH_SIZE) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(firm_years_schema()).option(*limit).parquet(path_glob)
 
 
 class IncrementalEnrichment:

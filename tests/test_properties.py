@@ -195,7 +195,7 @@ def _batched_delivery(spark, base, parts=3):
 
 def test_incremental_enrichment_equals_batch_result(spark, sf0001):
     flat = _batched_delivery(spark, sf0001)
-    got = jobs.incremental_enrichment(spark, sf0001, path_glob=f"{flat}/firm_years-*.parquet")
+    got = jobs.incremental_enrichment(spark, sf0001, path_glob=f"{flat}/firm_years-*.parquet", files_per_batch=1)
     batch = q.enriched(spark, sf0001, ["gvkey", "fyear", "misstate", *q.COMPUTED_RATIOS])
     merged = panel_ops.merge_restatements(_delivery(spark, sf0001)).select("gvkey", "fyear", "loaded_at")
     exp = batch.join(merged, ["gvkey", "fyear"]).select(got.columns)
@@ -204,7 +204,7 @@ def test_incremental_enrichment_equals_batch_result(spark, sf0001):
 
 def test_stream_scores_equal_batch_scores(spark, sf0001):
     flat = _batched_delivery(spark, sf0001)
-    got = jobs.stream_score_deliveries(spark, sf0001, path_glob=f"{flat}/firm_years-*.parquet")
+    got = jobs.stream_score_deliveries(spark, sf0001, path_glob=f"{flat}/firm_years-*.parquet", files_per_batch=1)
     exp = (q.score_test_rows(spark, sf0001).filter(F.col("model") == "boosted_b")
            .select("gvkey", "fyear", "misstate", "margin", "score"))
     assert_same_rows(got, rows_of(exp, exp.columns), got.columns, key=["gvkey", "fyear"])
@@ -216,7 +216,7 @@ def test_stream_restart_resumes_without_loss(spark, sf0001):
     flat = _batched_delivery(spark, sf0001)
     root = fresh_path(spark, "restart")
     handler = incremental.IncrementalEnrichment(root)
-    stream = incremental.delivery_stream(spark, f"{flat}/firm_years-*.parquet")
+    stream = incremental.delivery_stream(spark, f"{flat}/firm_years-*.parquet", 1)
     first = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", f"{root}/_progress")
              .trigger(processingTime="1 second").start())
     import time
@@ -224,13 +224,22 @@ def test_stream_restart_resumes_without_loss(spark, sf0001):
     while first.lastProgress is None and time.time() < deadline:
         time.sleep(0.2)
     first.stop()
-    incremental.run_stream(incremental.delivery_stream(spark, f"{flat}/firm_years-*.parquet"), handler,
+    incremental.run_stream(incremental.delivery_stream(spark, f"{flat}/firm_years-*.parquet", 1), handler,
                            f"{root}/_progress")
     got = incremental.enriched_result(spark, root)
-    full = jobs.incremental_enrichment(spark, sf0001, path_glob=f"{flat}/firm_years-*.parquet")
+    full = jobs.incremental_enrichment(spark, sf0001, path_glob=f"{flat}/firm_years-*.parquet", files_per_batch=1)
     assert_same_rows(got, rows_of(full, full.columns), got.columns, key=["gvkey", "fyear"])
 
 
+def test_backlog_of_many_files_is_one_batch(spark, sf0001):
+    from ledgerlens.sources.tables import fresh_path
+    from ledgerlens.streaming import incremental
+    flat, batches = _batched_delivery(spark, sf0001), []
+    stream = incremental.delivery_stream(spark, f"{flat}/firm_years-*.parquet")
+    incremental.run_stream(stream, lambda rows, number: batches.append(rows.count()), fresh_path(spark, "backlog"))
+    assert batches == [_delivery(spark, sf0001).count()]
+
+
 def test_small_batch_rewrites_only_its_bucket(spark, sf0001):
     from ledgerlens.sources.tables import fresh_path, path_exists
     from ledgerlens.streaming import incremental
