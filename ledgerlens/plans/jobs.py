@@ -252,7 +252,7 @@ def incremental_enrichment(spark: SparkSession, data_dir: str, path_glob: str |
 
 
 def stream_score_deliveries(spark: SparkSession, data_dir: str, path_glob: str | None = None,
-                            files_per_batch: int = 1, model_name: str = "boosted_b",
+                            files_per_batch: int | None = None, model_name: str = "boosted_b",
                             cuts: SplitSpec = SplitSpec()) -> DataFrame:
     """Streams the delivery and keeps the saved model's scores of current test firm-years."""
     root = fresh_path(spark, "stream_scores")
