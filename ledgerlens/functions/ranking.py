@@ -50,7 +50,8 @@ def neighbours(df: DataFrame, group_cols, value_col: str, probs: dict[str, float
             .withColumns({"upto__": F.sum("c__").over(rising("bin__")), "n": F.sum("c__").over(Window.partitionBy(*g))})
             .withColumn("s__", F.explode(F.filter(spots, lambda s: holds(F.floor(s["at"])) | holds(F.ceil(s["at"])))))
             .select(*g, "bin__", "n", (F.col("upto__") - F.col("c__")).alias("before__"), "s__.name", "s__.at"))
-    near = (values.join(bins, [*g, "bin__"]).groupBy(*g, "bin__", "n", "before__", "name", "at", value_col).agg(F.count(F.lit(1)).alias("c__"))
+    # A few bins for each group and quantile, so the values stay where they are.
+    near = (values.join(F.broadcast(bins), [*g, "bin__"]).groupBy(*g, "bin__", "n", "before__", "name", "at", value_col).agg(F.count(F.lit(1)).alias("c__"))
             .withColumn("upto__", F.sum("c__").over(rising("name", "bin__", value_col)) + F.col("before__")))
     return (near.groupBy(*g, "name", "n", "at")
             .agg(F.max(F.when(holds(F.floor("at")), value)).alias("low"), F.max(F.when(holds(F.ceil("at")), value)).alias("high"))
