@@ -71,6 +71,16 @@ def test_fitted_models_reload_and_explain(spark, sf001):
             assert sums == pytest.approx({(r.gvkey, r.fyear): math.log(r.score / (1 - r.score)) for r in scored.collect()}, abs=1e-8)
 
 
+def test_large_tables_are_boosted_in_no_more_tasks_than_run_at_once(spark, monkeypatch):
+    # Made-up firm-years, of which only the number of partitions matters.
+    rows = spark.range(0, 400, 1, 100).selectExpr("id AS gvkey", "2000 AS fyear", "double(id) AS a", "int(id % 9 = 0) AS misstate")
+    parts = []
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 1)
+    monkeypatch.setattr(models.GBTClassifier, "fit", lambda self, data: parts.append(data.rdd.getNumPartitions()))
+    models.fit_boosted(rows, ["a"], rounds=1)
+    assert 1 <= parts[0] <= spark.sparkContext.defaultParallelism
+
+
 def test_learners_find_a_signal(spark, tmp_path):
     # Made-up firm-years: the label follows from one feature, the other one is noise.
     draw = lambda seed: F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1000)) / 1000.0
