@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import metrics, models
+from ledgerlens.operators import boosting, metrics, models
 from ledgerlens.plans import jobs
 from ledgerlens.plans import queries as q
 from ledgerlens.sources.tables import fresh_path
@@ -94,3 +94,41 @@ def test_learners_find_a_signal(spark, tmp_path):
     scored = boosted.withColumn("model", F.lit("boosted")).unionByName(bagged.withColumn("model", F.lit("bagging")))
     found = {r["model"]: r["roc_auc"] for r in metrics.roc_auc(metrics.threshold_table(scored)).collect()}
     assert len(found) == 2 and min(found.values()) > 0.9
+
+
+def test_models_grown_together_equal_single_ones_and_those_of_mllib(spark, monkeypatch):
+    # Made-up firm-years without equally good splits, so that every way of fitting has to find the same trees.
+    draw = lambda seed: F.pmod(F.xxhash64(F.lit(seed), "gvkey"), F.lit(1 << 20)) / float(1 << 20)
+    train = (spark.range(0, 3000, 1, 4).select(F.col("id").alias("gvkey"), F.lit(2000).alias("fyear")).withColumns({"a": draw(1), "b": draw(2), "c": draw(3)})
+             .withColumn("misstate", (draw(4) < 0.1 + 0.5 * F.col("a") * F.col("b")).cast("int")))
+    feats = (["a", "b", "c"], ["c", "a"])
+    alone = [models.fit_boosted(train, f, rounds=4, depth=3) for f in feats]
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(boosting, "ROUNDS_KEPT", 2)
+    together = models.fit_boosted_together([(train, f) for f in feats], rounds=4, depth=3)
+    data = models._vectors(models.class_weights(train).withColumn("label", F.col("misstate").cast("double")), feats[0], ["label", "weight"])
+    plain = models.GBTClassifier(maxIter=4, maxDepth=3, stepSize=0.1, weightCol="weight", maxBins=256).fit(data)
+    scores = lambda model, f: [r.score for r in models.score_boosted(model, train, f, ["gvkey"]).orderBy("gvkey").collect()]
+    for one, other, f in zip(alone, together, feats):
+        assert scores(one, f) == pytest.approx(scores(other, f), abs=1e-12)
+    assert scores(alone[0], feats[0]) == pytest.approx(scores(plain, feats[0]), abs=1e-7)
+
+
+def test_small_tables_are_boosted_without_jobs_for_every_round(spark):
+    # Made-up firm-years. More rounds must not start more jobs.
+    rows = spark.range(0, 200, 1, 2).selectExpr("id AS gvkey", "2000 AS fyear", "double(id * 37 % 101) AS a", "int(id % 9 = 0) AS misstate")
+    sc = spark.sparkContext
+
+    def jobs_started(rounds: int) -> int:
+        # Jobs are numbered in turn, so two small marked ones tell how many ran between them.
+        marks = []
+        for group in (f"before-{rounds}", f"after-{rounds}"):
+            if marks:
+                models.fit_boosted(rows, ["a"], rounds=rounds)
+            sc.setJobGroup(group, "mark")
+            sc.parallelize([1], 1).count()
+            sc.setLocalProperty("spark.jobGroup.id", None)
+            marks.append(max(sc.statusTracker().getJobIdsForGroup(group)))
+        return marks[1] - marks[0]
+
+    assert jobs_started(30) <= jobs_started(3) + 2
