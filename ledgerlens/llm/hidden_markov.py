@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 
 WINDOW = 256
-WINDOWS_AT_ONCE = 1024
+WINDOWS_AT_ONCE = 256  # few enough for their arrays to stay in cache
 
 
 @dataclass
@@ -49,7 +49,8 @@ class HiddenMarkov:
 
     def _window_counts(self, groups: np.ndarray, filled: np.ndarray, opens: np.ndarray) -> np.ndarray:
         step = self.step.astype(np.float32)
-        seen = self.emit.T.astype(np.float32)[groups] * filled[..., None]
+        seen = np.ascontiguousarray(self.emit.T, np.float32)[groups]
+        seen *= filled[..., None]
         ahead, scale = np.empty_like(seen), np.empty(groups.shape, np.float32)
         state = np.where(opens[:, None], self.first, self.within).astype(np.float32)
         for t in range(len(groups)):
@@ -58,13 +59,18 @@ class HiddenMarkov:
             scale[t] = np.where(whole > 0, whole, 1)
             state = ahead[t] = state / scale[t][:, None]
         seen /= scale[..., None]
-        behind = np.ones_like(seen)
+        behind, back, full = np.ones_like(seen), np.ascontiguousarray(step.T), filled.all(axis=1)
         for t in range(len(groups) - 2, -1, -1):
-            behind[t] = np.where(filled[t + 1][:, None], (seen[t + 1] * behind[t + 1]) @ step.T, 1)
+            seen[t + 1] *= behind[t + 1]
+            np.matmul(seen[t + 1], back, out=behind[t])
+            if not full[t + 1]:
+                behind[t][~filled[t + 1]] = 1
         states = len(self.first)
-        moved = ahead[:-1].reshape(-1, states).T @ (seen[1:] * behind[1:]).reshape(-1, states) * self.step
+        moved = ahead[:-1].reshape(-1, states).T @ seen[1:].reshape(-1, states) * self.step
         ahead *= behind
-        emit = np.stack([np.bincount(groups.ravel(), ahead[..., s].ravel(), self.emit.shape[1]) for s in range(states)])
+        # Both are converted once, not for each state.
+        place, shares = groups.ravel().astype(np.intp), np.ascontiguousarray(ahead.reshape(-1, states).T, np.float64)
+        emit = np.stack([np.bincount(place, share, self.emit.shape[1]) for share in shares])
         return np.concatenate([ahead[0][opens].sum(axis=0), ahead[0][~opens].sum(axis=0), moved.ravel(), emit.ravel(),
                                [np.log(scale, dtype=np.float64).sum()]])
 
