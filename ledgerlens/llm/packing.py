@@ -81,7 +81,8 @@ class WordTokenizer:
         return every, size
 
     def clear(self) -> None:
-        self.known, self.ids = pd.Index(np.zeros(0, np.uint64)), np.zeros(0, np.uint32)
+        self.known = self.recent = pd.Index(np.zeros(0, np.uint64))
+        self.ids = np.zeros(0, np.uint32)
         self.start, self.size = np.zeros((2, 0), np.int64)
 
     def _learn(self, fresh: np.ndarray, words: list[str]) -> None:
@@ -89,21 +90,32 @@ class WordTokenizer:
         ids, size = self._word_ids(words)
         self.start = np.append(self.start, len(self.ids) + np.cumsum(size) - size)
         self.ids, self.size = np.append(self.ids, ids), np.append(self.size, size)
-        self.known = pd.Index(np.append(self.known.to_numpy(), fresh))
+        # An index is built anew when it grows, so new words gather in a short one first.
+        self.recent = self.recent.append(pd.Index(fresh))
+        if len(self.recent) > 10_000 + len(self.known) // 8:
+            self.known, self.recent = self.known.append(self.recent), self.recent[:0]
+
+    def _places(self, hashes: np.ndarray) -> np.ndarray:
+        """Number of each word in the order of learning, -1 for new ones."""
+        place = self.known.get_indexer(hashes)
+        other = np.flatnonzero(place < 0)
+        later = self.recent.get_indexer(hashes[other])
+        place[other] = np.where(later < 0, -1, later + len(self.known))
+        return place
 
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
         """One array of ids per text; null counts as empty."""
-        if len(self.known) > KNOWN_WORDS:
+        if len(self.size) > KNOWN_WORDS:
             self.clear()
         data, at = text_bytes(column)
         for row, _, hashes, before, begin, stop in self.hasher.segments(column):
-            place = self.known.get_indexer(hashes)
+            place = self._places(hashes)
             missing = np.flatnonzero(place < 0)
             if len(missing):
                 fresh, example = np.unique(hashes[missing], return_index=True)
                 example = missing[example]
                 self._learn(fresh, [data[a:b].tobytes().decode() for a, b in zip(at[row] + begin[example], at[row] + stop[example])])
-                place = self.known.get_indexer(hashes)
+                place = self._places(hashes)
             length = self.size[place]
             total = np.concatenate([[0], np.cumsum(length)])
             every = self.ids[np.repeat(self.start[place] - total[:-1], length) + np.arange(total[-1])]

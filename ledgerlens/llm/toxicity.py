@@ -183,8 +183,7 @@ def acceptable(docs: DataFrame, model: ToxicityModel, limit: float = 0.3) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = SentenceWords()
         for rows in batches:
-            fine = [scores < limit for _, _, scores, *_ in _scored(model, rows.column("text"), reader)]
-            if fine:
-                yield rows.filter(pa.array(np.concatenate(fine)))
+            for row, end, scores, *_ in _scored(model, rows.column("text"), reader):
+                yield rows.slice(row, end - row).filter(pa.array(scores < limit))
 
     return docs.mapInArrow(run, docs.schema)

@@ -12,7 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SEGMENT_BYTES = 1 << 20
+#: Text hashed at once. The arrays for it take about 50 times as much, and small ones stay in the processor's cache.
+SEGMENT_BYTES = 1 << 18
 
 
 def _table(text: bytes) -> np.ndarray:
@@ -84,7 +85,7 @@ class WordHasher:
     def segments(self, column: pa.Array) -> Iterator[tuple]:
         """Yields (first row, end row, word hashes, words before each row, first and end byte of each word).
 
-        A segment holds whole texts of about a megabyte in total, or one longer text.
+        A segment holds whole texts of about SEGMENT_BYTES in total, or one longer text.
         """
         data, at = text_bytes(column)
         row = 0

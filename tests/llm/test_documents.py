@@ -4,6 +4,7 @@ import collections
 import itertools
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -224,3 +225,15 @@ def test_words_parted_by_ascii_space_only():
     column = pa.array([None, "A a\x0b b", "", "a"]).slice(1)
     (_, _, hashes, before, *_), = WordHasher().segments(column)
     assert before.tolist() == [0, 3, 3, 4] and hashes[0] == hashes[1] == hashes[3] != hashes[2]
+
+
+def test_toxicity_scores_take_memory_for_a_part_of_a_batch():
+    rows = pa.record_batch({"text": [f"made up text {i} " * 200 for i in range(3000)]})
+    model = toxicity.ToxicityModel(np.zeros(toxicity.BUCKETS, np.float32), -3.0)
+    tracemalloc.start()
+    try:
+        scored = sum(end - row for row, end, *_ in toxicity._scored(model, rows.column("text"), toxicity.SentenceWords()))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert scored == 3000 and peak < 40e6  # the whole batch has 10 MB of text
