@@ -1,6 +1,6 @@
 """Exact quantiles, ranks and running sums of any number of rows, without a task that holds a whole group.
 
-Quantiles take two passes over the values, which are written once before. The first counts values in narrow bins and so finds the
+Quantiles take two passes over the values, which are written before unless they come from a table. The first counts values in narrow bins and so finds the
 bin that holds each wanted position. The second counts the distinct values of these bins only, which
 fixes the position exactly. Running sums and ranks use range partitions with offsets.
 """
@@ -36,13 +36,15 @@ def running_sums(vals: DataFrame, group_cols, order_col: str, sum_cols, tiebreak
     return running_totals(materialize(vals, "values"), list(group_cols), [order_col, *tiebreak], list(sum_cols))
 
 
-def neighbours(df: DataFrame, group_cols, value_col: str, probs: dict[str, float]) -> DataFrame:
+def neighbours(df: DataFrame, group_cols, value_col: str, probs: dict[str, float], stored: bool = False) -> DataFrame:
     """(group..., name, n, low, high, part): the two values around each quantile's position q * (n - 1), and the part of the way between.
 
-    Groups without non-NULL values do not appear. Group keys must not be NULL.
+    Groups without non-NULL values do not appear. Group keys must not be NULL. The values are written first, unless they are ``stored``
+    already, that is, come straight from a written table.
     """
     g, value = list(group_cols), F.col(value_col)
-    values = materialize(df.filter(value.isNotNull()).select(*g, value_col), "values").withColumn("bin__", _bin(value))
+    values = df.filter(value.isNotNull()).select(*g, value_col)
+    values = (values if stored else materialize(values, "values")).withColumn("bin__", _bin(value))
     rising = lambda *order: Window.partitionBy(*g, *order[:-1]).orderBy(order[-1])
     spots = F.array(*[F.struct(F.lit(k).alias("name"), (F.lit(float(q)) * (F.col("n") - 1)).alias("at")) for k, q in probs.items()])
     holds = lambda at: (F.col("upto__") > at) & (F.col("upto__") - F.col("c__") <= at)

@@ -235,12 +235,13 @@ class PanelCleaner:
         self.lo_q, self.hi_q, self.by_period, self.spec = lo_q, hi_q, by_period, spec
 
     def fit(self, rows: DataFrame) -> "CleaningModel":
+        """Fits on the rows of a written table, as they are read twice."""
         p = self.spec.period
         # Each value counts for its year and, under year 0, for all of them. Clipping keeps the order of values, so
         # the medians of clipped values follow from the same pass as the bounds.
         long = long_values(_train(rows), self.features, keep=[F.array(F.col(p), F.lit(0)).alias("years__")])
         around = neighbours(long.select("feature", "value", F.explode("years__").alias("fy__")).filter("fy__ IS NOT NULL"), ["feature", "fy__"],
-                            "value", {"lo": self.lo_q, "median": 0.5, "hi": self.hi_q}).collect()
+                            "value", {"lo": self.lo_q, "median": 0.5, "hi": self.hi_q}, stored=True).collect()
         bounds = {f: [None, None] for f in self.features}
         for r in around:
             if r["fy__"] == 0 and r["name"] != "median":

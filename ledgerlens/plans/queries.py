@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import panel as panel_ops
 from ledgerlens.operators import profiling, ratios, split, validation, versions
 from ledgerlens.schema import (COMPUTED_RATIOS, PANEL_COLUMNS, RAW_ITEMS, PanelSpec)
-from ledgerlens.sources.tables import (catalog_features, file_columns, folder_state, fresh_path, read_feature_catalog,
-                                       read_firm_years, table_path)
+from ledgerlens.sources.tables import (catalog_features, file_columns, folder_state, fresh_path, materialize,
+                                       read_feature_catalog, read_firm_years, table_path)
 
 SPEC = PanelSpec()
 
@@ -24,15 +24,18 @@ def delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_firm_years(spark, table_path(data_dir, "firm_years"))
 
 
-def current(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
-    return panel_ops.current_panel(delivery(spark, data_dir), SPEC, columns)
+def current(spark: SparkSession, data_dir: str, columns=None, until: int | None = None) -> DataFrame:
+    rows = delivery(spark, data_dir)
+    if until is not None:
+        rows = rows.filter(F.col("fyear").isNull() | (F.col("fyear") <= until))
+    return panel_ops.current_panel(rows, SPEC, columns)
 
 
-def enriched(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
-    """Enriched panel; ``columns`` limits the carried panel columns (ratios always come)."""
+def enriched(spark: SparkSession, data_dir: str, columns=None, until: int | None = None) -> DataFrame:
+    """Enriched panel; ``columns`` limits the carried panel columns (ratios always come), ``until`` the fiscal years."""
     cols = None if columns is None else list(dict.fromkeys(
         ["misstate", *ratios.RATIO_INPUTS, *[c for c in columns if c not in COMPUTED_RATIOS]]))
-    out = ratios.enrich(current(spark, data_dir, cols))
+    out = ratios.enrich(current(spark, data_dir, cols, until))
     if columns is not None:
         out = out.select(*SPEC.keys, *[c for c in columns if c not in SPEC.keys])
     return out
@@ -216,7 +219,8 @@ def feature_sets(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
 
 def split_rows(spark: SparkSession, data_dir: str, features) -> DataFrame:
     """temporal_split rows carrying the given model features (as the feature matrix has them)."""
-    enr = enriched(spark, data_dir, ["gvkey", "fyear", "misstate", *features])
+    # Lags look at earlier years only, so years after the test period are left out before versions are merged.
+    enr = enriched(spark, data_dir, ["gvkey", "fyear", "misstate", *features], until=split.CUTS.test_end)
     return split.temporal_split(enr)
 
 
@@ -271,16 +275,17 @@ def _memo(spark: SparkSession, key, make):
     return _FITTED[k]
 
 
-def cleaning_model(spark: SparkSession, data_dir: str, feature_set: str = "B", by_period: bool = True):
+def cleaning_model(spark: SparkSession, data_dir: str, feature_set: str = "B", by_period: bool = True, rows: DataFrame | None = None):
     """Cleaning statistics fitted on the train rows of one feature set (fitted once per session).
 
     A feature's bounds and medians depend only on its own train values, and
     both sets share the train rows, so one fit over every catalog feature
-    serves each set.
+    serves each set. ``rows`` is the written split with every catalog feature, if there is one.
     """
     def fit():
         feats = cleaning._all_features(feature_sets(spark, data_dir))
-        return cleaning.PanelCleaner(feats, by_period=by_period).fit(split_rows(spark, data_dir, feats))
+        table = materialize(split_rows(spark, data_dir, feats), "split") if rows is None else rows
+        return cleaning.PanelCleaner(feats, by_period=by_period).fit(table)
     shared = _memo(spark, ("clean", data_dir, by_period), fit)
     return shared.restricted(feature_sets(spark, data_dir)[feature_set])
 
@@ -289,8 +294,10 @@ def cleaned_rows(spark: SparkSession, data_dir: str, feature_set: str = "B", by_
                  extra=()):
     """(cleaned train and test rows, fitted cleaning model) for one feature set."""
     feats = feature_sets(spark, data_dir)[feature_set]
-    rows = split_rows(spark, data_dir, [*feats, *extra])
-    model = cleaning_model(spark, data_dir, feature_set, by_period)
+    # Written once, so that fitting and cleaning don't merge and lag the delivery each.
+    every = cleaning._all_features(feature_sets(spark, data_dir))
+    rows = materialize(split_rows(spark, data_dir, [*every, *extra]), "split")
+    model = cleaning_model(spark, data_dir, feature_set, by_period, rows)
     out = model.transform(rows).select("gvkey", "fyear", "split", "misstate", *extra, *feats)
     return out, model
 
@@ -385,7 +392,6 @@ def cleaned_test_rows(spark: SparkSession, data_dir: str, feature_set: str) -> D
 
 def _scored(spark, data_dir, names=tuple(SAVED_MODELS)) -> DataFrame:
     """Scores of the saved models on their cleaned test rows, written once and read back."""
-    from ledgerlens.sources.tables import materialize
     return materialize(_score_plan(spark, data_dir, names), "scores")
 
 
@@ -466,7 +472,6 @@ def model_base_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _attributed(spark, data_dir, name):
-    from ledgerlens.sources.tables import materialize
     model = compiled_models(spark, data_dir, (name,))[name]
     test = cleaned_test_rows(spark, data_dir, SAVED_MODELS[name])
     att = trees.attribute_rows(test, model, ["gvkey", "fyear", "misstate", "p_aaer"])
@@ -492,8 +497,9 @@ def _groups(spark, data_dir, feature_set="B"):
 
 
 def global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    long, _ = _long(spark, data_dir, "boosted_b")
-    return explain.global_importance(long, _groups(spark, data_dir))
+    model = compiled_models(spark, data_dir, ("boosted_b",))["boosted_b"]
+    attributed = trees.attribute_rows(cleaned_test_rows(spark, data_dir, "B"), model, ["gvkey", "fyear"])
+    return explain.global_importance(trees.long_attributions(attributed, model.features, ["gvkey", "fyear"]), _groups(spark, data_dir))
 
 
 def group_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -527,7 +533,6 @@ def pick_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def local_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features of the two picked cases by attribution; only these rows are attributed."""
-    from ledgerlens.sources.tables import materialize
     cases = materialize(pick_cases(spark, data_dir), "cases")
     model = compiled_models(spark, data_dir, ("boosted_b",))["boosted_b"]
     chosen = cleaned_test_rows(spark, data_dir, "B").join(F.broadcast(cases.select("gvkey", "fyear")), ["gvkey", "fyear"], "left_semi")
