@@ -533,9 +533,10 @@ def pick_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def local_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features of the two picked cases by attribution; only these rows are attributed."""
-    cases = materialize(pick_cases(spark, data_dir), "cases")
-    model = compiled_models(spark, data_dir, ("boosted_b",))["boosted_b"]
-    chosen = cleaned_test_rows(spark, data_dir, "B").join(F.broadcast(cases.select("gvkey", "fyear")), ["gvkey", "fyear"], "left_semi")
+    model, test = compiled_models(spark, data_dir, ("boosted_b",))["boosted_b"], cleaned_test_rows(spark, data_dir, "B")
+    scored = materialize(trees.score_models(test, {"boosted_b": model}, ["gvkey", "fyear", "misstate", "p_aaer"]), "scores")
+    cases = materialize(explain.pick_cases(explain.rank_positives(scored), _watchlist(spark, data_dir)), "cases")
+    chosen = test.join(F.broadcast(cases.select("gvkey", "fyear")), ["gvkey", "fyear"], "left_semi")
     long = trees.long_attributions(trees.attribute_rows(chosen, model, ["gvkey", "fyear"]), model.features, ["gvkey", "fyear"])
     return explain.local_explanation(cases, long, _groups(spark, data_dir))
 
