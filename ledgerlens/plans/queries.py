@@ -484,9 +484,9 @@ def _long(spark, data_dir, name):
 
 
 def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = None
-    for name in SAVED_MODELS:
-        long, _ = _long(spark, data_dir, name)
+    out, test = None, cleaned_test_rows(spark, data_dir, "B")  # holds the features of set A as well
+    for name, model in compiled_models(spark, data_dir).items():
+        long = trees.long_attributions(trees.attribute_rows(test, model, ["gvkey", "fyear"]), model.features, ["gvkey", "fyear"])
         long = long.select(F.lit(name).alias("model"), "gvkey", "fyear", "feature", "value", "shap")
         out = long if out is None else out.unionByName(long)
     return out
