@@ -282,8 +282,10 @@ class CleaningModel:
         return f"coalesce({clipped}, element_at(map({pairs}), {_name(self.spec.period)}), {overall})"
 
     def transform(self, df: DataFrame) -> DataFrame:
-        # Each feature has its own check, so none can be read unchecked.
-        fine = "CASE WHEN abs({0}) < CAST('Infinity' AS DOUBLE) THEN {0} ELSE CAST(raise_error('{1} is still missing or infinite') AS DOUBLE) END"
+        # Each feature has its own check, so none can be read unchecked. With a lambda in it, Spark compiles a short method for each
+        # feature. Otherwise all features come into one method, which is too long for the JVM to optimise and takes several times as long.
+        fine = ("coalesce(get(filter(array({0}), x -> abs(x) < CAST('Infinity' AS DOUBLE)), 0), "
+                "CAST(raise_error('{1} is still missing or infinite') AS DOUBLE))")
         feats = self.stats.features
         filled = _project(df, {f: self._fill(f) for f in feats})
         return _project(filled, {f: fine.format(_name(f), f.replace("'", "")) for f in feats})

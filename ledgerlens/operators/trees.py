@@ -1,25 +1,26 @@
 """Scoring and exact Shapley attribution for tree ensembles stored as node tables.
 
 A model is a table of nodes (tree, node, feature, threshold, children, the
-side a NULL takes, leaf value, cover). It is compiled once into per-leaf path
-tables: for every leaf and every distinct feature on its path, the interval a
-value must fall in to follow the path, whether a NULL follows it, and the
-product of cover fractions of the path's splits on that feature.
+side a NULL takes, leaf value, cover). Every leaf has a path: for each distinct
+feature on it, the interval a value must fall in to follow the path, whether a
+NULL follows it, and the product of cover fractions of the path's splits on
+that feature.
 
 With o_j = "the row satisfies feature j's conditions" and z_j that cover
 product, a leaf of value v adds v * prod(o) to the margin, and gives feature i
 the Shapley value of the game S -> v * prod_{j in S} o_j * prod_{j not in S} z_j,
 which is v * (o_i - z_i) * sum_S |S|! (d - |S| - 1)! / d! * prod_S o * prod_rest z
-(Lundberg, Erion and Lee, 2018). A leaf has at most 2^d patterns of o, so the
-attribution of every pattern is tabulated once; scoring and attribution are
-then lookups done per Arrow batch on the executors, with no shuffle.
+(Lundberg, Erion and Lee, 2018). The leaves of a subtree depend on few splits:
+those above it and its own. So their joint attribution is tabulated once for
+every outcome of these splits, and attributing a row takes one lookup for each
+subtree and feature, done per Arrow batch on the executors, with no shuffle.
 
-Scoring alone does not need the path tables: the node arrays of all trees are
+Scoring alone does not need these tables: the node arrays of all trees are
 walked together, one level per step, so a batch costs trees x depth lookups
 per row rather than a test against every leaf's path.
 
-Compiled tables grow with the model (trees x leaves x 2^depth), never with
-the data, and their size is checked before they are broadcast.
+Compiled tables grow with the model, never with the data, and the model's size
+is checked before they are broadcast.
 """
 
 from __future__ import annotations
@@ -35,22 +36,20 @@ from pyspark.sql import types as T
 
 MAX_MODEL_NODES = 5_000_000
 MAX_PATH_FEATURES = 12
+#: Leaves share a table when they depend on at most this many splits together.
+SHARED_SPLITS = 8
+#: A condition on a value: feature slot, the value must be > low and <= high, whether a NULL meets it.
+Test = tuple[int, float, float, bool]
 
 
 @dataclass
 class CompiledModel:
-    """Per-leaf path tables of one tree ensemble (NumPy arrays, broadcast to tasks)."""
+    """Attribution tables and node arrays of one tree ensemble, broadcast to tasks."""
 
     name: str
     features: list[str]
     n_trees: int
-    value: np.ndarray      # [L] leaf values
-    feat: np.ndarray       # [L, D] feature slot per path feature, -1 for padding
-    lo: np.ndarray         # [L, D] value must be > lo
-    hi: np.ndarray         # [L, D] value must be <= hi
-    null_ok: np.ndarray    # [L, D] whether a NULL follows the path
-    full: np.ndarray       # [L] bit mask of all real path features
-    phi: np.ndarray        # [L, 2^D, D] attribution of each path feature per pattern
+    tables: list[tuple[list[Test], list[int], np.ndarray]]  # conditions, feature slots, attributions [slots, outcomes of the conditions]
     base_value: float
     node_feat: np.ndarray  # [N] feature slot tested at each node of all trees (0 at a leaf)
     node_thr: np.ndarray   # [N] threshold: a value at most this goes left
@@ -60,13 +59,6 @@ class CompiledModel:
     node_value: np.ndarray  # [N] leaf value, 0 at a split
     roots: np.ndarray      # [T] index of each tree's root
     walk_depth: int        # longest root-to-leaf path, in splits
-    path_node: np.ndarray  # [L, K] node index of each split on the leaf's path; padding points past the nodes
-    path_left: np.ndarray  # [L, K] whether the path goes left there
-    path_slot: np.ndarray  # [L, K] the split feature's position among the leaf's path features
-
-    @property
-    def depth(self) -> int:
-        return self.feat.shape[1]
 
     def to_plain(self) -> dict:
         """Plain dict of arrays and names, safe to broadcast to any Python worker."""
@@ -131,8 +123,38 @@ def _missing_left(r) -> bool:
     return bool(r.missing_left) if _present(r.missing_left) else False
 
 
+def _attribution_tables(leaves: list, phi: np.ndarray, walk: dict) -> list[tuple[list[Test], list[int], np.ndarray]]:
+    """Adds up the leaves' attributions [leaves, patterns of path features, path features] by group of leaves and outcome of their splits."""
+    groups, tables = {}, []
+    for k, (_, conds, _, group) in enumerate(leaves):
+        if conds:
+            groups.setdefault(("leaf", k) if group is None else group, []).append(k)
+    for group, members in groups.items():
+        if isinstance(group, tuple):
+            tests = [(f, lo, hi, null_ok) for f, (lo, hi, null_ok, _) in sorted(leaves[members[0]][1].items())]
+        else:
+            splits = list(dict.fromkeys(node for k in members for node, _, _ in leaves[k][2]))
+            tests = [(walk["feat"][node], -np.inf, walk["thr"][node], walk["miss"][node]) for node in splits]
+        outcomes = np.arange(1 << len(tests))
+        met = (outcomes >> np.arange(len(tests))[:, None] & 1).astype(bool)
+        slots = sorted({f for k in members for f in leaves[k][1]})
+        table = np.zeros((len(slots), len(outcomes)))
+        for k in members:
+            _, conds, steps, _ = leaves[k]
+            pattern = outcomes
+            if not isinstance(group, tuple):
+                follows = {f: np.ones(len(outcomes), bool) for f in sorted(conds)}
+                for node, go_left, f in steps:
+                    follows[f] &= met[splits.index(node)] == go_left
+                pattern = sum(ok.astype(np.int64) << j for j, ok in enumerate(follows.values()))
+            for j, f in enumerate(sorted(conds)):
+                table[slots.index(f)] += phi[k, pattern, j]
+        tables.append((tests, slots, table))
+    return tables
+
+
 def compile_model(nodes: pd.DataFrame, features: list[str], name: str = "") -> CompiledModel:
-    """Compiles one model's node rows (pandas, bounded by model size) into path tables."""
+    """Compiles one model's node rows (pandas, bounded by model size) into attribution tables and node arrays."""
     slot = {f: k for k, f in enumerate(features)}
     leaves = []
     n_trees = 0
@@ -156,7 +178,8 @@ def compile_model(nodes: pd.DataFrame, features: list[str], name: str = "") -> C
             walk["miss"].append(_missing_left(r) if not leaf else False)
             walk["value"].append(_leaf_value(r) if leaf else 0.0)
         roots.append(at[0])
-        seen = set()
+        seen, own = set(), []
+        below = dict.fromkeys(at.values(), 0)  # splits in the subtree of each node
         stack = [(0, {}, ())]
         while stack:
             nid, conds, steps = stack.pop()
@@ -165,9 +188,11 @@ def compile_model(nodes: pd.DataFrame, features: list[str], name: str = "") -> C
             seen.add(nid)
             r = by_id[nid]
             if nid not in splits:
-                leaves.append((_leaf_value(r), conds, steps))
+                own.append((_leaf_value(r), conds, steps))
                 walk_depth = max(walk_depth, len(steps))
                 continue
+            for node in (at[nid], *(node for node, _, _ in steps)):
+                below[node] += 1
             f = slot[r.feature]
             t = float(r.threshold)
             miss_left = _missing_left(r)
@@ -182,41 +207,25 @@ def compile_model(nodes: pd.DataFrame, features: list[str], name: str = "") -> C
                 frac = float(by_id[child].cover) / float(r.cover) if float(r.cover) > 0 else 0.0
                 c[f] = (lo, hi, nullok, z * frac)
                 stack.append((child, c, steps + ((at[nid], go_left, f),)))
-    dmax = max([len(c) for _, c, _ in leaves] + [1])
+        # A leaf belongs to the largest subtree around it that depends on few enough splits, if there is one.
+        leaves += [(*leaf, next((node for above, (node, _, _) in enumerate(leaf[2]) if above + below[node] <= SHARED_SPLITS), None)) for leaf in own]
+    dmax = max([len(c) for _, c, *_ in leaves] + [1])
     if dmax > MAX_PATH_FEATURES:
         raise ValueError(f"model {name}: a path tests {dmax} distinct features; limit {MAX_PATH_FEATURES}")
-    L = len(leaves)
-    value = np.zeros(L)
-    feat = -np.ones((L, dmax), dtype=np.int64)
-    lo = np.full((L, dmax), -np.inf)
-    hi = np.full((L, dmax), np.inf)
-    null_ok = np.ones((L, dmax), dtype=bool)
-    z = np.ones((L, dmax))
-    dlen = np.zeros(L, dtype=np.int64)
-    K = max(1, walk_depth)
-    path_node = np.full((L, K), len(walk["feat"]), dtype=np.int64)
-    path_left = np.ones((L, K), dtype=bool)
-    path_slot = np.zeros((L, K), dtype=np.int64)
-    for k, (v, conds, steps) in enumerate(leaves):
-        value[k] = v
-        dlen[k] = len(conds)
-        order = {f: j for j, f in enumerate(sorted(conds))}
-        for j, (f, (a, b, nk, zz)) in enumerate(sorted(conds.items())):
-            feat[k, j], lo[k, j], hi[k, j], null_ok[k, j], z[k, j] = f, a, b, nk, zz
-        for i, (node_at, go_left, f) in enumerate(steps):
-            path_node[k, i], path_left[k, i], path_slot[k, i] = node_at, go_left, order[f]
-    phi = np.zeros((L, 1 << dmax, dmax))
+    value, dlen = np.array([leaf[0] for leaf in leaves]), np.array([len(leaf[1]) for leaf in leaves], dtype=np.int64)
+    z = np.ones((len(leaves), dmax))
+    for k, (_, conds, *_) in enumerate(leaves):
+        z[k, :len(conds)] = [share for _, (*_, share) in sorted(conds.items())]
+    phi = np.zeros((len(leaves), 1 << dmax, dmax))
     for d in np.unique(dlen):
         idx = np.where(dlen == d)[0]
         phi[idx] = _pattern_shapley(z[idx], int(d))
     phi *= value[:, None, None]
-    full = (1 << dlen) - 1
-    base = float(np.sum(value * np.prod(np.where(feat >= 0, z, 1.0), axis=1)))
-    return CompiledModel(name, list(features), n_trees, value, feat, lo, hi, null_ok, full, phi, base,
+    return CompiledModel(name, list(features), n_trees, _attribution_tables(leaves, phi, walk), float(np.sum(value * np.prod(z, axis=1))),
                          np.array(walk["feat"], dtype=np.int64), np.array(walk["thr"], dtype=float),
                          np.array(walk["left"], dtype=np.int64), np.array(walk["right"], dtype=np.int64),
                          np.array(walk["miss"], dtype=bool), np.array(walk["value"], dtype=float),
-                         np.array(roots, dtype=np.int64), int(walk_depth), path_node, path_left, path_slot)
+                         np.array(roots, dtype=np.int64), int(walk_depth))
 
 
 def compile_walk(nodes: pd.DataFrame, features: list[str], name: str = "") -> CompiledModel:
@@ -234,31 +243,10 @@ def compile_walk(nodes: pd.DataFrame, features: list[str], name: str = "") -> Co
     while len(level):
         level = np.concatenate([left[level], right[level]])
         depth, level = depth + 1, level[~leaf[level]]
-    none = np.zeros((0, 1))
-    return CompiledModel(name, list(features), len(roots), none[:, 0], none, none, none, none, none[:, 0], none, float("nan"),
+    return CompiledModel(name, list(features), len(roots), [], float("nan"),
                          np.where(leaf, 0, feat), nodes["threshold"].fillna(np.inf).to_numpy(float), left, right,
                          nodes["missing_left"].eq(True).to_numpy(bool), nodes["leaf_value"].fillna(0.0).to_numpy(float),
-                         roots, depth, none, none, none)
-
-
-def _patterns(model: CompiledModel, X: np.ndarray) -> np.ndarray:
-    """[B, L] bit pattern of satisfied path features for each row and leaf.
-
-    Each split is decided once per row; a path feature is satisfied when every
-    split of the path on it sends the row the path's way (a NULL goes the
-    split's missing side).
-    """
-    v = X[:, model.node_feat]                           # [B, N]
-    goes_left = np.where(np.isnan(v), model.node_miss[None], v <= model.node_thr[None])
-    goes_left = np.concatenate([goes_left, np.ones((X.shape[0], 1), dtype=bool)], axis=1)
-    missed = goes_left[:, model.path_node] != model.path_left[None]     # [B, L, K]
-    failed = np.bitwise_or.reduce(missed.astype(np.int64) << model.path_slot[None], axis=2)
-    return model.full[None] & ~failed
-
-
-def _chunk(model: CompiledModel, cells: int = 8_000_000) -> int:
-    """Rows per step so that a step's [rows, leaves, depth] arrays stay near ``cells`` entries."""
-    return max(1, cells // max(1, model.feat.size))
+                         roots, depth)
 
 
 def margins(model: CompiledModel, X: np.ndarray) -> np.ndarray:
@@ -284,22 +272,26 @@ def margins(model: CompiledModel, X: np.ndarray) -> np.ndarray:
     return out
 
 
-def attributions(model: CompiledModel, X: np.ndarray) -> np.ndarray:
+def attributions(model: CompiledModel, X: np.ndarray, chunk: int = 8192) -> np.ndarray:
     """[B, m] exact path-dependent Shapley values of the margin."""
-    chunk = max(1, _chunk(model) // 4)
-    m = len(model.features)
-    L, D = model.feat.shape
-    onehot = np.zeros((L * D, m))
-    real = model.feat.reshape(-1) >= 0
-    onehot[np.arange(L * D)[real], model.feat.reshape(-1)[real]] = 1.0
-    out = np.empty((X.shape[0], m))
-    P = model.phi.shape[1]
-    flat = model.phi.reshape(L * P, D)
-    first = (np.arange(L) * P)[None, :]
+    out = np.empty((X.shape[0], len(model.features)))
     for s in range(0, X.shape[0], chunk):
-        pat = _patterns(model, X[s:s + chunk])          # [b, L]
-        contrib = np.take(flat, first + pat, axis=0)     # [b, L, D]
-        out[s:s + chunk] = contrib.reshape(contrib.shape[0], L * D) @ onehot
+        x = np.ascontiguousarray(X[s:s + chunk].T)
+        missing, found = np.isnan(x), np.zeros(x.shape)
+        some_missing = missing.any(axis=1)
+        for tests, slots, table in model.tables:
+            outcome = np.zeros(x.shape[1], np.uint16)
+            for bit, (f, lo, hi, null_ok) in enumerate(tests):
+                met = x[f] <= hi
+                if lo > -np.inf:
+                    met &= x[f] > lo
+                if null_ok and some_missing[f]:
+                    met |= missing[f]
+                outcome |= met.astype(np.uint16) << bit
+            outcome = outcome.astype(np.intp)
+            for slot, by_outcome in zip(slots, table):
+                found[slot] += by_outcome[outcome]
+        out[s:s + chunk] = found.T
     return out
 
 

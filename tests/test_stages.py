@@ -1,5 +1,7 @@
 """One saved pipeline cleans and scores, and refuses rows that it can't clean."""
 
+import re
+
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -36,3 +38,17 @@ def test_a_value_that_stays_missing_fails(spark, rows):
     cleaner = stages.PanelCleaning(features=["a", "b"]).fit(rows.withColumn("b", F.lit(None).cast("double")))
     with pytest.raises(Exception, match="still missing or infinite"):
         cleaner.transform(rows.limit(10)).select("b").collect()
+
+
+def test_cleaning_many_features_compiles_to_short_methods(spark, tmp_path):
+    # The JVM doesn't optimise methods of more than 8,000 bytes. Values and statistics are made up.
+    feats = [f"f{k}" for k in range(38)]
+    stats = cleaning.CleaningStats(feats, dict.fromkeys(feats, 1.0), dict.fromkeys(feats, 9.0), dict.fromkeys(feats, 5.0),
+                                   {f: {2000: 4.0, 2001: 6.0} for f in feats})
+    rows = spark.range(100).selectExpr("int(2000 + id % 3) AS fyear", *[f"IF(id % 7 = {k % 7}, NULL, double(id % 11)) AS {f}" for k, f in enumerate(feats)])
+    rows.write.parquet(path := str(tmp_path / "rows"))
+    cleaned = cleaning.CleaningModel(stats).transform(spark.read.parquet(path))
+    cleaned.createOrReplaceTempView("cleaned_features")
+    plan = spark.sql("EXPLAIN CODEGEN SELECT * FROM cleaned_features").first()[0]
+    assert max([int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", plan)], default=0) <= 8000
+    assert {r.f0 for r in cleaned.collect()} == {float(x) for x in range(1, 10)}
